@@ -1,3 +1 @@
 """Job-posting ingestion, cleaning, analytics and reporting on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -49,9 +49,9 @@ def sql(spark: SparkSession, output: str, statement: str, *, parameters: Sequenc
     return ask(_loaded_jobs(spark, output), statement, dict(pair.split("=", 1) for pair in parameters))
 
 
-def search_report(spark: SparkSession, reports: str, search_id: int, destination: str) -> None:
+def search_report(spark: SparkSession, reports: str, search_id: int, output: str) -> None:
     """Write one search's report, out of those stored by per_search_reports, as a document of its own."""
-    write_document(read_search_report(spark, reports, search_id), destination)
+    write_document(read_search_report(spark, reports, search_id), f"{output}/report_{search_id}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

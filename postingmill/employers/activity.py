@@ -33,7 +33,8 @@ def hiring_momentum(raw: DataFrame) -> DataFrame:
 
 def industry_breakdown(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """Postings by industry and employer size, according to the profile known when each was found."""
-    postings = first_records(raw).select("company", "fetched_at", is_internship("job_title").alias("is_internship"))
+    flagged = raw.withColumn("is_internship", is_internship("job_title"))
+    postings = first_records(flagged, "company", "fetched_at", "is_internship").drop("job_id", "ingest_seq")
     details = profiles.select("company", "fetched_at", "profile_seq", "industry", "employees")
     size_band = (
         F.when(F.isnull("employees"), "unknown")

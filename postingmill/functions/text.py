@@ -1,6 +1,7 @@
 """Text expressions."""
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 _WORD_CHARACTER = r"[\p{L}\p{N}]"
 
+# A filter lower-cases the text anew for every term, so one pattern is faster for more terms than this.
+_MAX_SEPARATE_TERMS = 3
+
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text is neither null nor empty. Never null."""
@@ -22,15 +26,20 @@ def none_if_empty(text: Column | str) -> Column:
 
 def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
     """Whether the text holds one of the terms literally, in any case. Null text holds nothing."""
-    lowered = F.lower(text)
-    found = reduce(operator.or_, (lowered.contains(term.lower()) for term in terms), F.lit(False))
+    lowered, terms = F.lower(text), [term.lower() for term in terms]
+    if len(terms) > _MAX_SEPARATE_TERMS:
+        found = lowered.rlike("|".join(map(re.escape, terms)))
+    else:
+        found = reduce(operator.or_, map(lowered.contains, terms), F.lit(False))
     return F.coalesce(found, F.lit(False))
 
 
-def matches_keyword(text: Column | str, keyword: str) -> Column:
-    """Whether the text holds the keyword in any case, with ``%`` and ``_`` as the only wildcards."""
-    pattern = keyword.lower().replace("\\", "\\\\")
-    return F.lower(text).like(f"%{pattern}%")
+def matches_keyword(lowered: Column, keyword: str) -> Column:
+    """Whether lower-cased text holds the keyword in any case, with ``%`` and ``_`` as the only wildcards."""
+    keyword = keyword.lower()
+    # The cheap test for the longest literal stretch spares most texts the pattern match.
+    longest_literal = max(re.split("[%_]", keyword), key=len)
+    return lowered.contains(longest_literal) & lowered.like("%" + keyword.replace("\\", "\\\\") + "%")
 
 
 def words(text: Column | str) -> Column:

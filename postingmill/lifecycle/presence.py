@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postingmill.functions.fields import is_internship
 from postingmill.functions.times import days, latest, week_of
 from postingmill.postings import identified
 
@@ -17,17 +18,8 @@ def first_and_last_seen() -> list[Column]:
 
 def lifetimes(raw: DataFrame) -> DataFrame:
     """When and how often each posting was seen, and whether it is still open."""
-    seen = (
-        identified(raw)
-        .groupBy("job_id")
-        .agg(*first_and_last_seen(), F.count("*").alias("records"), F.count_distinct("run_id").alias("runs"))
-    )
-    return seen.withColumns(
-        {
-            "days_listed": F.datediff("last_seen", "first_seen") + 1,
-            "still_open": F.col("last_seen") >= latest(raw, "fetched_at") - days(OPEN_WITHIN_DAYS),
-        }
-    )
+    sightings = [F.count("*").alias("records"), F.count_distinct("run_id").alias("runs")]
+    return _with_duration(identified(raw).groupBy("job_id").agg(*first_and_last_seen(), *sightings), raw)
 
 
 def open_per_day(raw: DataFrame) -> DataFrame:
@@ -43,9 +35,10 @@ def open_per_day(raw: DataFrame) -> DataFrame:
     gapless = per_day.withColumn("until", F.coalesce(F.date_sub(F.lead("date").over(calendar), 1), "date")).select(
         "opened", "last_seen", F.posexplode(F.sequence("date", "until")).alias("days_later", "date")
     )
-    counts = [F.when(F.col("days_later") == 0, F.col(name)).otherwise(0).alias(name) for name in ("opened", "last_seen")]
+    is_quiet = F.col("days_later") > 0
+    counts = [F.when(is_quiet, 0).otherwise(F.col(name)).alias(name) for name in ("opened", "last_seen")]
     stock = F.sum(F.col("opened") - F.col("last_seen")).over(calendar) + F.col("last_seen")
-    return gapless.select("date", *counts).withColumn("open_postings", stock)
+    return gapless.select("date", *counts).withColumn("open_postings", stock).orderBy("date")
 
 
 def retention(raw: DataFrame) -> DataFrame:
@@ -65,3 +58,30 @@ def retention(raw: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("cohort_size"), F.sum(still_listed).alias("still_listed"))
         .withColumn("share", F.col("still_listed") / F.col("cohort_size"))
     )
+
+
+def survival(raw: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of internships, and of other jobs, that stay listed beyond ``days_listed``.
+
+    A posting that is still open counts as at risk for as long as it has been seen, and never as closed.
+    Averaging the closed ones alone would make listings look shorter than they are.
+    """
+    kind = F.min_by(is_internship("job_title"), "ingest_seq").alias("is_internship")
+    postings = _with_duration(identified(raw).groupBy("job_id").agg(*first_and_last_seen(), kind), raw)
+    outcomes = postings.groupBy("is_internship", "days_listed").agg(
+        F.count_if(~F.col("still_open")).alias("closed"), F.count_if("still_open").alias("still_open")
+    )
+    # One row per length in days is left, so these windows are bounded by the calendar.
+    shorter = Window.partitionBy("is_internship").orderBy("days_listed")
+    longer = Window.partitionBy("is_internship").orderBy(F.desc("days_listed"))
+    at_risk = outcomes.withColumn("at_risk", F.sum(F.col("closed") + F.col("still_open")).over(longer))
+    return at_risk.withColumn("surviving", F.product(1 - F.col("closed") / F.col("at_risk")).over(shorter))
+
+
+def _with_duration(seen: DataFrame, raw: DataFrame) -> DataFrame:
+    return seen.withColumns(
+        {
+            "days_listed": F.datediff("last_seen", "first_seen") + 1,
+            "still_open": F.col("last_seen") >= latest(raw, "fetched_at") - days(OPEN_WITHIN_DAYS),
+        }
+    )

@@ -33,6 +33,11 @@ def listing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.retention(_raw(spark, data_dir))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long there is to apply: the share of internships and other jobs still listed after each day."""
+    return presence.survival(_raw(spark, data_dir))
+
+
 def applicant_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each posting gathers applicants between fetches."""
     return competition.applicant_growth(_raw(spark, data_dir))

@@ -17,8 +17,10 @@ REWORDING_SIMILARITY = Fraction(4, 5)
 
 def exact_reposts(raw: DataFrame) -> DataFrame:
     """Every posting that repeats an earlier one's company, title and location, up to case and white space."""
-    vacancy = F.array(*map(squashed, ("company", "job_title", "location")))
-    postings = materialize(first_records(identified(raw)).select("job_id", *FETCH_ORDER, vacancy.alias("vacancy")))
+    compared = ["company", "job_title", "location"]
+    vacancy = F.array(*map(squashed, compared)).alias("vacancy")
+    postings = first_records(identified(raw), "fetched_at", *compared)
+    postings = materialize(postings.select("job_id", *FETCH_ORDER, vacancy))
     in_sequence = ordered.scan(
         postings.where(F.forall("vacancy", is_filled)),
         ["vacancy"],

@@ -5,6 +5,7 @@ descending byte order with null last. ``by`` names columns within whose groups e
 """
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,13 +141,32 @@ def market_cube(jobs: DataFrame) -> DataFrame:
     """Postings and distinct companies for every subset of country, week, internship and remote.
 
     ``level`` adds 8, 4, 2 and 1 for those dimensions where they are totalled, which tells a total from a
-    null value. Rows are first reduced to one per company and cell, and only those are multiplied by 16.
+    null value. Only country and week multiply a company's rows on the way to the distinct counts; the nine
+    mixes of the two flags travel side by side as columns.
     """
-    dimensions = ["country", "week", "is_internship", "is_remote"]
-    cells = jobs.withColumn("week", week_of("posted_date")).groupBy(*dimensions, "company").count()
-    cube = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("count").alias("job_count"),
-        F.count_distinct("company").alias("companies"),
+    flags = ["is_internship", "is_remote"]
+    mixes = {f"mix_{index}": mix for index, mix in enumerate(product((True, False, None), repeat=2))}
+
+    def is_in(mix: tuple[bool | None, ...]) -> Column:
+        internship, remote = (F.coalesce(F.col(flag) == value, F.lit(True)) for flag, value in zip(flags, mix))
+        return internship & remote
+
+    def cell(name: str, mix: tuple[bool | None, ...]) -> Column:
+        return F.struct(
+            (4 * F.col("grouping") + 2 * (mix[0] is None) + int(mix[1] is None)).cast("int").alias("level"),
+            *(F.lit(value).cast("boolean").alias(flag) for flag, value in zip(flags, mix)),
+            F.sum(name).alias("job_count"),
+            F.count(F.when(F.col(name) > 0, F.col("company"))).alias("companies"),
+        )
+
+    subsets = [["company", *rest] for rest in (["country", "week"], ["country"], ["week"], [])]
+    return (
+        jobs.withColumn("week", week_of("posted_date"))
+        .groupingSets(subsets, "company", "country", "week")
+        .agg(F.grouping_id().alias("grouping"), *(F.count_if(is_in(mix)).alias(name) for name, mix in mixes.items()))
+        .groupBy("grouping", "country", "week")
+        .agg(F.array(*starmap(cell, mixes.items())).alias("cells"))
+        .select("country", "week", F.inline("cells"))
+        .where("job_count > 0")
+        .select("level", "country", "week", *flags, "job_count", "companies")
     )
-    return cube.select("level", *dimensions, "job_count", "companies")

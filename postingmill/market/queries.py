@@ -144,7 +144,7 @@ def posting_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_job_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's work mode, contract type and pay text in columns of their own."""
-    return salaries.split_insights(first_records(read_table(spark, data_dir, "raw_postings")))
+    return salaries.split_insights(first_records(read_table(spark, data_dir, "raw_postings"), "job_insights"))
 
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH
 evidence AS (SELECT city, country FROM stored_jobs WHERE NOT is_remote AND city <> '' AND country NOT IN ('', city)),
-bare AS (SELECT city AS place, count(*) AS job_count FROM stored_jobs WHERE city = country AND city <> '' GROUP BY city),
+bare AS (
+    SELECT city AS place, count(*) AS job_count FROM stored_jobs WHERE city = country AND city <> '' GROUP BY city
+),
 resolved AS (
     SELECT
         *,

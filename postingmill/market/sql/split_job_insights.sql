@@ -10,7 +10,9 @@ insights AS (
             WHEN regexp_matches(insight, '^[€£$][0-9]') THEN 'pay'
             WHEN insight IS NOT NULL THEN 'other'
         END AS kind
-    FROM (SELECT ingest_seq, unnest(job_insights) AS insight, generate_subscripts(job_insights, 1) AS place FROM postings)
+    FROM (
+        SELECT ingest_seq, unnest(job_insights) AS insight, generate_subscripts(job_insights, 1) AS place FROM postings
+    )
 )
 SELECT
     ingest_seq,

@@ -56,7 +56,7 @@ def hour_profile(jobs: DataFrame) -> DataFrame:
             (F.col("slot") % 24).alias("hour"),
             "posts",
             "internships",
-            F.try_divide("posts", F.sum("posts").over(Window.partitionBy())).alias("share"),
+            F.try_divide("posts", counted.agg(F.sum("posts")).scalar()).alias("share"),
         )
         .orderBy("weekday", "hour")
     )

@@ -33,14 +33,14 @@ def classify_internships(raw: DataFrame, reviews: DataFrame) -> DataFrame:
 def classify_role_families(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each posting's most likely role family."""
     postings = _postings(raw, reviews)
-    scored = learning.predict_label(_examples(postings, reviews, "role_family"), postings)
+    scored = learning.classify(_examples(postings, reviews, "role_family"), postings)
     return scored.select("job_id", "held_out", F.col("prediction").alias("predicted_family"))
 
 
 def _postings(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     recent = reviews.where(F.col("reviewed_at") >= latest(reviews, "reviewed_at") - days(HELD_OUT_DAYS))
     held_out = recent.select("job_id", F.lit(True).alias("held_out")).distinct()
-    titles = first_records(identified(raw)).select(
+    titles = first_records(identified(raw), "job_title").select(
         "job_id", learning.tokens(word_set("job_title")), is_internship("job_title").alias("keyword_flag")
     )
     return materialize(titles.join(held_out, "job_id", "left").fillna(False, ["held_out"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postingmill.operators.components import connected_components, relabel
 from postingmill.operators.picking import first_per_key
-from postingmill.operators.skew import lookup, with_group_totals
+from postingmill.operators.skew import lookup, never_broadcast, with_group_totals
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, jaccard, subset_keys
 from postingmill.workspace import materialize
 
@@ -25,17 +25,21 @@ def link_families(rows: DataFrame, threshold: Fraction, max_words: int = 14) ->
     links = _links_between_short_sets(sets, threshold, max_words)
     index = LongSetIndex.build(sets, threshold, max_words)
     if index is None:
-        return relabel(copies, "family", connected_components(links))
+        components = connected_components(links)
+    elif index.needs_pruning():
+        components = _connect_crowded_long_sets(links, index)
+    else:
+        components = connected_components(links.union(index.compare(index.probes, index.entries).drop("similarity")))
+    return relabel(copies, "family", components)
+
 
-    # Near copies of one long title all link to the first set of a bucket. After that, only sets of
-    # different families are left to compare.
+def _connect_crowded_long_sets(links: DataFrame, index: LongSetIndex) -> DataFrame:
+    """Near copies of a long set all link to the first set of a bucket. Then only different families meet."""
     to_firsts = index.compare(index.probes, first_per_key(index.entries, BUCKET, "id"))
-    components = connected_components(links.union(to_firsts.select("id", "other")))
-    probes, entries = (relabel(side, "owner", components) for side in (index.probes, index.entries))
-    bridges = materialize(index.compare(probes, entries).select("id", "other"))
-    if not bridges.isEmpty():
-        components = connected_components(components.union(bridges))
-    return relabel(copies, "family", components)
+    components = connected_components(links.union(to_firsts.drop("similarity")))
+    probes, entries = (materialize(relabel(side, "owner", components)) for side in (index.probes, index.entries))
+    bridges = materialize(index.compare(probes, entries).drop("similarity"))
+    return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
 def _links_between_short_sets(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFrame:
@@ -52,7 +56,7 @@ def _links_between_short_sets(sets: DataFrame, threshold: Fraction, max_words: i
     )
     similarity = jaccard(F.col("kept"), F.col("size"), F.col("hub.size"))
     return (
-        lookup(subsets, hubs, SUBSET_KEY)
+        lookup(subsets, never_broadcast(hubs), SUBSET_KEY)
         .where((F.col("id") != F.col("hub.id")) & (similarity >= float(threshold)))
         .select("id", F.col("hub.id").alias("other"))
     )

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators.picking import top_rows
-from postingmill.operators.skew import lookup, shuffle_width
+from postingmill.operators.skew import lookup, never_broadcast, shuffle_width
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, jaccard, subset_keys
 from postingmill.workspace import materialize
 
-_COPY_KEY = ["block", "owner", "words"]
+_SET = ["block", "words"]
 
 
 def nearest_sets(rows: DataFrame, count: int, threshold: Fraction, max_words: int = 12) -> DataFrame:
@@ -20,19 +20,32 @@ def nearest_sets(rows: DataFrame, count: int, threshold: Fraction, max_words: in
     ``rows`` has a unique ``id``, a ``block``, an ``owner`` and sorted, distinct ``words``. The result has
     ``id``, ``other`` and their Jaccard ``similarity``, which is at least ``threshold``. No row that is left
     out is more similar than one returned. ``max_words`` picks the method for a set.
+
+    The search runs on a few rows per distinct set. A row with enough exact twins needs no search at all, and
+    of one owner's equal rows only the first asks.
     """
     rows = materialize(rows).where(F.size("words") > 0)
-    # Equal rows have the same neighbours, and nobody needs more than ``count`` of them.
-    few_copies = top_rows(rows, ["id"], count, by=_COPY_KEY)
-    sets = materialize(few_copies.repartition(shuffle_width(rows.sparkSession), "id"))
+    # Each set becomes dozens of subsets, so the sets are spread over all partitions however few they are.
+    sets = materialize(_shortlist(rows, _SET, count, ["id"]).repartition(shuffle_width(rows.sparkSession), *_SET))
+    copies = sets.groupBy(*_SET).agg(F.sort_array(F.collect_list(F.struct("id", "owner"))).alias("copies"))
+    placed = materialize(
+        lookup(rows, copies, _SET).select(
+            "id",
+            F.slice(F.filter("copies", lambda copy: copy.owner != F.col("owner"))["id"], 1, count).alias("twins"),
+            F.get(F.filter("copies", lambda copy: copy.owner == F.col("owner"))["id"], 0).alias("asker"),
+        )
+    )
+    has_enough = F.size("twins") == count
+    settled = placed.where(has_enough).select("id", F.explode("twins").alias("other"), F.lit(1.0).alias("similarity"))
+    waiting = placed.where(~has_enough).drop("twins")
 
-    best = _best(_offers_among_short_sets(sets, count, threshold, max_words), count)
+    askers = sets.join(waiting.where("id = asker"), "id", "left_semi")
+    best = _best_among_short_sets(askers, sets, count, threshold, max_words)
     index = LongSetIndex.build(sets, threshold, max_words)
     if index is not None:
         best = _improve_with_long_sets(best, index, count)
-
-    answers = sets.where("position = 1").join(best, "id").select(*_COPY_KEY, "other", "similarity")
-    return lookup(rows, answers, _COPY_KEY).select("id", "other", "similarity")
+    answers = best.withColumnRenamed("id", "asker")
+    return settled.unionByName(lookup(waiting, answers, ["asker"]).drop("asker"))
 
 
 def _best(offers: DataFrame, count: int) -> DataFrame:
@@ -40,41 +53,39 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
     return top_rows(pairs, [F.desc("similarity"), "other"], count, by=["id"]).drop("position")
 
 
-def _shortlist(holders: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Enough of each key's smallest sets to leave its ``count`` smallest, whichever owner is excluded."""
-    per_owner = top_rows(holders, ["size", "id"], count, by=[*keys, "owner"])
-    return top_rows(per_owner, ["size", "id"], 2 * count, by=keys)
+def _shortlist(holders: DataFrame, keys: Sequence[str], count: int, order: Sequence[str]) -> DataFrame:
+    """Enough of each key's first rows to leave its first ``count``, whichever owner is excluded."""
+    per_owner = top_rows(holders, order, count, by=[*keys, "owner"])
+    return top_rows(per_owner, order, 2 * count, by=keys).drop("position")
 
 
-def _offers_among_short_sets(sets: DataFrame, count: int, threshold: Fraction, max_words: int) -> DataFrame:
+def _best_among_short_sets(
+    askers: DataFrame, sets: DataFrame, count: int, threshold: Fraction, max_words: int
+) -> DataFrame:
     """Of all sets that share a given subset with a row, the smallest are the most similar.
 
     An offer understates the similarity if the two share more than that subset. It then loses, either to the
     offer for their whole intersection or to the ``count`` sets that pushed it off that shortlist.
     """
-    shortlists = (
-        _shortlist(subset_keys(sets, threshold, max_words), SUBSET_KEY, count)
-        .groupBy(*SUBSET_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("size", "id", "owner"))).alias("holders"))
-        .where(F.array_min("holders.owner") != F.array_max("holders.owner"))
-    )
-    asked = subset_keys(sets.where("position = 1"), threshold, max_words)
-    foreign = F.slice(F.filter("holders", lambda holder: holder.owner != F.col("owner")), 1, count)
-    similarity = jaccard(F.col("kept"), F.col("size"), F.col("holder.size"))
-    return (
-        lookup(asked, shortlists, SUBSET_KEY)
-        .withColumn("holder", F.explode(foreign))
-        .select("id", F.col("holder.id").alias("other"), similarity.alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+    holders = _shortlist(subset_keys(sets, threshold, max_words), SUBSET_KEY, count, ["size", "id"])
+    holders = holders.drop("kept").withColumnsRenamed({"id": "other", "owner": "other_owner", "size": "other_size"})
+    similarity = jaccard(F.col("kept"), F.col("size"), F.col("other_size"))
+    offers = (
+        lookup(subset_keys(askers, threshold, max_words), never_broadcast(holders), SUBSET_KEY)
+        .where((F.col("owner") != F.col("other_owner")) & (similarity >= float(threshold)))
+        .select("id", "other", similarity.alias("similarity"))
     )
+    # A row has a bounded number of subsets and offers per subset, so one shuffle by row does for both steps.
+    return _best(offers.repartition("id"), count)
 
 
 def _improve_with_long_sets(best: DataFrame, index: LongSetIndex, count: int) -> DataFrame:
-    """Set a bar from each row's most promising buckets, then search every bucket that could beat it."""
-    promising = top_rows(index.probes, [F.desc("bound"), *BUCKET], 2 * count, by=["id"])
-    first_look = index.compare(promising, _shortlist(index.entries, BUCKET, count))
-    best = materialize(_best(best.unionByName(first_look), count))
-
-    bars = best.groupBy("id").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
-    undecided = index.probes.join(bars, "id", "left").where("bar IS NULL OR bound > bar")
-    return _best(best.unionByName(index.compare(undecided, index.entries)), count)
+    """In a crowd, set a bar from each row's most promising buckets and search only those that could beat it."""
+    probes = index.probes
+    if index.needs_pruning():
+        promising = materialize(top_rows(probes, [F.desc("bound"), *BUCKET], 2 * count, by=["id"]))
+        first_look = index.compare(promising, materialize(_shortlist(index.entries, BUCKET, count, ["id"])))
+        best = materialize(_best(best.unionByName(first_look), count))
+        bars = best.groupBy("id").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
+        probes = materialize(probes.join(bars, "id", "left").where("bar IS NULL OR bound > bar"))
+    return _best(best.unionByName(index.compare(probes, index.entries)), count)

@@ -136,10 +136,10 @@ def _scan_slices(
     summaries = sliced.groupBy("_slice").agg(
         *(measure.summarize(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
     )
+    # A key has one row per slice here, however many rows it has in the table.
     across = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._number")
     carried = F.struct(*(measure.over(F.col(name), across).alias(name) for name, measure in measures.items()))
-    # One row per slice and hot key in it, so the number of partitions bounds this and not that of rows.
-    carries = F.broadcast(summaries.select("_slice", carried.alias("_carried")))
+    carries = summaries.select("_slice", carried.alias("_carried"))
 
     inside = Window.partitionBy("_slice").orderBy(*order)
     merged = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators import ordered
-from postingmill.operators.skew import lookup, with_group_totals
+from postingmill.operators.skew import lookup, tiled_join, with_group_totals
 from postingmill.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         return shared * threshold.denominator >= union * threshold.numerator
 
     candidates = materialize(
-        lookup(large.where("NOT in_large_tail"), small.where("NOT in_small_tail"), ["item"])
+        tiled_join(large.where("NOT in_large_tail"), small.where("NOT in_small_tail"), ["item"])
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(reaches_threshold(F.col("small_size")))
         .groupBy(*pair, F.greatest("small_tail", "large_tail").alias("uncounted"))

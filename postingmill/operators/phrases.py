@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators.skew import lookup
+from postingmill.operators.skew import lookup, never_broadcast
 
 MAX_BROADCAST_BYTES_SETTING = "spark.postingmill.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -33,7 +33,7 @@ def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFra
     if not widths:
         return rows.withColumn(phrase, F.lit(None).cast("string")).limit(0)
     max_bytes = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    join = _broadcast_join if size <= max_bytes else lookup
+    join = _broadcast_join if size <= max_bytes else _shuffle_join
 
     openings = encoded.select(
         F.substring("_stretch", 1, _OPENING_BYTES).alias("_opening"), length.alias("_length")
@@ -59,3 +59,7 @@ def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFra
 
 def _broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(small), list(keys))
+
+
+def _shuffle_join(rows: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, never_broadcast(large), keys)

@@ -1,6 +1,6 @@
 """Keep the first, last or best rows of each key. Each task cuts its rows down before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,20 +13,18 @@ SHORT_LIST = 1_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
-    """The row with the lowest ``order`` of each key. Null is a key like any other.
-
-    ``order`` must be unique within a key and never null. Columns are aggregated one by one, so that Spark
-    drops the unused ones from the scan.
-    """
-    picks = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+    """The row with the lowest ``order``, which is never null, of each key. Null is a key like any other."""
+    return _one_per_key(rows, keys, lambda row: F.min_by(row, order))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts last by the ``order`` columns of each key. Null is a key like any other."""
+    return _one_per_key(rows, keys, lambda row: F.max_by(row, F.struct(*order)))
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    return rows.groupBy(*keys).agg(pick(rest).alias("_row")).select(*keys, "_row.*").select(*rows.columns)
 
 
 def top_rows(

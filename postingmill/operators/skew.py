@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.workspace import materialize
+
 MIN_HOT_ROWS_SETTING = "spark.postingmill.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
@@ -17,6 +19,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is never worth splitting."""
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Rule out a broadcast join. Spark takes an exploded table to be as small as before the explosion."""
+    return exploded.hint("merge")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than one shuffle partition's share of rows, or None without any.
 
@@ -25,7 +37,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     width = shuffle_width(spark)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows = min_hot_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / min_rows)
     key_hash = F.xxhash64(*keys)
     counts = dict(
@@ -70,6 +82,35 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(facts, table, keys, hot_keys(facts, keys), how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may have many rows on either side, or on both.
+
+    A large key's rows are dealt into bands on each side, and every pair of bands is joined as a tile of its
+    own. A row is copied once per band of the other side, so the copies stay far fewer than the result.
+    Both sides are read more than once.
+    """
+    band_rows = max(1, min_hot_rows(left.sparkSession) // 10)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    bands = [
+        F.greatest(F.ceil(F.count_if(on_side) / band_rows), F.lit(1)).alias(name)
+        for name, on_side in {"_left_band": F.col("_is_left"), "_right_band": ~F.col("_is_left")}.items()
+    ]
+    large = materialize(sides.groupBy(*keys).agg(*bands).where("_left_band > 1 OR _right_band > 1"))
+    if large.isEmpty():
+        return left.join(never_broadcast(right), list(keys))
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, large, keys, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    tile = ["_left_band", "_right_band"]
+    return deal(left, *tile).join(never_broadcast(deal(right, *reversed(tile))), [*keys, *tile]).drop(*tile)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` but for groups of any size.
 

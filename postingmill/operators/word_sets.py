@@ -7,6 +7,7 @@ Short sets meet on their possible intersections (:func:`subset_keys`), at a cost
 of sets. Long sets have too many subsets for that and are found by their rarest words (:class:`LongSetIndex`).
 """
 
+import json
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
@@ -14,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingmill.operators.skew import hot_keys, lookup, salted_join
+from postingmill.operators.skew import hot_keys, lookup, min_hot_rows, never_broadcast, salted_join, tiled_join
 from postingmill.workspace import materialize
 
 # Two 64-bit hashes stand for a subset of words within a block.
@@ -34,25 +35,24 @@ def subset_keys(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFra
 
     Columns: ``id``, ``owner``, the set's ``size``, the subset's key and its number of words, ``kept``.
     """
-    size = F.size("words")
-    spare = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator)
-
-    def subset(key_a: Column, key_b: Column, dropped: Column) -> Column:
-        return F.struct(key_a.alias("key_a"), key_b.alias("key_b"), dropped.alias("dropped"))
-
-    def keep_or_drop(subsets: Column, word: Column) -> Column:
-        may_drop = F.filter(subsets, lambda s: s.dropped < spare)
-        return F.concat(
-            F.transform(subsets, lambda s: subset(F.xxhash64(s.key_a, word), F.xxhash64(s.key_b, word), s.dropped)),
-            F.transform(may_drop, lambda s: subset(s.key_a, s.key_b, s.dropped + 1)),
-        )
-
-    nothing = subset(F.xxhash64(F.lit(1), "block"), F.xxhash64(F.lit(2), "block"), F.lit(0))
-    subsets = F.inline(F.aggregate("words", F.array(nothing), keep_or_drop))
+    # A mask has one bit per word that is kept.
+    masks_by_size = [
+        [mask for mask in range(1, 1 << size) if mask.bit_count() >= threshold * size]
+        for size in range(max_words + 1)
+    ]
+    masks = F.get(F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>"), "size")
+
+    hashes, keys = [], []
+    for seed, key in enumerate(SUBSET_KEY):
+        hashes.append(f"xxhash64({seed}, 'block', block) AS {key}")
+        hashes += [f"xxhash64({seed}, get(words, {slot})) AS {key}{slot}" for slot in range(max_words)]
+        kept_words = [f"if(getbit(mask, {slot}) = 1, {key}{slot}, 0)" for slot in range(max_words)]
+        keys.append(f"{' ^ '.join([key, *kept_words])} AS {key}")
     return (
-        sets.where(size <= max_words)
-        .select("id", "owner", size.alias("size"), subsets)
-        .select("id", "owner", "size", *SUBSET_KEY, (F.col("size") - F.col("dropped")).alias("kept"))
+        sets.where(F.size("words") <= max_words)
+        .selectExpr("id", "owner", "size(words) AS size", *hashes)
+        .withColumn("mask", F.explode(masks))
+        .selectExpr("id", "owner", "size", *keys, "bit_count(mask) AS kept")
     )
 
 
@@ -61,15 +61,14 @@ class LongSetIndex:
     """Prefix filter for the pairs in which at least one set is long.
 
     ``entries`` files each set in the buckets of its rarer words. ``probes`` names, for each set, the buckets
-    that may hold a similar one, with the best similarity possible there as ``bound``. Callers drop the
-    probes they don't need before :meth:`compare` looks at the buckets' members.
+    that may hold a similar one, with their number of ``members`` and the best similarity possible there as
+    ``bound``. Callers drop the probes they don't need before :meth:`compare` looks at the members.
     """
 
     sets: DataFrame
     threshold: Fraction
     entries: DataFrame
     probes: DataFrame
-    is_hot_word: Column | None
 
     @classmethod
     def build(cls, sets: DataFrame, threshold: Fraction, max_words: int) -> "LongSetIndex | None":
@@ -88,35 +87,37 @@ class LongSetIndex:
         usage = tokens.where(F.col("size") > max_words).groupBy(*word).count()
         from_end = Window.partitionBy("id").orderBy(F.desc_nulls_last("count"), "word")
         entries = materialize(
-            salted_join(tokens, usage, word, is_hot_word, "left")
+            salted_join(tokens, never_broadcast(usage), word, is_hot_word, "left")
             .withColumn("from_end", F.row_number().over(from_end))
             .where(F.isnotnull("count") & (F.col("from_end") / F.col("size") >= float(threshold)))
             .select("id", "owner", *BUCKET)
         )
 
         own = entries.withColumnsRenamed({"size": "own_size", "from_end": "own_from_end"})
+        buckets = entries.groupBy(*BUCKET).agg(F.count("*").alias("members"))
         bound = jaccard(F.least("from_end", "own_from_end"), F.col("size"), F.col("own_size"))
         probes = materialize(
-            salted_join(own, entries.select(*BUCKET).distinct(), word, is_hot_word)
+            salted_join(own, buckets, word, is_hot_word)
             .where((F.greatest("size", "own_size") > max_words) & (bound >= float(threshold)))
-            .select("id", "owner", *BUCKET, bound.alias("bound"))
+            .select("id", "owner", *BUCKET, "members", bound.alias("bound"))
         )
-        return cls(sets, threshold, entries, probes, is_hot_word)
+        return cls(sets, threshold, entries, probes)
+
+    def needs_pruning(self) -> bool:
+        """Whether following all probes would cost noticeably more than the probes themselves."""
+        probes, candidates = self.probes.agg(F.count("*"), F.sum("members")).fillna(0).first()
+        return candidates > max(2 * probes, 10 * min_hot_rows(self.sets.sparkSession))
 
     def compare(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """The (``id``, ``other``, ``similarity``) pairs of different owners that reach the threshold."""
         others = entries.select(F.col("id").alias("other"), F.col("owner").alias("other_owner"), *BUCKET)
         # Owners are matched before members, so an owner that fills a bucket never meets itself row by row.
-        owners = others.drop("other").distinct()
-        across = salted_join(probes, owners, BUCKET, self.is_hot_word).where("owner != other_owner")
-        met = salted_join(others, across, [*BUCKET, "other_owner"], self.is_hot_word)
-        pairs = materialize(met.select("id", "other").distinct())
-
-        words = self.sets.select("id", "words")
-        with_words = salted_join(
-            lookup(pairs, words, ["id"]), words.toDF("other", "other_words"), ["other"], hot_keys(pairs, ["other"])
-        )
-        shared = F.size(F.array_intersect("words", "other_words"))
-        similarity = jaccard(shared, F.size("words"), F.size("other_words"))
-        scored = with_words.select("id", "other", similarity.alias("similarity"))
+        across = tiled_join(probes, others.drop("other").distinct(), BUCKET).where("owner != other_owner")
+        pairs = materialize(tiled_join(across, others, [*BUCKET, "other_owner"]).select("id", "other").distinct())
+
+        for end in ("id", "other"):
+            pairs = lookup(pairs, self.sets.select("id", "words").toDF(end, f"{end}_words"), [end])
+        shared = F.size(F.array_intersect("id_words", "other_words"))
+        similarity = jaccard(shared, F.size("id_words"), F.size("other_words"))
+        scored = pairs.select("id", "other", similarity.alias("similarity"))
         return scored.where(F.col("similarity") >= float(self.threshold))

@@ -27,8 +27,7 @@ def clean(raw: DataFrame) -> DataFrame:
         field.name: (F.col(field.name) if field.name in raw.columns else F.lit(None)).cast(field.dataType)
         for field in RAW_FIELDS
     }
-    records = raw.withColumns(typed).select(*RAW_FIELDS.names, "ingest_seq")
-    return derive_clean_fields(first_records(records), "ingest_seq")
+    return derive_clean_fields(first_records(raw.withColumns(typed), *RAW_FIELDS.names), "ingest_seq")
 
 
 def derive_clean_fields(raw: DataFrame, *also: str) -> DataFrame:
@@ -54,9 +53,9 @@ def identified(raw: DataFrame) -> DataFrame:
     return raw.where(is_filled("job_id"))
 
 
-def first_records(raw: DataFrame) -> DataFrame:
-    """Each ``job_id``'s record with the lowest ``ingest_seq``."""
-    return first_per_key(raw, ["job_id"])
+def first_records(raw: DataFrame, *columns: str) -> DataFrame:
+    """``job_id``, ``ingest_seq`` and the given columns of each id's record with the lowest ``ingest_seq``."""
+    return first_per_key(raw.select(*dict.fromkeys(["job_id", "ingest_seq", *columns])), ["job_id"])
 
 
 def newest_records(raw: DataFrame) -> DataFrame:

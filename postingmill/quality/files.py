@@ -39,16 +39,19 @@ def audit(files: DataFrame) -> DataFrame:
 def field_census(files: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: in how many records and files it came, and from when to when."""
     records = file_records(parse_files(files)).withColumn("entries", _entries(F.col("record")))
-    entries = records.withColumn("keys", F.map_keys("entries")).select(
-        "file_id", "landed_at", "keys", F.posexplode("entries").alias("index", "key", "value")
+    keys = F.map_keys("entries")
+    entries = records.withColumn("keys", F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)).select(
+        "file_id", "landed_at", "keys", F.posexplode_outer("entries").alias("index", "key", "value")
     )
-    overridden = F.array_contains(F.slice("keys", F.col("index") + 2, F.size("keys")), F.col("key"))
+    # Only an object that repeats a key has "keys". Of a repeated key, the last value counts.
+    later_keys = F.slice("keys", F.col("index") + 2, F.array_size("keys"))
+    counts = F.isnotnull("key") & (F.isnull("keys") | ~F.array_contains(later_keys, F.col("key")))
     json_type = F.when(F.isnull("value"), "null")
     for opening, name in _TYPE_BY_OPENING.items():
         json_type = json_type.when(F.col("value").startswith(opening), name)
 
     kind = [F.substr("key", F.lit(2)).alias("field"), json_type.otherwise("number").alias("json_type")]
-    per_file = entries.where(~overridden).groupBy(*kind, "file_id", "landed_at").count()
+    per_file = entries.where(counts).groupBy(*kind, "file_id", "landed_at").count()
     return per_file.groupBy("field", "json_type").agg(
         F.sum("count").alias("records"),
         F.count("*").alias("files"),

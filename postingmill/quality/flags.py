@@ -14,7 +14,7 @@ def internship_flag_audit(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     The null word stands for the postings that the rule passed over, so its ``confirmed`` counts the misses.
     """
     trigger_word = F.get(F.filter(words("job_title"), is_internship), 0)
-    titles = first_records(identified(raw)).select("job_id", trigger_word.alias("trigger_word"))
+    titles = first_records(identified(raw), "job_title").select("job_id", trigger_word.alias("trigger_word"))
     vote = F.when(F.col("real_internship"), 1).otherwise(-1)
     votes = reviews.where(F.isnotnull("real_internship")).distinct().groupBy("job_id").agg(F.sum(vote).alias("lead"))
     return (

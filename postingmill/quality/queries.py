@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postingmill.quality import files, flags, records
+from postingmill.quality import files, flags, records, timing
 from postingmill.quality.run_health import run_health
 from postingmill.sources.tables import read_table, read_tables
 from postingmill.workspace import fresh_folder
@@ -43,3 +43,13 @@ def scrape_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def internship_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often hand labels confirm the internship rule, by the title word that set it off."""
     return flags.internship_flag_audit(*read_tables(spark, data_dir, "raw_postings", "posting_reviews"))
+
+
+def recovered_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A posting day for postings that cleaning leaves undated, from other records or other date formats."""
+    return timing.recover_dates(read_table(spark, data_dir, "raw_postings"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each week's records arrived, for deciding how long to wait before reporting."""
+    return timing.arrival_delays(read_table(spark, data_dir, "raw_postings"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.text import is_filled
 from postingmill.functions.times import parse_iso, week_of
+from postingmill.operators import ordered
 from postingmill.operators.skew import lookup
-from postingmill.postings import first_records, identified
+from postingmill.postings import identified
 from postingmill.schemas import RAW_FIELDS, ddl
 
 TEXT_FIELDS = [name for name in RAW_FIELDS.names if name != "job_insights"]
@@ -66,15 +67,13 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Per id and field in which a later record disagrees with the one that cleaning keeps: how, and how often."""
     compared = [name for name in TEXT_FIELDS if name != "job_id"]
-    # Wrapped in a struct, the null id joins like any other.
-    posting = F.struct("job_id").alias("posting")
-    kept = first_records(raw).select(posting, F.struct(*compared).alias("kept"))
-    records = lookup(raw.select(posting, "ingest_seq", *compared), kept, ["posting"])
-
+    records = raw.select("job_id", "ingest_seq", *compared)
+    records = ordered.scan(records, ["job_id"], ["ingest_seq"], kept=ordered.first_before(F.struct(*compared)))
     comparisons = [column for name in compared for column in (F.lit(name), F.col("kept")[name], F.col(name))]
     field_by_field = F.stack(F.lit(len(compared)), *comparisons).alias("field", "kept_value", "value")
     return (
-        records.select("posting.job_id", "ingest_seq", field_by_field)
+        records.where(F.col("kept") != F.struct(*compared))
+        .select("job_id", "ingest_seq", field_by_field)
         .where(~F.equal_null("value", "kept_value"))
         .groupBy("job_id", "field", "kept_value")
         .agg(F.count("*").alias("differing_records"), F.max_by("value", "ingest_seq").alias("last_other_value"))

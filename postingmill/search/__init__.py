@@ -1 +1 @@
-"""Finding postings by their titles, and judging the saved searches that fetch them."""
+"""Finding postings by their titles, and assessing the saved searches that fetch them."""

@@ -55,8 +55,7 @@ def discovery_lag(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 def search_overlap(raw: DataFrame, log: DataFrame, min_jaccard: Fraction = Fraction(1, 10)) -> DataFrame:
     """The pairs of searches whose fetched postings overlap by at least ``min_jaccard`` of their union."""
-    fetched = runs.with_search_id(identified(raw).select("run_id", "job_id", "ingest_seq"), log)
-    pairs = overlapping_sets(fetched.select("search_id", "job_id").distinct(), min_jaccard)
+    pairs = overlapping_sets(_fetched_by_search(raw, log), min_jaccard)
     sides = [F.struct(F.col(side).alias("id"), F.col(f"{side}_size").alias("size")) for side in ("small", "large")]
     a, b = F.least(*sides), F.greatest(*sides)
     return pairs.select(
@@ -67,3 +66,19 @@ def search_overlap(raw: DataFrame, log: DataFrame, min_jaccard: Fraction = Fract
         "shared",
         (F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))).alias("jaccard"),
     )
+
+
+def exclusive_finds(raw: DataFrame, log: DataFrame) -> DataFrame:
+    """Per search, its postings and those that no other search fetched, which cancelling it would lose."""
+    fetched = _fetched_by_search(raw, log)
+    finders = fetched.groupBy("job_id").agg(F.min("search_id").alias("search_id"), F.count("*").alias("searches"))
+    exclusive = finders.where("searches = 1").groupBy("search_id").agg(F.count("*").alias("exclusive"))
+    totals = fetched.groupBy("search_id").agg(F.count("*").alias("postings"))
+    share = F.col("exclusive") / F.col("postings")
+    return totals.join(exclusive, "search_id", "left").fillna(0).withColumn("exclusive_share", share)
+
+
+def _fetched_by_search(raw: DataFrame, log: DataFrame) -> DataFrame:
+    # ingest_seq tells repeated records apart, so that the join can spread them.
+    records = runs.with_search_id(identified(raw).select("run_id", "job_id", "ingest_seq"), log)
+    return records.select("search_id", "job_id").distinct()

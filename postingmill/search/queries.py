@@ -63,3 +63,8 @@ def discovery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of searches that keep fetching the same postings."""
     return coverage.search_overlap(*read_tables(spark, data_dir, "raw_postings", "scrape_runs"))
+
+
+def search_exclusive_finds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings each search alone finds, for deciding which searches to cancel."""
+    return coverage.exclusive_finds(*read_tables(spark, data_dir, "raw_postings", "scrape_runs"))

@@ -9,7 +9,7 @@ from postingmill.functions.times import SECONDS_PER_DAY, latest, parse_iso, seco
 from postingmill.market.counts import internships, job_count
 from postingmill.operators.phrases import join_contained
 from postingmill.operators.picking import leading_rows
-from postingmill.operators.skew import lookup
+from postingmill.operators.skew import tiled_join
 from postingmill.postings import first_records, identified
 from postingmill.search.selection import MAX_AGE_DAYS, MAX_RESULTS, ROLE_PHRASES
 from postingmill.workspace import materialize
@@ -46,7 +46,7 @@ def newest_matches(raw: DataFrame, searches: DataFrame) -> DataFrame:
     longest_age, longest_list = criteria.agg(F.max("max_age"), F.max("limit")).fillna(1).first()
 
     postings = (
-        first_records(identified(raw))
+        first_records(identified(raw), "job_title", "location", "posted_at")
         .select("job_id", "job_title", "location", "ingest_seq", parse_iso("posted_at").alias("posted_date"))
         .withColumn("age", seconds_between(F.col("posted_date"), latest(raw, "fetched_at")))
         .where(F.col("age").between(0, longest_age))
@@ -60,10 +60,11 @@ def newest_matches(raw: DataFrame, searches: DataFrame) -> DataFrame:
         return F.length(F.bin(rank))
 
     newest_first = ["age", "ingest_seq"]
-    rankings = leading_rows(hits, newest_first, longest_list, ["phrase", "place"]).withColumn("tier", tier("position"))
+    rankings = materialize(leading_rows(hits, newest_first, longest_list, ["phrase", "place"]))
+    offered = rankings.withColumn("tier", tier("position"))
     wanted = criteria.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("limit"))))
     matches = (
-        lookup(wanted, rankings, ["phrase", "place", "tier"])
+        tiled_join(wanted, offered, ["phrase", "place", "tier"])
         .where("position <= limit AND age <= max_age")
         .select("search_id", "limit", *newest_first, "job_id", "job_title", "posted_date")
         .distinct()

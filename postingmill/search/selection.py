@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postingmill.functions.text import contains_any
 from postingmill.functions.times import days, latest, parse_iso, wall_clock

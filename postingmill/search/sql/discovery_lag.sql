@@ -7,4 +7,6 @@ found AS (
     QUALIFY row_number() OVER (PARTITION BY search_id, job_id ORDER BY fetched_at, ingest_seq) = 1
 )
 SELECT search_id, n AS postings, lags[(n + 1) // 2] AS median_seconds, lags[(9 * n + 9) // 10] AS p90_seconds
-FROM (SELECT search_id, count(*) AS n, list_sort(list(seconds)) AS lags FROM found WHERE seconds >= 0 GROUP BY search_id)
+FROM (
+    SELECT search_id, count(*) AS n, list_sort(list(seconds)) AS lags FROM found WHERE seconds >= 0 GROUP BY search_id
+)

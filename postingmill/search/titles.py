@@ -20,9 +20,10 @@ _LENGTH_DISCOUNT = 0.75
 
 def search_keywords(jobs: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """For each ``keyword``, all postings with it in the title, newest first. ``%`` and ``_`` are wildcards."""
-    matched = F.array(*(F.when(matches_keyword("title", keyword), keyword) for keyword in dict.fromkeys(keywords)))
+    matched = [F.when(matches_keyword(F.col("lowered"), keyword), keyword) for keyword in dict.fromkeys(keywords)]
     return (
-        jobs.withColumn("keyword", F.explode(matched.cast("array<string>")))
+        jobs.withColumn("lowered", F.lower("title"))
+        .withColumn("keyword", F.explode(F.array(*matched).cast("array<string>")))
         .where(F.isnotnull("keyword"))
         .orderBy("keyword", *newest_first())
         .select("keyword", "title", "company", "city", "country", "posted_date")

@@ -11,6 +11,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Grouped lists and sketches here are small, so many more than the default 128 fit in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The jobs consist of many short steps. These three cut the fixed cost of building and compiling each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

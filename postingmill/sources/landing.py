@@ -1,10 +1,14 @@
 """Landed files: each fetch leaves one JSON array of postings, or the remains of a failure."""
 
+import json
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill.operators import ordered
-from postingmill.schemas import RAW_FIELDS
+from postingmill.schemas import RAW_FIELDS, TABLES
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -25,6 +29,11 @@ def stream_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return _as_landed_files(files.withColumn("file_id", F.xxhash64("path")))
 
 
+def land_records(spark: SparkSession, records: Sequence[Mapping], landed_at: datetime) -> DataFrame:
+    """The records of one fetch that are still in Python's memory, as a ``landed_files`` table of one file."""
+    return spark.createDataFrame([(0, landed_at, json.dumps(records))], TABLES["landed_files"])
+
+
 def _as_landed_files(files: DataFrame) -> DataFrame:
     landed_at = F.col("modificationTime").cast("timestamp_ntz")
     return files.select("file_id", landed_at.alias("landed_at"), F.col("content").cast("string"))

@@ -79,8 +79,8 @@ class SnapshotTable(CommittedTable):
         return self._read(self.commits(before)[-1:])
 
     def current_folder(self) -> str:
-        """Where the current contents lie as plain Parquet."""
-        return self._folder(self.commits()[-1])
+        """The full path at which the current contents lie as plain Parquet."""
+        return self._files.makeQualified(self._hadoop_path(self._folder(self.commits()[-1]))).toString()
 
     def _folder(self, number: int) -> str:
         return super()._folder(number % 2)

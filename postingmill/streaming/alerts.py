@@ -37,7 +37,8 @@ class SearchAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         matching = F.filter("phrases", lambda phrase: F.lower("job_title").contains(F.lower(phrase)))
-        matches = lookup(batch, self._phrases_by_run, ["run_id"]).withColumn("phrase", F.explode(F.slice(matching, 1, 1)))
+        first_matching = F.explode(F.slice(matching, 1, 1))
+        matches = lookup(batch, self._phrases_by_run, ["run_id"]).withColumn("phrase", first_matching)
         alerts = first_per_key(matches.drop("run_id", "phrases"), self._KEY)
         self.output.append(alerts.join(self.output.read(before=number), self._KEY, "left_anti"), number)
 
@@ -61,13 +62,15 @@ class CompetitionAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         remembered = self._accepted.read(before=number, matching=batch.select("job_id").distinct())
-        counts = self.stage(remembered.unionByName(batch), "counts")
-        self._accepted.update(newest_records(counts), number)
+        counts = batch.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
+        counts = self.stage(counts, "counts")
+        self._accepted.update(newest_records(counts.drop("is_new")), number)
 
         last_accepted = ordered.max_before(F.struct(*FETCH_ORDER, "applicants"))
-        alerts = (
-            ordered.scan(counts, ["job_id"], ["ingest_seq"], previous=last_accepted)
+        accepted = (
+            ordered.scan(counts, ["job_id"], ["is_new", "ingest_seq"], previous=last_accepted)
             .where(F.col("fetched_at") >= F.col("previous.fetched_at"))
-            .where((F.col("previous.applicants") <= self.max_applicants) & (F.col("applicants") > self.max_applicants))
+            .select(*batch.columns, F.col("previous.applicants").alias("previous_applicants"))
         )
-        self.output.append(alerts.select(*counts.columns, F.col("previous.applicants").alias("previous_applicants")), number)
+        passes = (F.col("previous_applicants") <= self.max_applicants) & (F.col("applicants") > self.max_applicants)
+        self.output.append(accepted.where(passes), number)

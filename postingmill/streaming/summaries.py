@@ -91,7 +91,8 @@ class ClosedPostings(StreamJob):
         watched = was_open.join(sighted, "job_id", "left_anti").unionByName(sighted)
         self._open.replace(watched.where(~overdue), number)
 
-        closed = identified(watched).where(overdue).withColumn("closed_at", F.col("last_seen") + days(CLOSED_AFTER_DAYS))
+        closed_at = F.col("last_seen") + days(CLOSED_AFTER_DAYS)
+        closed = identified(watched).where(overdue).withColumn("closed_at", closed_at)
         maybe_reopened = sighted.where(~overdue & (F.col("first_seen") < deadline))
         self.output.update(closed, number, removed=maybe_reopened)
 

@@ -5,6 +5,7 @@ import pytest
 
 from postingmill.session import build_session
 from tests import made_up
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +26,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,14 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def any_size(spark, request):
+    with settings(spark, request.param):
+        yield

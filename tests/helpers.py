@@ -1,10 +1,14 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +20,7 @@ from postingmill.catalog import Query, sql_definition
 from postingmill.operators.phrases import MAX_BROADCAST_BYTES_SETTING
 from postingmill.operators.skew import MIN_HOT_ROWS_SETTING
 from postingmill.schemas import TABLES
+from postingmill.sources.stores import CommittedTable
 
 # Makes a few hundred rows take the paths meant for billions: salting, slicing and no broadcasts.
 AS_IF_LARGE = {
@@ -48,6 +53,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_after_commits(count: int) -> Iterator[None]:
+    commit, commits = CommittedTable._commit, itertools.count(1)
+
+    def commit_then_stop(*arguments) -> None:
+        commit(*arguments)
+        if next(commits) == count:
+            raise Stop
+
+    with mock.patch.object(CommittedTable, "_commit", commit_then_stop):
+        yield
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
     """A table from tuples, or from dicts in which missing columns are null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -66,6 +88,34 @@ def in_any_order(rows) -> list[tuple]:
     return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=sort_key)
 
 
+def text_of(folder: str | Path) -> str:
+    """The part files of a folder, joined in the order of their names."""
+    return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def groups_of(labelled) -> set[frozenset]:
+    """The groups that (member, label) pairs form."""
+    groups = defaultdict(set)
+    for member, label in labelled:
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(links) -> set[frozenset]:
+    """The groups that chains of links connect, found the slow way."""
+    groups = set()
+    for link in links:
+        touched = {group for group in groups if not group.isdisjoint(link)}
+        groups = groups - touched | {frozenset(link).union(*touched)}
+    return groups
+
+
 def duckdb_over(data_dir: str | Path):
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
@@ -78,6 +128,7 @@ def duckdb_over(data_dir: str | Path):
 
 def assert_matches_definition(result: DataFrame, query: Query, data_dir: str | Path) -> None:
     """Compare names, types and rows with the query's SQL, and their order too if the SQL sorts them."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     sql = sql_definition(query)
     connection = duckdb_over(data_dir)
     columns = [(name, kind) for name, kind, *_ in connection.sql(f"DESCRIBE {sql}").fetchall()]

@@ -25,7 +25,7 @@ TITLES = [
     " ",
     "(m/w/d)",
     "Product Manager Intern",
-    "product  manager INTERN ",
+    "product  manager\u00a0INTERN ",
     "Intern Product Manager (m/w/d)",
     "Junior Product Manager Payments Berlin",
     "Junior Product Manager Payments",
@@ -52,12 +52,12 @@ COMPANIES = [
     "AG",
     "B.V.",
     "Müller AG",
-    "Müller",
+    "Mu\u0308ller",
     "Straße SE",
     "Strasse",
     "Pipe | Works and a very long name Ltd",
     "Line\nBreak",
-    "￮ Corp",
+    "\uffee Corp",
     "😀 Corp",
     *(f"Firm {number}" for number in range(12)),
 ]
@@ -160,7 +160,8 @@ class _Maker(random.Random):
 
     def posted_at(self) -> str | None:
         moment = self.moment()
-        readable = [str(moment), str(moment), moment.isoformat() + "Z", f" {moment.isoformat()}+01:00 ", str(moment.date())]
+        iso = moment.isoformat()
+        readable = [str(moment), str(moment), f"{iso}Z", f" {iso}+01:00 ", str(moment.date())]
         odd = [None, "", "3 days ago", "24.11.2024", "2025-02-30", "2025", "1969-12-31 23:59:59", "2031-01-01"]
         return self.choice(odd if self.random() < 0.15 else readable)
 
@@ -180,7 +181,7 @@ class _Maker(random.Random):
     def record(self, seq: int) -> dict:
         fields = self.fields()
         if self.random() < 0.4:
-            fields |= {"job_title": "Sales Praktikum", "company": "Acme", "location": "Bonn, Germany", "work_type": None}
+            fields.update(job_title="Sales Praktikum", company="Acme", location="Bonn, Germany", work_type=None)
         return {"ingest_seq": seq, "run_id": self.often(0, range(44)), "fetched_at": self.moment(), **fields}
 
     def job(self, seq: int) -> dict:
@@ -208,9 +209,11 @@ class _Maker(random.Random):
             drift += [{"position": "Lead", "details": {"job_id": [1.5]}}, {"company": {"name": "Acme"}, "Job_ID": "1"}]
             item |= self.choice(drift)
         if self.random() < 0.2:
-            objects = [{key.replace("posted_at", "listed_at"): value for key, value in item.items()} for item in objects]
+            for item in objects:
+                item["listed_at"] = item.pop("posted_at")
         content = json.dumps(objects, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
-        return {"file_id": file_id, "landed_at": self.moment(), "content": self.often("[{}]", [content] * 20 + BROKEN_FILES)}
+        landed_at, content = self.moment(), self.often("[{}]", [content] * 20 + BROKEN_FILES)
+        return {"file_id": file_id, "landed_at": landed_at, "content": content}
 
     def search(self, search_id: int) -> dict:
         phrases = [None, "", "Sales", "sales", "a", "aa", " intern", "product manager", "%", "🌍", "ät", "nowhere"]

@@ -11,9 +11,8 @@ each_defined_query = pytest.mark.parametrize(
 
 
 @each_defined_query
-def test_on_sample_data(spark, samples, query):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_definition(query(spark, data_dir), query, data_dir)
+def test_on_sample_data(spark, sample_dir, query):
+    assert_matches_definition(query(spark, sample_dir), query, sample_dir)
 
 
 @each_defined_query
