@@ -16,7 +16,8 @@ _MAX_SEPARATE_TERMS = 3
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text is neither null nor empty. Never null."""
-    return F.isnotnull(text) & (F.octet_length(text) > 0)
+    text = F.col(text) if isinstance(text, str) else text
+    return text.isNotNull() & (text != "")
 
 
 def none_if_empty(text: Column | str) -> Column:

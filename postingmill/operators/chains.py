@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators.skew import lookup
-from postingmill.workspace import materialize
+from postingmill.sources.tables import store
+from postingmill.workspace import fresh_folder, materialize
 
 
 def follow_to_top(links: DataFrame) -> DataFrame:
@@ -40,17 +41,17 @@ def _walk(links: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("node").alias("top"), F.struct("top", "hops", "least", "ended").alias("onward")
         )
         ends = F.coalesce("onward.ended", F.lit(True))
-        doubled = materialize(
-            lookup(going, onward, ["top"], "left").select(
-                "node",
-                "parent",
-                F.coalesce("onward.top", "top").alias("top"),
-                (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-                F.least("least", "onward.least").alias("least"),
-                ends.alias("ended"),
-                (ends | (F.col("onward.least") < F.col("least"))).alias("progressed"),
-            )
+        doubled = lookup(going, onward, ["top"], "left").select(
+            "node",
+            "parent",
+            F.coalesce("onward.top", "top").alias("top"),
+            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+            F.least("least", "onward.least").alias("least"),
+            ends.alias("ended"),
+            (ends | (F.col("onward.least") < F.col("least"))).alias("progressed"),
         )
+        # A checkpoint would keep Spark's size estimate, which every self-join squares until it overflows.
+        doubled = store(doubled, fresh_folder(links.sparkSession, "walks"))
         walks = doubled.drop("progressed")
         ended, going = ended.unionByName(walks.where("ended")), walks.where("NOT ended")
         if doubled.where("progressed").isEmpty():

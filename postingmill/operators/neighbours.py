@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postingmill.operators.picking import top_rows
 from postingmill.operators.skew import lookup, never_broadcast, shuffle_width
-from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, jaccard, subset_keys
+from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, affordable_words, jaccard, subset_keys
 from postingmill.workspace import materialize
 
 _SET = ["block", "words"]
@@ -39,6 +39,7 @@ def nearest_sets(rows: DataFrame, count: int, threshold: Fraction, max_words: in
     settled = placed.where(has_enough).select("id", F.explode("twins").alias("other"), F.lit(1.0).alias("similarity"))
     waiting = placed.where(~has_enough).drop("twins")
 
+    max_words = affordable_words(sets, threshold, max_words)
     askers = sets.join(waiting.where("id = asker"), "id", "left_semi")
     best = _best_among_short_sets(askers, sets, count, threshold, max_words)
     index = LongSetIndex.build(sets, threshold, max_words)

@@ -24,22 +24,37 @@ SUBSET_KEY = ["key_a", "key_b"]
 # Sets of one size that hold a word equally far from their end, counted from rare words to common ones.
 BUCKET = ["block", "word", "size", "from_end"]
 
+# The budget for listing subsets, on average over all sets.
+_SUBSETS_PER_SET = 80
+
 
 def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     """Intersection over union, from the sizes of the intersection and of both sets."""
     return shared / (size_a + size_b - shared)
 
 
+def affordable_words(sets: DataFrame, threshold: Fraction, max_words: int) -> int:
+    """The set size, at most ``max_words``, up to which subsets can be listed within the budget."""
+    sizes = dict(sets.groupBy(F.least(F.size("words"), F.lit(max_words + 1))).count().collect())
+    budget = _SUBSETS_PER_SET * sum(sizes.values())
+    for size in range(1, max_words + 1):
+        budget -= sizes.get(size, 0) * len(_masks(size, threshold))
+        if budget < 0:
+            return size - 1
+    return max_words
+
+
+def _masks(size: int, threshold: Fraction) -> list[int]:
+    """The subsets that keep at least ``threshold`` of a set's words, with one bit per word kept."""
+    return [mask for mask in range(1, 1 << size) if mask.bit_count() >= ceil(threshold * size)]
+
+
 def subset_keys(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFrame:
     """One row per set of up to ``max_words`` words and subset that keeps at least ``threshold`` of them.
 
     Columns: ``id``, ``owner``, the set's ``size``, the subset's key and its number of words, ``kept``.
     """
-    # A mask has one bit per word that is kept.
-    masks_by_size = [
-        [mask for mask in range(1, 1 << size) if mask.bit_count() >= threshold * size]
-        for size in range(max_words + 1)
-    ]
+    masks_by_size = [_masks(size, threshold) for size in range(max_words + 1)]
     masks = F.get(F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>"), "size")
 
     hashes, keys = [], []

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postingmill.operators import ordered
 from postingmill.sources import landing
 from postingmill.sources.backup import backup_json_records
+from postingmill.sources.folders import overwriting
 from postingmill.workspace import materialize
 
 
@@ -16,7 +17,7 @@ def ingest_files(files: DataFrame, backup_path: str, quarantine_path: str) -> Da
     numbers the records in that order and ``fetched_at`` is the time their file landed.
     """
     parsed = materialize(landing.parse_files(files))
-    landing.unreadable_files(parsed).write.parquet(quarantine_path, mode="overwrite")
+    overwriting(landing.unreadable_files(parsed), quarantine_path).save(format="parquet")
 
     sizes = parsed.select("file_id", F.array_size("records").alias("size")).where("size > 0")
     starts = ordered.scan(sizes, [], ["file_id"], start=ordered.sum_before(F.col("size"))).drop("size")

@@ -9,6 +9,7 @@ from postingmill.operators import ordered
 from postingmill.operators.skew import lookup
 from postingmill.postings import identified
 from postingmill.schemas import RAW_FIELDS, ddl
+from postingmill.sources.folders import overwriting
 
 TEXT_FIELDS = [name for name in RAW_FIELDS.names if name != "job_insights"]
 
@@ -40,7 +41,7 @@ def validate(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """
     checked = with_broken_rules(raw)
     checked = checked.withColumn("verdict", F.when(F.col("reasons") == "", "accepted").otherwise("quarantined"))
-    checked.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="verdict")
+    overwriting(checked, path).save(format="parquet", partitionBy="verdict")
     stored = raw.sparkSession.read.schema(ddl(checked.schema)).parquet(path)
     accepted = stored.where("verdict = 'accepted'").select(*raw.columns)
     return accepted, stored.where("verdict = 'quarantined'").drop("verdict")
@@ -67,12 +68,13 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Per id and field in which a later record disagrees with the one that cleaning keeps: how, and how often."""
     compared = [name for name in TEXT_FIELDS if name != "job_id"]
-    records = raw.select("job_id", "ingest_seq", *compared)
-    records = ordered.scan(records, ["job_id"], ["ingest_seq"], kept=ordered.first_before(F.struct(*compared)))
-    comparisons = [column for name in compared for column in (F.lit(name), F.col("kept")[name], F.col(name))]
+    own, kept = F.col("own"), F.col("kept")
+    records = raw.select("job_id", "ingest_seq", F.struct(*compared).alias("own"))
+    comparisons = [column for name in compared for column in (F.lit(name), kept[name], own[name])]
     field_by_field = F.stack(F.lit(len(compared)), *comparisons).alias("field", "kept_value", "value")
     return (
-        records.where(F.col("kept") != F.struct(*compared))
+        ordered.scan(records, ["job_id"], ["ingest_seq"], kept=ordered.first_before(own))
+        .where(kept != own)
         .select("job_id", "ingest_seq", field_by_field)
         .where(~F.equal_null("value", "kept_value"))
         .groupBy("job_id", "field", "kept_value")

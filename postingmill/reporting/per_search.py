@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postingmill import runs
 from postingmill.reporting.markdown import STATISTIC_LABELS
 from postingmill.reporting.report import ReportOptions, in_reading_order, report_figures, report_lines
+from postingmill.sources.folders import overwriting
 from postingmill.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def write_search_reports(
     current = materialize(runs.latest_runs(runs.successful_runs(log)).drop("started_at"))
     jobs = materialize(runs.clean_each_run(raw, current).drop("job_id", "run_id", "employment_type"))
     figures = materialize(current.join(report_figures(jobs, options, by), by, "left").fillna(0))
-    in_reading_order(report_lines(jobs, figures, options, by), by).write.parquet(path, mode="overwrite")
+    overwriting(in_reading_order(report_lines(jobs, figures, options, by), by), path).save(format="parquet")
     return figures.select("search_id", "run_id", *STATISTIC_LABELS)
 
 

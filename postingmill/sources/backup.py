@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from postingmill.schemas import ARRIVAL_FIELDS, RAW_FIELDS
+from postingmill.sources.folders import overwriting
 
 _LINE = StructType([*ARRIVAL_FIELDS, StructField("record", RAW_FIELDS)])
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -17,14 +18,14 @@ def backup_postings(raw: DataFrame, path: str) -> None:
     """Overwrite the backup with a table of raw postings, keeping all its columns."""
     arrival = [name for name in raw.columns if name in ARRIVAL_FIELDS.names]
     record = F.struct(*(raw[f"`{name}`"] for name in raw.columns if name not in arrival))
-    raw.select(*arrival, record.alias("record")).write.options(**_JSON_OPTIONS).json(path, mode="overwrite")
+    overwriting(raw.select(*arrival, record.alias("record")), path).save(format="json", **_JSON_OPTIONS)
 
 
 def backup_json_records(records: DataFrame, path: str) -> None:
     """Overwrite the backup with rows whose ``record`` is JSON text already, so unknown fields survive."""
     arrival = F.to_json(F.struct(*(name for name in records.columns if name != "record")), _JSON_OPTIONS)
     line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(arrival, F.lit(2)))
-    records.select(line).write.mode("overwrite").text(path)
+    overwriting(records.select(line), path).save(format="text")
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.times import to_the_second
 from postingmill.schemas import CLEAN_FIELDS
+from postingmill.sources.folders import overwriting
 
 # Spark's defaults would trim text and escape quotes with a backslash.
 _DIALECT = {
@@ -22,7 +23,7 @@ def write_jobs_csv(jobs: DataFrame, path: str) -> None:
     as_text = {flag: F.when(F.col(flag), "True").otherwise("False") for flag in ("is_internship", "is_remote")}
     as_text["posted_date"] = to_the_second(F.col("posted_date"))
     export = jobs.withColumns(as_text).select(*CLEAN_FIELDS.names)
-    export.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    overwriting(export, path).save(format="csv", emptyValue="", **_DIALECT)
 
 
 def read_jobs_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.sources.folders import overwriting
+
 _LINES_PER_FILE = 100_000
 
 
 def write_document(lines: DataFrame, path: str) -> None:
     """Overwrite the document with the column ``line`` of a sorted table, as UTF-8."""
-    lines.select("line").write.option("maxRecordsPerFile", _LINES_PER_FILE).mode("overwrite").text(path)
+    overwriting(lines.select("line"), path).save(format="text", maxRecordsPerFile=_LINES_PER_FILE)
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:

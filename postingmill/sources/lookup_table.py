@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.times import wall_clock, week_of
 from postingmill.schemas import JOBS, ddl
+from postingmill.sources.folders import overwriting
 
 COUNTRY_BUCKETS = 8
 
 _FOLDERS = ["country_bucket", "posted_week"]
+_BLOOM_FILTER = {"parquet.bloom.filter.enabled#company": True, "parquet.bloom.filter.adaptive.enabled": True}
 
 
 class LookupTable:
@@ -30,14 +32,8 @@ class LookupTable:
         bucket = F.crc32(F.coalesce("country", F.lit(""))) % COUNTRY_BUCKETS
         placed = jobs.withColumns({"country_bucket": bucket, "posted_week": week_of("posted_date")})
         order = [*_FOLDERS, "country", "company", "ingest_seq"]
-        (
-            placed.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.option("parquet.bloom.filter.enabled#company", True)
-            .option("parquet.bloom.filter.adaptive.enabled", True)
-            .option("partitionOverwriteMode", "static")
-            .parquet(self.path, mode="overwrite", partitionBy=_FOLDERS)
-        )
+        laid_out = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        overwriting(laid_out, self.path).save(format="parquet", partitionBy=_FOLDERS, **_BLOOM_FILTER)
 
     def in_country(self, country: str) -> DataFrame:
         """The rows with exactly that country."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill.operators.picking import last_per_key
+from postingmill.sources.folders import Folder, overwriting
 from postingmill.sources.tables import no_rows
 
 
@@ -20,24 +21,16 @@ class CommittedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._markers = Folder(spark, f"{self.path}/_commits")
 
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the committed updates, ascending."""
-        if not self._files.exists(self._markers):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._markers))
-        numbers = sorted(int(name) for name in names if name.isdigit())
+        numbers = sorted(map(int, self._markers.names("[0-9]*")))
         return [number for number in numbers if before is None or number < before]
 
     def is_committed(self, number: int) -> bool:
         """Whether that update is complete."""
-        return self._files.exists(self._marker(number))
-
-    def _marker(self, number: int):
-        return self._hadoop_path(self._markers, str(number))
+        return bool(self._markers.names(str(number)))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/data-{number}"
@@ -46,8 +39,8 @@ class CommittedTable:
         if number is None:
             number = max(self.commits(), default=-1) + 1
         if not self.is_committed(number):
-            rows.write.parquet(self._folder(number), mode="overwrite")
-            self._files.create(self._marker(number), False).close()
+            overwriting(rows, self._folder(number)).save(format="parquet")
+            self._markers.add_marker(str(number))
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
@@ -80,7 +73,7 @@ class SnapshotTable(CommittedTable):
 
     def current_folder(self) -> str:
         """The full path at which the current contents lie as plain Parquet."""
-        return self._files.makeQualified(self._hadoop_path(self._folder(self.commits()[-1]))).toString()
+        return Folder(self.spark, self._folder(self.commits()[-1])).full_path()
 
     def _folder(self, number: int) -> str:
         return super()._folder(number % 2)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postingmill.schemas import TABLES
+from postingmill.sources.folders import overwriting
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,5 +35,5 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table with the rows and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    overwriting(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

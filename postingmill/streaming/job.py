@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postingmill.sources.folders import overwriting
 from postingmill.sources.stores import AppendTable, KeyedTable, SnapshotTable
 
 # State grows with the number of postings, so it belongs on disk and not on the executors' heap.
@@ -62,7 +63,8 @@ class StreamJob(ABC):
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute rows once for several uses within a batch. The next batch overwrites them."""
         path = f"{self.folder}/staging/{name}"
-        rows.write.parquet(path, mode="overwrite")
+        overwriting(rows, path).save(format="parquet")
+        # The batch's own session runs without adaptive execution if the stream has state. The job's has it.
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:

@@ -174,6 +174,12 @@ def test_walks_end_at_the_top_or_at_the_least_name_of_a_ring(spark, any_size):
     assert in_any_order(tops) == in_any_order(expected)
 
 
+def test_a_ring_that_takes_dozens_of_passes(spark):
+    size = 20_000
+    tops = follow_to_top(spark.range(size).selectExpr("id", f"(id + 1) % {size}"))
+    assert sorted(tuples(tops)) == [(node, 0, -node % size) for node in range(size)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(1, 2)])
 def test_overlapping_sets_misses_no_pair(spark, any_size, threshold):
     rng = random.Random(8)

@@ -10,7 +10,7 @@ import pytest
 
 from postingmill.operators.families import link_families
 from postingmill.operators.neighbours import nearest_sets
-from postingmill.operators.word_sets import LongSetIndex
+from postingmill.operators.word_sets import LongSetIndex, affordable_words
 from postingmill.search.queries import similar_internships
 from tests.helpers import duckdb_over, frame, groups_of, linked_groups, tuples
 
@@ -66,6 +66,15 @@ def test_nearest_sets_are_the_most_similar_of_other_owners(spark, max_words):
     assert_nearest(tuples(nearest_sets(frame(spark, SETS, rows), 3, Fraction(1, 2), max_words)), rows, count=3)
 
 
+def test_many_sets_with_many_subsets_count_as_long(spark):
+    def affordable(sizes: list[int]) -> int:
+        sets = frame(spark, "words array<string>", [(list(map(str, range(size))),) for size in sizes])
+        return affordable_words(sets, Fraction(1, 2), max_words=12)
+
+    assert affordable([5] * 99 + [12, 40]) == 12
+    assert affordable([5] * 60 + [12] * 30) == 11
+
+
 def test_similar_internships_are_the_best_five(spark, data_dir):
     internships = duckdb_over(data_dir).sql(
         "SELECT ingest_seq, country, company, title FROM stored_jobs"

@@ -5,6 +5,7 @@ import json
 import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from postingmill.plans.ingest import ingest_files
@@ -112,6 +113,14 @@ def test_a_document_reads_in_order_across_tasks_and_files(spark, tmp_path, monke
     assert tuples(read_back.select("line")) == tuples(lines)
 
 
+@pytest.mark.parametrize(("mine", "target"), [("notes.txt", "."), ("partners.csv", "."), ("report.md", "report.md")])
+def test_a_path_with_other_contents_is_never_overwritten(spark, tmp_path, mine, target):
+    (tmp_path / mine).write_text("mine")
+    with pytest.raises(FileExistsError):
+        documents.write_document(frame(spark, "line string", [("text",)]), str(tmp_path / target))
+    assert (tmp_path / mine).read_text() == "mine"
+
+
 def test_lookups_skip_folders_and_push_their_filters_down(spark, messy_dir, tmp_path):
     jobs = read_table(spark, messy_dir, "stored_jobs")
     table = LookupTable(spark, str(tmp_path))
