@@ -145,6 +145,7 @@ def market_cube(jobs: DataFrame) -> DataFrame:
     mixes of the two flags travel side by side as columns.
     """
     flags = ["is_internship", "is_remote"]
+    # None stands for a flag that is totalled, and lets every row in.
     mixes = {f"mix_{index}": mix for index, mix in enumerate(product((True, False, None), repeat=2))}
 
     def is_in(mix: tuple[bool | None, ...]) -> Column:

@@ -57,6 +57,7 @@ def subset_keys(sets: DataFrame, threshold: Fraction, max_words: int) -> DataFra
     masks_by_size = [_masks(size, threshold) for size in range(max_words + 1)]
     masks = F.get(F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>"), "size")
 
+    # Each word is hashed once per set. A subset's key is the XOR of the block's hash and its own words'.
     hashes, keys = [], []
     for seed, key in enumerate(SUBSET_KEY):
         hashes.append(f"xxhash64({seed}, 'block', block) AS {key}")

@@ -25,6 +25,8 @@ class JobsTable:
         self._live = SnapshotTable(spark, f"{path}/live", f"{ddl(JOBS)}, fetched_at timestamp_ntz, action string")
         self.archive = AppendTable(spark, f"{path}/archive", ddl(JOBS))
         self.without_id = AppendTable(spark, f"{path}/without_id", ddl(RAW_POSTINGS))
+        # A new session may not know the name yet, and a stop may have left it on earlier contents.
+        self._point_name_at_contents()
 
     def exists(self) -> bool:
         """Whether the table has ever been loaded."""
@@ -48,7 +50,7 @@ class JobsTable:
 
         Rows remember when their record was fetched, so batches may be merged in any order.
         """
-        refused = raw.where(~is_filled("job_id")).join(self.without_id.read(), "ingest_seq", "left_anti")
+        refused = raw.where(~is_filled("job_id")).join(self.without_id.read(), postings.FETCH_ORDER, "left_anti")
         self.without_id.append(refused.select(*RAW_POSTINGS.names))
 
         newest = postings.newest_records(postings.identified(raw))
@@ -82,7 +84,10 @@ class JobsTable:
 
     def _publish(self, rows: DataFrame) -> None:
         self._live.replace(rows)
-        if self.name is None:
+        self._point_name_at_contents()
+
+    def _point_name_at_contents(self) -> None:
+        if self.name is None or not self.exists():
             return
         arguments = {"name": self.name, "folder": self._live.current_folder()}
         create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(JOBS)}) USING parquet LOCATION :folder"

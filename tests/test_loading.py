@@ -50,6 +50,17 @@ def test_the_catalog_table_shows_exactly_the_last_complete_load(spark, messy_dir
     assert in_any_order(spark.table("loaded_jobs")) == in_any_order(table.read()) == in_any_order(loaded)
 
 
+def test_opening_the_table_finishes_a_load_that_stopped_before_the_catalog_heard_of_it(spark, messy_dir, tmp_path):
+    jobs = read_table(spark, messy_dir, "stored_jobs")
+    table = JobsTable(spark, str(tmp_path), "reopened_jobs")
+    table.replace(jobs.limit(0))
+    with stopping_after_commits(1), pytest.raises(Stop):
+        table.replace(jobs)
+    assert spark.table("reopened_jobs").isEmpty()
+    JobsTable(spark, str(tmp_path), "reopened_jobs")
+    assert in_any_order(spark.table("reopened_jobs")) == in_any_order(jobs)
+
+
 def test_merging_in_overlapping_batches_out_of_order_equals_merging_once(spark, messy_dir, tmp_path):
     raw, stored = read_tables(spark, messy_dir, "raw_postings", "stored_jobs")
     table = JobsTable(spark, str(tmp_path))
