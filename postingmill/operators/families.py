@@ -5,9 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingmill.operators.broadcasting import never_broadcast
 from postingmill.operators.components import connected_components, relabel
 from postingmill.operators.picking import first_per_key
-from postingmill.operators.skew import lookup, never_broadcast, with_group_totals
+from postingmill.operators.skew import lookup, with_group_totals
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, jaccard, subset_keys
 from postingmill.workspace import materialize
 

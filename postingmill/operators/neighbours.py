@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingmill.operators.broadcasting import never_broadcast
 from postingmill.operators.picking import top_rows
-from postingmill.operators.skew import lookup, never_broadcast, shuffle_width
+from postingmill.operators.skew import lookup, shuffle_width
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, affordable_words, jaccard, subset_keys
 from postingmill.workspace import materialize
 

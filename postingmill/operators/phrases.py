@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators.skew import lookup, never_broadcast
-
-MAX_BROADCAST_BYTES_SETTING = "spark.postingmill.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+from postingmill.operators.broadcasting import fits_broadcast, never_broadcast, size_in_bytes
+from postingmill.operators.skew import lookup
 
 _OPENING_BYTES = 4
-_ROW_OVERHEAD_BYTES = 64
 
 
 def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFrame:
@@ -27,13 +24,10 @@ def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFra
     (phrase,) = phrases.columns
     encoded = phrases.withColumn("_stretch", F.col(phrase).cast("binary"))
     length = F.octet_length("_stretch")
-    size, widths = encoded.select(
-        F.sum(length + _ROW_OVERHEAD_BYTES), F.collect_set(F.least(length, F.lit(_OPENING_BYTES)))
-    ).first()
+    size, widths = encoded.agg(size_in_bytes(encoded), F.collect_set(F.least(length, F.lit(_OPENING_BYTES)))).first()
     if not widths:
         return rows.withColumn(phrase, F.lit(None).cast("string")).limit(0)
-    max_bytes = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    join = _broadcast_join if size <= max_bytes else _shuffle_join
+    join = _broadcast_join if fits_broadcast(rows.sparkSession, size) else _shuffle_join
 
     openings = encoded.select(
         F.substring("_stretch", 1, _OPENING_BYTES).alias("_opening"), length.alias("_length")
@@ -47,14 +41,14 @@ def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFra
         .withColumn("_offset", F.explode(F.sequence(F.lit(1), last_offset)))
         .withColumn("_opening", F.substring("_bytes", F.col("_offset"), F.col("_width")))
     )
-    end = F.col("_offset") + F.col("_length") - 1
     stretches = (
         join(offsets, openings, ["_opening"])
-        .where(end <= F.length("_bytes"))
+        .where(F.col("_offset") + F.col("_length") - 1 <= F.length("_bytes"))
         .withColumn("_stretch", F.substring("_bytes", F.col("_offset"), F.col("_length")))
     )
-    occurred_earlier = F.substring("_bytes", F.lit(1), end - 1).cast("string").contains(F.col(phrase))
-    return join(stretches, encoded, ["_stretch"]).where(~occurred_earlier).select(*rows.columns, phrase)
+    before_first = F.call_function("substring_index", F.col("_bytes").cast("string"), F.col(phrase), F.lit(1))
+    found = join(stretches, encoded, ["_stretch"]).where(F.col("_offset") == F.octet_length(before_first) + 1)
+    return found.select(*rows.columns, phrase)
 
 
 def _broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:

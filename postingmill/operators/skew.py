@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.operators.broadcasting import never_broadcast
 from postingmill.workspace import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.postingmill.minHotRows"
@@ -24,11 +25,6 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Rule out a broadcast join. Spark takes an exploded table to be as small as before the explosion."""
-    return exploded.hint("merge")
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than one shuffle partition's share of rows, or None without any.
 

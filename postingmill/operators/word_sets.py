@@ -15,7 +15,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingmill.operators.skew import hot_keys, lookup, min_hot_rows, never_broadcast, salted_join, tiled_join
+from postingmill.operators.broadcasting import never_broadcast
+from postingmill.operators.skew import hot_keys, lookup, min_hot_rows, salted_join, tiled_join
 from postingmill.workspace import materialize
 
 # Two 64-bit hashes stand for a subset of words within a block.

@@ -11,13 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.operators.broadcasting import broadcast_if_small
 from postingmill.operators.picking import last_per_key
 from postingmill.sources.folders import Folder, overwriting
 from postingmill.sources.tables import no_rows
 
 
 class CommittedTable:
-    """What the tables below have in common. ``before`` reads a table as it was ahead of that update."""
+    """What the tables below have in common.
+
+    When reading, ``before`` gives a table as it was ahead of that update, and ``matching`` only the rows that
+    agree with one of its own in all its columns.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
@@ -55,9 +60,10 @@ class AppendTable(CommittedTable):
         """Add the rows."""
         self._commit(rows, number)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows added."""
-        return self._read(self.commits(before))
+        numbers = self.commits(before)
+        return _only(self._read(numbers), matching) if numbers else self._read([])
 
 
 class SnapshotTable(CommittedTable):
@@ -103,8 +109,9 @@ class KeyedTable(CommittedTable):
         self._commit(changes, number)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has key columns."""
-        return self._overlay(self._layers(before) or [self._read([])], matching).drop("_removed")
+        """The current rows. ``matching`` may only have key columns."""
+        layers = self._layers(before)
+        return (self._overlay(layers, matching) if layers else self._read([])).drop("_removed")
 
     def _folder(self, number: int) -> str:
         return super()._folder(number % (2 * self.rewrite_every))
@@ -116,9 +123,14 @@ class KeyedTable(CommittedTable):
 
     def _overlay(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-        rows = reduce(DataFrame.unionByName, numbered)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = _only(reduce(DataFrame.unionByName, numbered), matching)
         if len(layers) > 1:
             rows = last_per_key(rows, self.keys, ["_layer"])
         return rows.where("NOT _removed").select(*layers[0].columns)
+
+
+def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    """The keys of a small batch go to the stored rows, which are then scanned but not shuffled."""
+    if matching is None:
+        return rows
+    return rows.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")

@@ -39,8 +39,9 @@ class SearchAlerts(StreamJob):
         matching = F.filter("phrases", lambda phrase: F.lower("job_title").contains(F.lower(phrase)))
         first_matching = F.explode(F.slice(matching, 1, 1))
         matches = lookup(batch, self._phrases_by_run, ["run_id"]).withColumn("phrase", first_matching)
-        alerts = first_per_key(matches.drop("run_id", "phrases"), self._KEY)
-        self.output.append(alerts.join(self.output.read(before=number), self._KEY, "left_anti"), number)
+        alerts = self.stage(first_per_key(matches.drop("run_id", "phrases"), self._KEY), "alerts")
+        sent = self.output.read(before=number, matching=alerts.select(*self._KEY))
+        self.output.append(alerts.join(sent, self._KEY, "left_anti"), number)
 
 
 class CompetitionAlerts(StreamJob):
@@ -61,7 +62,7 @@ class CompetitionAlerts(StreamJob):
         return counted_records(raw).select("ingest_seq", "job_id", "fetched_at", "applicants")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        remembered = self._accepted.read(before=number, matching=batch.select("job_id").distinct())
+        remembered = self._accepted.read(before=number, matching=batch.select("job_id"))
         counts = batch.withColumn("is_new", F.lit(True)).unionByName(remembered.withColumn("is_new", F.lit(False)))
         counts = self.stage(counts, "counts")
         self._accepted.update(newest_records(counts.drop("is_new")), number)

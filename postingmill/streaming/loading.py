@@ -99,6 +99,7 @@ class RunDeliveries(StreamJob):
         is_record = F.isnotnull("ingest_seq")
         self._runs.update(batch.where(~is_record).select(*self._LOG_ENTRY).distinct(), number)
         records = self.waiting.read(before=number).unionByName(batch.where(is_record).select(*self._RECORD))
-        matched = self.stage(lookup(records, self._runs.read(), ["run_id"], "left"), "matched")
+        logged = self._runs.read(matching=records.select("run_id"))
+        matched = self.stage(lookup(records, logged, ["run_id"], "left"), "matched")
         self.waiting.replace(matched.where(F.isnull("search_id")).select(*self._RECORD), number)
         self.output.append(matched.where(F.col("status") == SUCCEEDED).drop("status"), number)

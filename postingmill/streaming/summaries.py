@@ -54,7 +54,7 @@ class CountryBreakdown(StreamJob):
         return derive_clean_fields(identified(raw), *FETCH_ORDER).select("job_id", *self._PLACEMENT)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        counted = self._placements.read(before=number, matching=batch.select("job_id").distinct())
+        counted = self._placements.read(before=number, matching=batch.select("job_id"))
         counted = counted.select("job_id", F.struct(*self._PLACEMENT).alias("old"))
         is_newer = F.struct(*FETCH_ORDER) > F.struct("old.fetched_at", "old.ingest_seq")
         moves = newest_records(batch).join(counted, "job_id", "left").where(F.isnull("old") | is_newer)
@@ -124,7 +124,7 @@ class HiringBursts(StreamJob):
             F.min("posted").alias("burst_start"), F.max("posted").alias("burst_end"), F.count("*").alias("postings")
         )
         found = self.stage(found.drop("half_hour"), "found")
-        stored = self.output.read(before=number, matching=found.select("company").distinct())
+        stored = self.output.read(before=number, matching=found.select("company"))
         spans = found.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
 
         in_time = Window.partitionBy("company").orderBy("burst_start", "is_new")

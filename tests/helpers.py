@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postingmill.catalog import Query, sql_definition
-from postingmill.operators.phrases import MAX_BROADCAST_BYTES_SETTING
+from postingmill.operators.broadcasting import MAX_BROADCAST_BYTES_SETTING
 from postingmill.operators.skew import MIN_HOT_ROWS_SETTING
 from postingmill.schemas import TABLES
 from postingmill.sources.stores import CommittedTable

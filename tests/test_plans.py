@@ -3,8 +3,10 @@
 import pytest
 
 from postingmill.market import queries as market
+from postingmill.operators.broadcasting import MAX_BROADCAST_BYTES_SETTING
 from postingmill.postings import clean
 from postingmill.search.queries import search_phrase_yield
+from postingmill.sources.stores import AppendTable
 from postingmill.sources.tables import read_table
 from tests.helpers import AS_IF_LARGE, plan_of, settings
 
@@ -41,3 +43,11 @@ def test_phrases_are_broadcast_only_while_they_are_small(spark, messy_dir):
         assert "BroadcastHashJoin" in plan_of(search_phrase_yield(spark, messy_dir))
     with settings(spark, AS_IF_LARGE):
         assert "Broadcast" not in plan_of(search_phrase_yield(spark, messy_dir))
+
+
+def test_a_batch_of_keys_is_broadcast_to_a_stored_table_only_while_it_is_small(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1_000))
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
+        assert "BroadcastHashJoin" in plan_of(table.read(matching=spark.range(10)))
+        assert "Broadcast" not in plan_of(table.read(matching=spark.range(100)))
