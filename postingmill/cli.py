@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,8 @@ def search_report(spark: SparkSession, reports: str, search_id: int, output: str
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it returns."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("postingmill").setLevel(logging.INFO)
     command, save_to = arguments.pop("command"), arguments.pop("save_to", None)
     result = command(build_session(), **arguments)
     if save_to:

@@ -1,12 +1,19 @@
-"""Join texts with the phrases they contain, without testing every phrase against every text."""
+"""Join texts with the phrases they contain, without testing every phrase against every text.
 
-from collections.abc import Sequence
+Two equi-joins do the work. The first looks up the bytes at each offset of a text among the phrases' openings
+and learns how long a phrase starting there can be; the second looks up the stretches of these lengths. The
+cost per text therefore depends on the number of different lengths, not on the number of phrases.
+
+Offsets count bytes: cutting bytes takes constant time, and UTF-8 only matches at character bounds. Lookups
+go by 64-bit hash, which is several times faster than by bytes, and every match is confirmed on the text itself.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators.broadcasting import fits_broadcast, never_broadcast, size_in_bytes
 from postingmill.operators.skew import lookup
+from postingmill.workspace import materialize
 
 _OPENING_BYTES = 4
 
@@ -15,45 +22,47 @@ def join_contained(rows: DataFrame, text: Column, phrases: DataFrame) -> DataFra
     """One row per row and phrase that occurs literally in its ``text``.
 
     ``phrases`` has a single column of distinct, non-empty texts, which is added to the rows' own columns.
-
-    Two equi-joins do the work. The first looks up the bytes at each offset of a text among the phrases'
-    openings and learns how long a phrase starting there can be; the second looks up the stretches of these
-    lengths. The cost per text is therefore independent of the number of phrases. The phrases are measured
-    and broadcast if they are small, which leaves the texts unshuffled; otherwise both joins are salted.
+    They are measured and broadcast if they are small, which leaves the rows unshuffled. Otherwise each
+    distinct text is searched once, by salted joins that carry its digest in its place.
     """
     (phrase,) = phrases.columns
     encoded = phrases.withColumn("_stretch", F.col(phrase).cast("binary"))
-    length = F.octet_length("_stretch")
-    size, widths = encoded.agg(size_in_bytes(encoded), F.collect_set(F.least(length, F.lit(_OPENING_BYTES)))).first()
+    length, opening = F.length("_stretch"), F.substring("_stretch", 1, _OPENING_BYTES)
+    size, longest, widths = encoded.agg(size_in_bytes(encoded), F.max(length), F.collect_set(F.length(opening))).first()
     if not widths:
         return rows.withColumn(phrase, F.lit(None).cast("string")).limit(0)
-    join = _broadcast_join if fits_broadcast(rows.sparkSession, size) else _shuffle_join
+    openings = encoded.select(F.xxhash64(opening).alias("_opening"), length.alias("_length")).distinct()
+    texts = rows.withColumn("_text", text)
+
+    if fits_broadcast(rows.sparkSession, size):
+        opened = _at_every_offset(texts, widths, longest).join(F.broadcast(openings), "_opening")
+        hashed = {"_stretch": F.xxhash64("_stretch")}
+        matches = _stretches(opened).withColumns(hashed).join(F.broadcast(encoded.withColumns(hashed)), "_stretch")
+        before_first = F.call_function("substring_index", F.col("_text"), F.col(phrase), F.lit(1))
+        return matches.where(F.col("_offset") == F.octet_length(before_first) + 1).select(*rows.columns, phrase)
+
+    texts = materialize(texts.withColumn("_digest", F.unhex(F.sha2("_text", 256))))
+    offsets = _at_every_offset(texts.select("_digest", "_text").distinct(), widths, longest).drop("_text")
+    stretches = _stretches(lookup(offsets, never_broadcast(openings), ["_opening"]))
+    found = lookup(stretches, never_broadcast(encoded), ["_stretch"]).select("_digest", phrase).distinct()
+    return lookup(texts, found, ["_digest"]).select(*rows.columns, phrase)
 
-    openings = encoded.select(
-        F.substring("_stretch", 1, _OPENING_BYTES).alias("_opening"), length.alias("_length")
-    ).distinct()
-    # Offsets count bytes: cutting bytes takes constant time, and UTF-8 only matches at character bounds.
+
+def _at_every_offset(texts: DataFrame, opening_widths: list[int], longest: int) -> DataFrame:
+    """A row per offset and width of opening, with as many bytes ``_ahead`` as the longest phrase has."""
     last_offset = F.length("_bytes") - F.col("_width") + 1
-    offsets = (
-        rows.withColumn("_bytes", text.cast("binary"))
-        .withColumn("_width", F.explode(F.lit(sorted(widths))))
+    return (
+        texts.withColumn("_bytes", F.col("_text").cast("binary"))
+        .withColumn("_width", F.explode(F.lit(sorted(opening_widths))))
         .where(last_offset >= 1)
         .withColumn("_offset", F.explode(F.sequence(F.lit(1), last_offset)))
-        .withColumn("_opening", F.substring("_bytes", F.col("_offset"), F.col("_width")))
-    )
-    stretches = (
-        join(offsets, openings, ["_opening"])
-        .where(F.col("_offset") + F.col("_length") - 1 <= F.length("_bytes"))
-        .withColumn("_stretch", F.substring("_bytes", F.col("_offset"), F.col("_length")))
+        .withColumn("_opening", F.xxhash64(F.substring("_bytes", F.col("_offset"), F.col("_width"))))
+        .withColumn("_ahead", F.substring("_bytes", F.col("_offset"), F.lit(longest)))
+        .drop("_bytes", "_width")
     )
-    before_first = F.call_function("substring_index", F.col("_bytes").cast("string"), F.col(phrase), F.lit(1))
-    found = join(stretches, encoded, ["_stretch"]).where(F.col("_offset") == F.octet_length(before_first) + 1)
-    return found.select(*rows.columns, phrase)
-
-
-def _broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(small), list(keys))
 
 
-def _shuffle_join(rows: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, never_broadcast(large), keys)
+def _stretches(opened: DataFrame) -> DataFrame:
+    fitting = opened.where(F.col("_length") <= F.length("_ahead"))
+    stretch = F.substring("_ahead", F.lit(1), F.col("_length"))
+    return fitting.withColumn("_stretch", stretch).drop("_opening", "_ahead", "_length")

@@ -1,14 +1,18 @@
 """The ingest step: from landed files to the raw backup."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators import ordered
 from postingmill.sources import landing
 from postingmill.sources.backup import backup_json_records
-from postingmill.sources.folders import overwriting
+from postingmill.sources.tables import store
 from postingmill.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_files(files: DataFrame, backup_path: str, quarantine_path: str) -> DataFrame:
     """Overwrite the backup with all records of the readable files, and the quarantine with the other files.
@@ -17,7 +21,8 @@ def ingest_files(files: DataFrame, backup_path: str, quarantine_path: str) -> Da
     numbers the records in that order and ``fetched_at`` is the time their file landed.
     """
     parsed = materialize(landing.parse_files(files))
-    overwriting(landing.unreadable_files(parsed), quarantine_path).save(format="parquet")
+    if unreadable := store(landing.unreadable_files(parsed), quarantine_path).count():
+        logger.warning("Set %d unreadable files aside in %s", unreadable, quarantine_path)
 
     sizes = parsed.select("file_id", F.array_size("records").alias("size")).where("size > 0")
     starts = ordered.scan(sizes, [], ["file_id"], start=ordered.sum_before(F.col("size"))).drop("size")

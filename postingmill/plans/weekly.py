@@ -4,6 +4,7 @@ Every step overwrites its own output from that of the step before, so a rerun af
 gives the same outputs.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from postingmill.reporting.report import ReportOptions, write_report
 from postingmill.sources.backup import read_backup
 from postingmill.sources.csv_export import write_jobs_csv
 
+logger = logging.getLogger(__name__)
+
 TABLE_NAME = "jobs"
 
 
@@ -62,9 +65,11 @@ def rebuild_from_backup(
     spark: SparkSession, outputs: Outputs, options: ReportOptions | None = None, table_name: str = TABLE_NAME
 ) -> DataFrame:
     """Rebuild table, export and report from the backup alone, and return the new jobs table."""
+    logger.info("Loading table %s from %s", table_name, outputs.backup)
     table = JobsTable(spark, outputs.table, table_name)
     table.replace(clean(read_backup(spark, outputs.backup)))
     jobs = table.read()
+    logger.info("Writing %s and %s", outputs.csv, outputs.report)
     write_jobs_csv(jobs, outputs.csv)
     write_report(jobs, outputs.report, options)
     return jobs

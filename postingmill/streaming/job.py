@@ -80,7 +80,7 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would keep an arbitrary one of a batch's records and send all of an id's records to
     one task. This aggregates instead. Spark fixes ``current_timestamp`` per batch, also on a replay, so an
-    id is new exactly while it has seen only one such time.
+    id is new exactly while it has seen only one such time. Files must arrive in ``ingest_seq`` order.
     """
     batch_time = F.col("_batch_time")
     return (
