@@ -27,5 +27,5 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Rule out a broadcast join. Spark takes an exploded table to be as small as before the explosion."""
+    """Rule out a broadcast join for a table that Spark underestimates, as it does after any explode."""
     return rows.hint("merge")

@@ -30,7 +30,7 @@ def nearest_sets(rows: DataFrame, count: int, threshold: Fraction, max_words: in
     sets = materialize(_shortlist(rows, _SET, count, ["id"]).repartition(shuffle_width(rows.sparkSession), *_SET))
     copies = sets.groupBy(*_SET).agg(F.sort_array(F.collect_list(F.struct("id", "owner"))).alias("copies"))
     placed = materialize(
-        lookup(rows, copies, _SET).select(
+        lookup(rows, never_broadcast(copies), _SET).select(
             "id",
             F.slice(F.filter("copies", lambda copy: copy.owner != F.col("owner"))["id"], 1, count).alias("twins"),
             F.get(F.filter("copies", lambda copy: copy.owner == F.col("owner"))["id"], 0).alias("asker"),

@@ -113,4 +113,4 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     Rows with a null key belong to no group and are dropped.
     """
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup(rows, summary, keys)
+    return lookup(rows, never_broadcast(summary), keys)

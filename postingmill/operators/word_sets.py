@@ -94,9 +94,8 @@ class LongSetIndex:
         (shortest_long,) = sized.where(F.col("size") > max_words).select(F.min("size")).first()
         if shortest_long is None:
             return None
-        tokens = sized.where(F.col("size") >= ceil(threshold * shortest_long)).select(
-            "id", "owner", "block", F.explode("words").alias("word"), "size"
-        )
+        involved = sized.where(F.col("size") >= ceil(threshold * shortest_long))
+        tokens = involved.select("id", "owner", "block", F.explode("words").alias("word"), "size")
         word = ["block", "word"]
         is_hot_word = hot_keys(tokens, word)
 
@@ -118,7 +117,7 @@ class LongSetIndex:
             .where((F.greatest("size", "own_size") > max_words) & (bound >= float(threshold)))
             .select("id", "owner", *BUCKET, "members", bound.alias("bound"))
         )
-        return cls(sets, threshold, entries, probes)
+        return cls(involved, threshold, entries, probes)
 
     def needs_pruning(self) -> bool:
         """Whether following all probes would cost noticeably more than the probes themselves."""
