@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from postingmill.schemas import ARRIVAL_FIELDS, RAW_FIELDS
-from postingmill.sources.folders import overwriting
+from postingmill.sources.folders import Folder, overwriting
 
 _LINE = StructType([*ARRIVAL_FIELDS, StructField("record", RAW_FIELDS)])
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_COMPLETE = "_COMPLETE"
 
 
 def backup_postings(raw: DataFrame, path: str) -> None:
@@ -19,6 +20,7 @@ def backup_postings(raw: DataFrame, path: str) -> None:
     arrival = [name for name in raw.columns if name in ARRIVAL_FIELDS.names]
     record = F.struct(*(raw[f"`{name}`"] for name in raw.columns if name not in arrival))
     overwriting(raw.select(*arrival, record.alias("record")), path).save(format="json", **_JSON_OPTIONS)
+    Folder(raw.sparkSession, path).add_marker(_COMPLETE)
 
 
 def backup_json_records(records: DataFrame, path: str) -> None:
@@ -26,9 +28,12 @@ def backup_json_records(records: DataFrame, path: str) -> None:
     arrival = F.to_json(F.struct(*(name for name in records.columns if name != "record")), _JSON_OPTIONS)
     line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(arrival, F.lit(2)))
     overwriting(records.select(line), path).save(format="text")
+    Folder(records.sparkSession, path).add_marker(_COMPLETE)
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
-    """The backup as a table of raw postings."""
+    """The backup as a table of raw postings. One whose writing was cut short is refused."""
+    if not Folder(spark, path).names(_COMPLETE):
+        raise FileNotFoundError(f"There is no complete backup in {path}.")
     lines = spark.read.schema(_LINE).options(**_JSON_OPTIONS).json(path)
     return lines.select(*ARRIVAL_FIELDS.names, "record.*")

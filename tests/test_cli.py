@@ -6,6 +6,7 @@ import os
 import pytest
 
 from postingmill.cli import main
+from postingmill.reporting.report import HEADINGS
 from tests.helpers import text_of, tuples
 
 
@@ -29,6 +30,9 @@ def test_weekly_run_then_report_and_sql(spark, tmp_path, capsys):
     assert report.startswith("# Openings\n") and "| **Total Positions** | 2 |" in report
     assert "| Sales Intern | N/A | Köln, Germany | N/A | N/A | No |\n" in report
 
+    main(["rebuild", output])
+    assert "| Sales Intern | N/A | Köln, Germany | N/A | N/A | No | N/A |\n" in text_of(f"{output}/report")
+
     main(["sql", output, "SELECT upper(title) FROM jobs WHERE city = :city", "--parameters", "city=Köln"])
     assert "SALES INTERN" in capsys.readouterr().out
 
@@ -39,6 +43,13 @@ def test_a_query_takes_its_options_and_saves_its_result(spark, messy_dir, tmp_pa
     assert tuples(spark.read.parquet(saved).select("city")) == [("Europe",)]
 
 
+def test_one_searchs_report_becomes_a_document(spark, messy_dir, tmp_path):
+    main(["per_search_reports", messy_dir, "--output", str(tmp_path)])
+    main(["search_report", str(tmp_path / "search_reports"), "0", str(tmp_path)])
+    headings = [line for line in text_of(tmp_path / "report_0").splitlines() if line.startswith("## ")]
+    assert headings == list(HEADINGS.values())
+
+
 def test_a_folder_without_a_table_is_reported(spark, tmp_path):
     with pytest.raises(SystemExit, match="no jobs table"):
         main(["report", str(tmp_path)])

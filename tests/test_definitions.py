@@ -24,3 +24,19 @@ def test_on_messy_data_with_dominant_keys(spark, messy_dir, query):
 @each_defined_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_definition(query(spark, empty_dir), query, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.limit(3),
+        lambda rows: rows.orderBy("job_count"),
+        lambda rows: rows.fillna(""),
+        lambda rows: rows.withColumn("job_count", rows.job_count.cast("int")),
+    ],
+    ids=["missing_rows", "wrong_order", "empty_for_null", "wrong_type"],
+)
+def test_the_comparison_notices_a_spoiled_result(spark, messy_dir, spoil):
+    query = all_queries()["country_breakdown"]
+    with pytest.raises(AssertionError):
+        assert_matches_definition(spoil(query(spark, messy_dir)), query, messy_dir)

@@ -13,6 +13,7 @@ from postingmill.plans.search_snapshots import SearchSnapshots
 from postingmill.postings import clean
 from postingmill.reporting.report import ReportOptions
 from postingmill.schemas import JOBS, RAW_POSTINGS, TABLES
+from postingmill.sources.backup import backup_postings
 from postingmill.sources.tables import read_table, read_tables
 from tests.helpers import Stop, assert_matches_definition, frame, in_any_order, stopping_after_commits, text_of, tuples
 
@@ -121,3 +122,16 @@ def test_a_stopped_weekly_run_is_finished_from_its_backup(spark, messy_dir, tmp_
     assert text_of(stopped.report) == text_of(smooth.report)
     assert sorted(text_of(stopped.csv).splitlines()) == sorted(text_of(smooth.csv).splitlines())
     assert (tmp_path / "stopped/notes/mine.txt").exists()
+
+
+def test_a_backup_that_was_cut_short_never_replaces_the_table(spark, messy_dir, tmp_path):
+    raw, stored = read_tables(spark, messy_dir, "raw_postings", "stored_jobs")
+    outputs = weekly.Outputs.under(str(tmp_path))
+    table = JobsTable(spark, outputs.table)
+    table.replace(stored)
+    backup_postings(raw, outputs.backup)
+    with pytest.raises(Exception, match="disk full"):
+        backup_postings(raw.withColumn("job_url", F.raise_error("disk full").cast("string")), outputs.backup)
+    with pytest.raises(FileNotFoundError, match="no complete backup"):
+        weekly.rebuild_from_backup(spark, outputs)
+    assert table.read().count() == stored.count()
