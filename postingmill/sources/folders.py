@@ -31,6 +31,11 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path_type(self._path, name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name."""
+        if not self._files.rename(self._path_type(self._path, name), self._path_type(self._path, new_name)):
+            raise OSError(f"{name} in {self.full_path()} could not be renamed.")
+
 
 def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. Refuses a folder that holds anything else."""
