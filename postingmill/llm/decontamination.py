@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from postingmill.llm.corpus import document_key, join_table, let, text_or_empty, without
 from postingmill.workspace import materialize
 
-# A word is a run of anything but ASCII white space, controls and punctuation, after A to Z are lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are separated by ASCII white space, controls and punctuation, and only A to Z are lower-cased.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, passage_words: int = 10, gram_words: int = 6) -> DataFrame:
@@ -142,8 +142,8 @@ def _extend(texts: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(text_or_empty(), before, after), " "), "")
 
 
 def _passage(words: Column, start: Column, length: Column) -> Column:

@@ -21,11 +21,12 @@ FEATURES = {
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_digits / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
+    "sqrt(n_dup_lines / n_lines)": 0.15,
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# In Java's patterns, only ASCII white space counts as such.
+_WORD_CHARACTER = r"\S"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 

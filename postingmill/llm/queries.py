@@ -7,10 +7,14 @@ from postingmill.llm.byte_bpe import encode_texts
 from postingmill.llm.chunk_dedup import repeated_chunks
 from postingmill.llm.corpus import read_corpus_table
 from postingmill.llm.decontamination import benchmark_overlap
+from postingmill.llm.html_extraction import extract_main_text
+from postingmill.llm.pairwise_quality import score_quality
 from postingmill.llm.quality_rules import judge_quality
 from postingmill.llm.simhash import near_copy_groups
 from postingmill.llm.suffix_dedup import repeated_passages
 from postingmill.llm.token_attribution import attribute_tokens
+from postingmill.llm.warc import read_archives, resolve_revisits, write_archives
+from postingmill.workspace import fresh_folder
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +50,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+    """Write the pages as WARC archives in a new folder; returns each page's record as read back from them."""
+    path = output or fresh_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), path)
+    return resolve_revisits(read_archives(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem"
+    )
+
+
 def chunk_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of content-defined chunks that occur earlier, and how much went."""
     report = repeated_chunks(read_corpus_table(spark, data_dir, "documents")).report()
@@ -61,3 +74,16 @@ def suffix_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each paragraph when its document is encoded whole."""
     return attribute_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other furniture."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def pairwise_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the labels of three quarters of the ids."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    scored = score_quality(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

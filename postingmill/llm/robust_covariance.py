@@ -82,7 +82,8 @@ class RobustCovariance:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         # Rounding to a tenth of the floor leaves the exact median few distinct values to hold.
-        medians = [F.median(F.round(F.col("x")[i] * (10 / floor))) * (floor / 10) for i, floor in enumerate(self.floors)]
+        units = [floor / 10 for floor in self.floors]
+        medians = [F.median(F.rint(F.col("x")[i] / unit)) * unit for i, unit in enumerate(units)]
         sums = points.groupBy("group").agg(*self._sums(), F.array(*medians).alias("medians"))
         size = len(self.floors)
         diagonal = F.lit([(i == j) / self.floors[i] ** 2 for i in range(size) for j in range(size)])
