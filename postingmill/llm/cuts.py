@@ -1,5 +1,6 @@
 """Byte spans to be cut out of documents, as both kinds of passage deduplication find them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,15 @@ class Cuts:
             .drop(name)
         )
 
+    def excerpts(self) -> DataFrame:
+        """One row per run, with the fields of its document's place, its ``start`` and its bytes as ``data``."""
+
+        def cut(data: Column) -> Column:
+            return F.transform("runs", lambda run: run.withField("data", _between(data, run.start, run.end)))
+
+        placed = self._with_runs(self.docs.select("doc_id", "text"), "runs").withColumn("place", self.place)
+        return placed.where("size(runs) > 0").select("place.*", F.inline(let(utf8(), cut))).drop("end")
+
     def _with_runs(self, docs: DataFrame, name: str) -> DataFrame:
         owner = unused_name(docs, "owner")
         # A document's length bounds the number of its distinct spans.
@@ -70,7 +80,7 @@ class Cuts:
         return joined.withColumn(name, F.coalesce(name, F.array())).drop(owner)
 
 
-def _runs_from(starts: Column):
+def _runs_from(starts: Column) -> Callable[[Column], Column]:
     # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     return lambda ends: F.zip_with(
         F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1))),
@@ -88,7 +98,7 @@ def _remainder(runs: Column, whole_characters: bool) -> Column:
         def piece(start: Column, end: Column) -> Column:
             if whole_characters:
                 start, end = _character_edge(data, start, +1), _character_edge(data, end, -1)
-            return F.substring(data, start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+            return _between(data, start, end).cast("string")
 
         starts, ends = F.concat(F.array(F.lit(0)), runs.end), F.concat(runs.start, F.array(F.length(data)))
         return F.array_join(F.zip_with(starts, ends, piece), "")
@@ -96,6 +106,10 @@ def _remainder(runs: Column, whole_characters: bool) -> Column:
     return let(utf8(), join_pieces)
 
 
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, F.greatest(end - start, F.lit(0)))
+
+
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
     edge = offset + 3 * direction
     for distance in (2, 1, 0):

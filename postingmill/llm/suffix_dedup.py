@@ -1,20 +1,17 @@
 """Exact removal of repeated passages with a sparse suffix array, built by a distributed merge sort.
 
-A *window* is any ``min_length`` consecutive bytes of a document. Its *key* is the quarter-length string inside it
-with the least hash, so equal windows have the same key at the same offset. Only suffixes that start at a key are
-sorted, about one in 40. Each stands for the windows that chose it: it is cut where the last of them ends, and
-carries as its *lead* the bytes back to where the first begins.
+See :mod:`suffix_sampling` for windows, keys and leads.
 
-1. Each task sorts its suffixes into runs of bounded size and settles the exact copies within a run.
-2. The runs are split into buckets by key, front-coded and exchanged.
-3. A loser tree merges each bucket's runs into its part of the suffix array, with the common prefix lengths.
-4. Two windows are equal if those lengths reach to their ends and the leads agree back to their starts.
+1. Only the hashes of the keys are exchanged. A suffix whose key is unique has no partner and need not be sent.
+2. Each task sorts the other suffixes into runs of bounded size and settles the exact copies within a run.
+3. The runs are split into buckets by key, front-coded and exchanged.
+4. A loser tree merges each bucket's runs into its part of the suffix array, with the common prefix lengths.
+5. Two windows are equal if those lengths reach to their ends and the leads agree back to their starts.
 
 Hashes only choose and route suffixes; every match is decided on bytes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from math import ceil
 
@@ -22,55 +19,24 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.llm.corpus import utf8
 from postingmill.llm.cuts import Cuts, reading_order
 from postingmill.llm.suffix_runs import as_strings, common_prefixes, front_code, merge_runs
-from postingmill.llm.tasks import map_rows, packs, ranges, record_batch, rows_of
+from postingmill.llm.suffix_sampling import HEAD, POSITION, Sampler, Suffixes, below
+from postingmill.llm.tasks import changes, map_rows, record_batch, rows_of
 from postingmill.operators.skew import min_hot_rows, shuffle_width
 
-_PIECE_BYTES = 64 << 10
 _SUFFIXES_PER_RUN = 100_000
-_SUFFIXES_PER_BUCKET = 200_000
+_SUFFIXES_PER_BUCKET = 300_000
 _SAMPLED_AT_HOT_THRESHOLD = 200
 _MAX_HOT_KEYS = 1_000_000
 _MAX_LENGTH = 1_000
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_OFFSET_BITS = 20
-
-_POSITION = [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4")]
-_HEAD = np.dtype([*_POSITION, ("length", "<i2"), ("lead", "<i2"), ("shared", "<i2")])
-_SPAN = np.dtype([*_POSITION, ("end", "<i4")])
-
-
-@dataclass(frozen=True)
-class _Layout:
-    window: int
-    buckets: int
-    hot_keys: np.ndarray
-
-    @property
-    def key_length(self) -> int:
-        return max(1, self.window // 4)
-
-    @property
-    def max_lead(self) -> int:
-        return self.window - self.key_length
-
-
-@dataclass(frozen=True)
-class _Suffixes:
-    """Per suffix its head, the hash that routes it, and its padded bytes followed by its lead read backwards."""
-
-    heads: np.ndarray
-    routes: np.ndarray
-    rows: np.ndarray
-
-    def __getitem__(self, index: np.ndarray) -> "_Suffixes":
-        return _Suffixes(self.heads[index], self.routes[index], self.rows[index])
+_SPAN = np.dtype([*POSITION, ("end", "<i4")])
+_SPAN_COLUMNS = "doc_id long, variant long, start int, end int"
 
 
 def repeated_passages(docs: DataFrame, min_length: int = 100) -> Cuts:
@@ -91,37 +57,38 @@ def repeated_passages(docs: DataFrame, min_length: int = 100) -> Cuts:
         F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*") == F.count_distinct("doc_id")
     ).first()
     place = reading_order(ids_are_unique)
-    texts = docs.select(place.doc_id.alias("doc_id"), place.variant.alias("variant"), utf8().alias("data"))
+    texts = docs.select(place.alias("place"), "text").select("place.*", F.lit(0).alias("start"), utf8().alias("data"))
 
-    layout = _Layout(min_length, width, np.empty(0, np.int64))
-    expected = 2 * total_bytes / (layout.max_lead + 2)
+    sampler = Sampler(min_length, np.empty(0, np.int64))
+    expected = 2 * total_bytes / (sampler.max_lead + 2)
     buckets = width * max(1, ceil(expected / width / _SUFFIXES_PER_BUCKET))
-    hot_keys = _hot_keys(texts, layout, max(min_hot_rows(docs.sparkSession), expected / buckets))
-    layout = replace(layout, buckets=buckets, hot_keys=hot_keys)
+    sampler = Sampler(min_length, _hot_keys(texts, sampler, max(min_hot_rows(docs.sparkSession), expected / buckets)))
 
-    def send(rows):
-        for run, settled in _sorted_runs(rows, layout):
-            yield from _blocks(run, settled, layout)
+    def send(excerpts):
+        for suffixes in sampler.batches(excerpts, _SUFFIXES_PER_RUN, with_bytes=True):
+            yield from _blocks(*_sorted_run(suffixes, buckets), sampler, buckets)
 
     def merge(batches):
         for _, blocks in groupby(rows_of(batches), key=lambda block: block[0]):
-            yield record_batch(_merge_bucket(blocks, layout))
+            yield record_batch(_merge_bucket(blocks, sampler))
 
+    candidates = Cuts(docs, place, _spans_with_shared_keys(texts, sampler)).excerpts()
     spans = (
-        map_rows(texts, send, "bucket int, heads binary, tails binary, leads binary, settled binary")
+        map_rows(candidates, send, "bucket int, heads binary, tails binary, leads binary, settled binary")
         .repartitionById(width, F.col("bucket") % width)
         .sortWithinPartitions("bucket")
-        .mapInArrow(merge, "doc_id long, variant long, start int, end int")
+        .mapInArrow(merge, _SPAN_COLUMNS)
     )
     return Cuts(docs, place, spans)
 
 
-def _hot_keys(texts: DataFrame, layout: _Layout, limit: float) -> np.ndarray:
-    """The sorted hashes of keys that would send over ``limit`` suffixes. They steer rows and change no result."""
+def _hot_keys(texts: DataFrame, sampler: Sampler, limit: float) -> np.ndarray:
+    """The sorted hashes of keys that could send over ``limit`` suffixes. They steer rows and change no result."""
 
     def count(batches):
-        for run, _ in _sorted_runs(rows_of(batches), layout):
-            yield pa.record_batch(list(np.unique(run.routes, return_counts=True)), names=["key", "suffixes"])
+        for suffixes in sampler.batches(rows_of(batches), _SUFFIXES_PER_RUN, with_bytes=True):
+            run, _ = _sorted_run(suffixes, buckets=1)
+            yield pa.record_batch(list(np.unique(run.keys, return_counts=True)), names=["key", "suffixes"])
 
     fraction = min(1.0, _SAMPLED_AT_HOT_THRESHOLD / limit)
     hot = (
@@ -136,71 +103,42 @@ def _hot_keys(texts: DataFrame, layout: _Layout, limit: float) -> np.ndarray:
     return np.array(sorted(row.key for row in hot), dtype=np.int64)
 
 
-def _sorted_runs(texts: Iterable[tuple], layout: _Layout) -> Iterator[tuple[_Suffixes, np.ndarray]]:
-    """Runs of distinct suffixes, sorted by bucket and bytes, each with the spans of the copies it left out."""
-    overlap = layout.window - 1
-    pieces = (
-        (doc_id, variant, start, data[start : start + _PIECE_BYTES + overlap])
-        for doc_id, variant, data in texts
-        for start in range(0, len(data) - overlap, _PIECE_BYTES)
-    )
-    chosen = (_choose_suffixes(pack, layout) for pack in packs(pieces, lambda piece: len(piece[3]), _PIECE_BYTES))
-    for parts in packs(chosen, lambda part: len(part.heads), _SUFFIXES_PER_RUN):
-        run = _Suffixes(*(np.concatenate(arrays) for arrays in zip(*(vars(part).values() for part in parts))))
-        parts.clear()
-        order = np.lexsort([run.heads[name] for name in ("start", "variant", "doc_id", "lead")])
-        order = order[np.argsort(as_strings(run.rows[order]), kind="stable")]
-        run = run[order[np.argsort(run.routes[order] % layout.buckets, kind="stable")]]
-
-        is_first = _changes(as_strings(run.rows), run.heads["lead"])
-        is_copy = ~is_first & _changes(*(run.heads[name] for name, _ in _POSITION))
-        copies = run.heads[is_copy]
-        run = run[is_first]
-        yield run, _joined(_spans(copies, copies["lead"], copies["length"]))
-
-
-def _choose_suffixes(pieces: list[tuple], layout: _Layout) -> _Suffixes:
-    doc_ids, variants, offsets, texts = zip(*pieces)
-    window, max_lead = layout.window, layout.max_lead
-    data = np.frombuffer(b"".join([bytes(max_lead), *texts, bytes(window)]), np.uint8)
-    sizes = np.array([len(text) for text in texts])
-    piece_starts = max_lead + np.cumsum(sizes) - sizes
-    windows = ranges(piece_starts, sizes - window + 1)
-
-    hashes = _hashes(data, layout.key_length)
-    ranked = hashes << _OFFSET_BITS | np.arange(len(hashes))
-    keys = _slide(ranked, max_lead + 1, lambda left, right, _: np.minimum(left, right))[windows]
-    edges = np.flatnonzero(_changes(keys))
-    first, last = windows[edges], windows[np.append(edges[1:], len(windows)) - 1]
-    routes, starts = np.divmod(keys[edges], 1 << _OFFSET_BITS)
-
-    is_hot = np.searchsorted(layout.hot_keys, routes, "right") > np.searchsorted(layout.hot_keys, routes)
-    if is_hot.any():
-        singles = ranges(first[is_hot], (last - first + 1)[is_hot])
-        routes = np.append(routes[~is_hot], _hashes(data, window)[singles])
-        starts, first, last = (np.append(values[~is_hot], singles) for values in (starts, first, last))
-
-    piece = np.searchsorted(piece_starts, first, "right") - 1
-    heads = np.zeros(len(starts), _HEAD)
-    heads["doc_id"], heads["variant"] = np.array(doc_ids)[piece], np.array(variants)[piece]
-    heads["start"] = starts + (np.array(offsets) - piece_starts)[piece]
-    heads["length"], heads["lead"] = last + window - starts, starts - first
-    ahead = sliding_window_view(data, window)[starts] * _below(heads["length"], window)
-    behind = sliding_window_view(data, max_lead)[starts - max_lead, ::-1] * _below(heads["lead"], max_lead)
-    # The length in between keeps a suffix ahead of one that continues it with zero bytes.
-    length_bytes = heads["length"].astype(">i2").view(np.uint8).reshape(-1, 2)
-    return _Suffixes(heads, routes, np.hstack([ahead, length_bytes, behind]))
-
-
-def _blocks(run: _Suffixes, settled: np.ndarray, layout: _Layout) -> Iterator[tuple]:
+def _spans_with_shared_keys(texts: DataFrame, sampler: Sampler) -> DataFrame:
+    """The spans of suffixes whose key's hash occurs more than once. A batch sends each key to its task only once."""
+
+    def announce(batches):
+        for suffixes in sampler.batches(rows_of(batches), _SUFFIXES_PER_RUN, with_bytes=False):
+            spans = _spans(suffixes.heads, suffixes.heads["lead"], suffixes.heads["length"])
+            keys, first, counts = np.unique(suffixes.keys, return_index=True, return_counts=True)
+            known = _joined(np.delete(spans, first[counts == 1]))
+            yield record_batch(spans[first]).append_column("key", pa.array(keys)).take(np.argsort(first))
+            yield record_batch(known).append_column("key", pa.nulls(len(known), pa.int64()))
+
+    announced = texts.mapInArrow(announce, f"{_SPAN_COLUMNS}, key long")
+    meeting = Window.partitionBy("key", F.when(F.isnull("key"), F.hash("doc_id", "variant", "start")))
+    counted = announced.withColumn("holders", F.count("*").over(meeting))
+    return counted.where("key IS NULL OR holders > 1").select(*_SPAN.names)
+
+
+def _sorted_run(run: Suffixes, buckets: int) -> tuple[Suffixes, np.ndarray]:
+    """The distinct suffixes, sorted by bucket and bytes, and the spans of the later copies that were left out."""
+    order = np.lexsort([run.heads[name] for name in ("start", "variant", "doc_id", "lead")])
+    order = order[np.argsort(as_strings(run.rows[order]), kind="stable")]
+    run = run[order[np.argsort(run.keys[order] % buckets, kind="stable")]]
+    is_first = changes(as_strings(run.rows), run.heads["lead"])
+    copies = run.heads[~is_first & changes(*(run.heads[name] for name, _ in POSITION))]
+    return run[is_first], _joined(_spans(copies, copies["lead"], copies["length"]))
+
+
+def _blocks(run: Suffixes, settled: np.ndarray, sampler: Sampler, buckets: int) -> Iterator[tuple]:
     """One front-coded block per bucket. The settled spans ride along, spread over all of them."""
-    heads, buckets = run.heads, run.routes % layout.buckets
-    starts = np.flatnonzero(_changes(buckets))
-    heads["shared"], tails = front_code(run.rows[:, : layout.window], heads["length"], starts)
-    leads = run.rows[:, -layout.max_lead :][_below(heads["lead"], layout.max_lead)]
+    heads, bucket_of = run.heads, run.keys % buckets
+    starts = np.flatnonzero(changes(bucket_of))
+    heads["shared"], tails = front_code(run.rows[:, : sampler.window], heads["length"], starts)
+    leads = run.rows[:, -sampler.max_lead :][below(heads["lead"], sampler.max_lead)]
     compress = zstandard.ZstdCompressor().compress
     for bucket, own_heads, own_tails, own_leads, spans in zip(
-        buckets[starts].tolist(),
+        bucket_of[starts].tolist(),
         np.split(heads.view(np.uint8).reshape(len(heads), -1), starts[1:]),
         np.split(tails, np.cumsum(heads["length"] - heads["shared"])[starts[1:] - 1]),
         np.split(leads, np.cumsum(heads["lead"])[starts[1:] - 1]),
@@ -210,21 +148,21 @@ def _blocks(run: _Suffixes, settled: np.ndarray, layout: _Layout) -> Iterator[tu
         yield bucket, compress(own_heads.T.tobytes()), compress(own_tails), compress(own_leads), spans.tobytes()
 
 
-def _merge_bucket(blocks: Iterable[tuple], layout: _Layout) -> np.ndarray:
+def _merge_bucket(blocks: Iterable[tuple], sampler: Sampler) -> np.ndarray:
     """The spans of all repeated windows in one bucket."""
     _, packed_heads, tails, leads, settled = zip(*blocks)
     unpack = zstandard.ZstdDecompressor().decompress
-    runs = [np.frombuffer(unpack(block), np.uint8).reshape(_HEAD.itemsize, -1) for block in packed_heads]
-    heads = np.frombuffer(np.hstack(runs).T.tobytes(), _HEAD)
+    runs = [np.frombuffer(unpack(block), np.uint8).reshape(HEAD.itemsize, -1) for block in packed_heads]
+    heads = np.frombuffer(np.hstack(runs).T.tobytes(), HEAD)
     sizes = [run.shape[1] for run in runs]
     order, prefixes = merge_runs(b"".join(map(unpack, tails)), heads["length"], heads["shared"], sizes)
 
-    shares_key = prefixes >= layout.key_length
+    shares_key = prefixes >= sampler.key_length
     has_partner = shares_key | np.append(shares_key[1:], False)
     order, prefixes = order[has_partner], prefixes[has_partner]
-    lead_bytes = np.frombuffer(b"".join([*map(unpack, leads), bytes(layout.max_lead)]), np.uint8)
-    lead_rows = sliding_window_view(lead_bytes, layout.max_lead)[(np.cumsum(heads["lead"]) - heads["lead"])[order]]
-    found = _repeated_windows(heads[order], prefixes, lead_rows, layout.window)
+    lead_bytes = np.frombuffer(b"".join([*map(unpack, leads), bytes(sampler.max_lead)]), np.uint8)
+    lead_rows = sliding_window_view(lead_bytes, sampler.max_lead)[(np.cumsum(heads["lead"]) - heads["lead"])[order]]
+    found = _repeated_windows(heads[order], prefixes, lead_rows, sampler.window)
     return _joined(np.concatenate([found, np.frombuffer(b"".join(settled), _SPAN)]))
 
 
@@ -232,9 +170,9 @@ def _repeated_windows(heads: np.ndarray, prefixes: np.ndarray, leads: np.ndarray
     """For sorted suffixes, the span of each one's repeated windows. They all hold its key, so they overlap."""
     by_lead = np.argsort(as_strings(leads))
     lead_prefixes, lead_places = common_prefixes(leads[by_lead]), np.argsort(by_lead)
-    by_position = np.lexsort([heads[name] for name, _ in reversed(_POSITION)])
+    by_position = np.lexsort([heads[name] for name, _ in reversed(POSITION)])
     heads, lead_places = heads[by_position], lead_places[by_position]
-    positions = np.cumsum(_changes(*(heads[name] for name, _ in _POSITION)))
+    positions = np.cumsum(changes(*(heads[name] for name, _ in POSITION)))
 
     least_lead, most_lead = window - heads["length"], heads["lead"].copy()
     before, after = np.zeros((2, len(heads)), np.int32)
@@ -260,35 +198,7 @@ def _joined(spans: np.ndarray) -> np.ndarray:
     document = [spans["variant"], spans["doc_id"]]
     ends = spans["end"][np.lexsort([spans["end"], *document])]
     spans = spans[np.lexsort([spans["start"], *document])]
-    opens = _changes(spans["doc_id"], spans["variant"]) | (spans["start"] > np.roll(ends, 1))
+    opens = changes(spans["doc_id"], spans["variant"]) | (spans["start"] > np.roll(ends, 1))
     joined = spans[opens]
     joined["end"] = ends[np.roll(opens, -1)]
     return joined
-
-
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of the ``length`` bytes from each offset, small enough to be shifted above an offset."""
-    mixed = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(_MULTIPLIER)
-    hashes = _slide(mixed, length, lambda left, right, step: left * np.uint64(pow(_MULTIPLIER, step, 2**64)) + right)
-    return (hashes >> np.uint64(_OFFSET_BITS + 1)).view(np.int64)
-
-
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the stretch covered with each pass."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:], step)
-        covered += step
-    return values
-
-
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first, or differs from the one before it in some column."""
-    changed = np.ones(len(columns[0]), dtype=bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
-
-
-def _below(lengths: np.ndarray, width: int) -> np.ndarray:
-    return np.arange(width, dtype=lengths.dtype) < lengths[:, None]

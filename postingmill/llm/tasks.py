@@ -58,6 +58,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before it in some column."""
+    changed = np.ones(len(columns[0]), dtype=bool)
+    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return changed
+
+
 def _row_bytes(row: tuple) -> int:
     return sum(
         _VALUE_BYTES + (len(value) if isinstance(value, (bytes, str)) else getattr(value, "nbytes", 0)) for value in row
