@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from postingmill.session import build_session
-from tests import made_up
-from tests.helpers import AS_IF_LARGE, settings
+from tests import by_hand, made_up
+from tests.helpers import AS_IF_LARGE, in_any_order, settings
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data set sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -49,3 +51,12 @@ def data_dir(request) -> str:
 def any_size(spark, request):
     with settings(spark, request.param):
         yield
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    def run(query, options: dict | None = None, **tables: list[dict]) -> list[tuple]:
+        full = {name: by_hand.completed(name, rows) for name, rows in tables.items()}
+        return in_any_order(query(spark, made_up.write_tables(tmp_path / "data", full), **options or {}))
+
+    return run

@@ -99,6 +99,25 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that enter a shuffle in the plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@contextmanager
+def recording(owner: object, function: str) -> Iterator[list[tuple]]:
+    """Collect the arguments and, last, the result of every call of a function or method."""
+    original, calls = getattr(owner, function), []
+
+    def record(*arguments):
+        calls.append((*arguments, original(*arguments)))
+        return calls[-1][-1]
+
+    with mock.patch.object(owner, function, record):
+        yield calls
+
+
 def groups_of(labelled) -> set[frozenset]:
     """The groups that (member, label) pairs form."""
     groups = defaultdict(set)
