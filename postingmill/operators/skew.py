@@ -1,11 +1,13 @@
 """Find keys that would overload one task, and join without letting them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingmill.operators.broadcasting import never_broadcast
+from postingmill.operators.broadcasting import fits_broadcast, never_broadcast, size_in_bytes
 from postingmill.workspace import materialize
 
 MIN_HOT_ROWS_SETTING = "spark.postingmill.minHotRows"
@@ -26,9 +28,15 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that hold more than one shuffle partition's share of rows, or None without any.
+    """A test for the keys that hold more than one shuffle partition's share of rows, or None without any."""
+    spread = key_spread(rows, keys)
+    return None if spread is None else spread > 1
 
-    Runs one job over a sample of key hashes. There are fewer such keys than partitions, which bounds what is
+
+def key_spread(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key must be split to stay within half a partition's share; None if no key is hot.
+
+    Runs one job over a sample of key hashes. There are fewer hot keys than partitions, which bounds what is
     collected. The answer only steers where rows go and never changes a result.
     """
     spark = rows.sparkSession
@@ -46,14 +54,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .take(width + 1)
     )
     total = counts.pop(None, 0)
-    hot = [value for value, count in counts.items() if count * width > total]
-    return key_hash.isin(hot) if hot else None
+    # Rounded up to powers of two, the parts take few cases to tell apart.
+    keys_by_parts = defaultdict(list)
+    for value, count in counts.items():
+        if count * width > total:
+            keys_by_parts[min(width, 2 ** ceil(log2(2 * count * width / total)))].append(value)
+    cases = [F.when(key_hash.isin(values), parts) for parts, values in keys_by_parts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "inner"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | None, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join that spreads the facts of hot keys over all partitions and copies their table rows to each.
+    """Equi-join that splits each key's facts into ``spread`` parts and copies its table rows to each.
 
     The salt is a hash of the whole fact, so a retried task sends every row where the lost one did.
     """
@@ -62,9 +75,9 @@ def salted_join(
     fact_types, table_types = dict(facts.dtypes), dict(table.dtypes)
     if any(fact_types[key] != table_types[key] for key in keys):
         raise TypeError(f"Both sides need the same types for {', '.join(keys)}, or their hashes differ.")
-    if is_hot is None:
+    if spread is None:
         return facts.join(table, list(keys), how)
-    spread = F.when(is_hot, shuffle_width(facts.sparkSession)).otherwise(1).cast("long")
+    spread = spread.cast("long")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), spread))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -75,7 +88,15 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     ``facts`` is read twice; materialize it first if it is costly.
     """
-    return salted_join(facts, table, keys, hot_keys(facts, keys), how)
+    return salted_join(facts, table, keys, key_spread(facts, keys), how)
+
+
+def broadcast_or_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for a table that is often small and cheap to measure. If it fits, the facts are read once."""
+    (size,) = table.agg(size_in_bytes(table)).first()
+    if fits_broadcast(facts.sparkSession, size):
+        return facts.join(F.broadcast(table), list(keys), how)
+    return lookup(facts, never_broadcast(table), keys, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

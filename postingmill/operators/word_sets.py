@@ -1,14 +1,15 @@
-"""Two exact ways to bring similar word sets together, neither of which pairs up a whole block.
+"""Two ways to bring similar word sets together, neither of which pairs up a whole block.
 
 The input has one row per set: a unique ``id``, the ``block`` within which sets are compared, an ``owner``
 whose sets need no comparing with each other, and the sorted, distinct, non-empty ``words``.
 
 Short sets meet on their possible intersections (:func:`subset_keys`), at a cost that is linear in the number
-of sets. Long sets have too many subsets for that and are found by their rarest words (:class:`LongSetIndex`).
+of sets. Long sets have too many subsets for that and are found by their rarest words (:class:`LongSetIndex`),
+or by signatures where even those words are common.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from math import ceil
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.operators.broadcasting import never_broadcast
-from postingmill.operators.skew import hot_keys, lookup, min_hot_rows, salted_join, tiled_join
+from postingmill.operators.skew import key_spread, lookup, min_hot_rows, salted_join, tiled_join, with_group_totals
 from postingmill.workspace import materialize
 
 # Two 64-bit hashes stand for a subset of words within a block.
@@ -97,13 +98,13 @@ class LongSetIndex:
         involved = sized.where(F.col("size") >= ceil(threshold * shortest_long))
         tokens = involved.select("id", "owner", "block", F.explode("words").alias("word"), "size")
         word = ["block", "word"]
-        is_hot_word = hot_keys(tokens, word)
+        word_spread = key_spread(tokens, word)
 
         # Words that no long set has come first: they shorten the prefix and match nothing.
         usage = tokens.where(F.col("size") > max_words).groupBy(*word).count()
         from_end = Window.partitionBy("id").orderBy(F.desc_nulls_last("count"), "word")
         entries = materialize(
-            salted_join(tokens, never_broadcast(usage), word, is_hot_word, "left")
+            salted_join(tokens, never_broadcast(usage), word, word_spread, "left")
             .withColumn("from_end", F.row_number().over(from_end))
             .where(F.isnotnull("count") & (F.col("from_end") / F.col("size") >= float(threshold)))
             .select("id", "owner", *BUCKET)
@@ -113,7 +114,7 @@ class LongSetIndex:
         buckets = entries.groupBy(*BUCKET).agg(F.count("*").alias("members"))
         bound = jaccard(F.least("from_end", "own_from_end"), F.col("size"), F.col("own_size"))
         probes = materialize(
-            salted_join(own, buckets, word, is_hot_word)
+            salted_join(own, buckets, word, word_spread)
             .where((F.greatest("size", "own_size") > max_words) & (bound >= float(threshold)))
             .select("id", "owner", *BUCKET, "members", bound.alias("bound"))
         )
@@ -124,6 +125,18 @@ class LongSetIndex:
         probes, candidates = self.probes.agg(F.count("*"), F.sum("members")).fillna(0).first()
         return candidates > max(2 * probes, 10 * min_hot_rows(self.sets.sparkSession))
 
+    def with_signatures(self, signatures: DataFrame, min_saving: int = 0) -> "LongSetIndex":
+        """Let each set look its partners up by signature instead, if that spares it over ``min_saving`` candidates."""
+        no_word = {"word": F.hex("signature"), "size": F.lit(0), "from_end": F.lit(0)}
+        signed = materialize(signatures.withColumns(no_word).select(*self.entries.columns))
+        shared = materialize(with_group_totals(signed, BUCKET, members=F.count("*")).where("members > 1"))
+        savings = self.probes.select("id", "members").union(shared.select("id", -F.col("members")))
+        switching = materialize(savings.groupBy("id").agg(F.sum("members").alias("saving")))
+        switching = switching.where(F.col("saving") > min_saving)
+        by_signature = shared.join(switching, "id", "left_semi").withColumn("bound", F.lit(1.0))
+        probes = materialize(self.probes.join(switching, "id", "left_anti").unionByName(by_signature))
+        return replace(self, entries=self.entries.unionByName(shared.drop("members")), probes=probes)
+
     def compare(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
         """The (``id``, ``other``, ``similarity``) pairs of different owners that reach the threshold."""
         others = entries.select(F.col("id").alias("other"), F.col("owner").alias("other_owner"), *BUCKET)

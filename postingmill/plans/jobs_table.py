@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postingmill import postings
 from postingmill.functions.text import is_filled
 from postingmill.functions.times import days, latest
-from postingmill.operators.skew import hot_keys, salted_join
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.schemas import JOBS, RAW_POSTINGS, ddl
+from postingmill.sources.folders import Folder
+from postingmill.sources.names import TableName
 from postingmill.sources.stores import AppendTable, SnapshotTable
+from postingmill.workspace import materialize
 
 RETENTION_DAYS = 30
 
@@ -17,17 +21,25 @@ class JobsTable:
     """The table under ``path``, with its archive and the records it refused.
 
     Each change becomes visible at once or not at all, and running it again is harmless. With a ``name``, a
-    catalog table is created if need be and kept pointing at the current contents.
+    catalog table is kept pointing at the current contents. It replaces one of any other kind or layout.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
-        self.spark, self.name = spark, name
+        self._name = name and TableName(spark, name)
+        self._before_first_load = Folder(spark, f"{path}/defined")
         self._live = SnapshotTable(spark, f"{path}/live", f"{ddl(JOBS)}, fetched_at timestamp_ntz, action string")
         self.archive = AppendTable(spark, f"{path}/archive", ddl(JOBS))
         self.without_id = AppendTable(spark, f"{path}/without_id", ddl(RAW_POSTINGS))
         # A new session may not know the name yet, and a stop may have left it on earlier contents.
         self._point_name_at_contents()
 
+    def define(self, columns: StructType = JOBS) -> None:
+        """Open the name to queries before any load, as an empty table. A table of that name is left as it is."""
+        if not self._name:
+            raise ValueError("Only a table with a name can be defined.")
+        self._before_first_load.create()
+        self._name.define(columns, self._before_first_load.full_path())
+
     def exists(self) -> bool:
         """Whether the table has ever been loaded."""
         return bool(self._live.commits())
@@ -54,16 +66,22 @@ class JobsTable:
         self.without_id.append(refused.select(*RAW_POSTINGS.names))
 
         newest = postings.newest_records(postings.identified(raw))
-        incoming = postings.derive_clean_fields(newest, *postings.FETCH_ORDER).withColumn("action", F.lit("inserted"))
+        incoming = materialize(postings.derive_clean_fields(newest, *postings.FETCH_ORDER))
         stored, ids = self._live.read(), incoming.select("job_id")
-        is_hot = hot_keys(stored, ["job_id"])
-        untouched = salted_join(stored, ids, ["job_id"], is_hot, "left_anti")
-        rivals = salted_join(stored, ids, ["job_id"], is_hot, "left_semi").unionByName(incoming)
 
-        row = F.max_by(F.struct(*JOBS.names, "fetched_at"), F.struct(*postings.FETCH_ORDER))
-        action = F.when(F.bool_and(F.col("action") == "inserted"), "inserted").otherwise("updated")
-        winners = rivals.groupBy("job_id").agg(row.alias("row"), action.alias("action"))
-        self._publish(winners.select("row.*", "action").unionByName(untouched))
+        # Four narrow columns decide who wins. The whole rows are joined once, and a small batch is sent to them.
+        rivals = broadcast_or_lookup(stored.select("job_id", *postings.FETCH_ORDER, "action"), ids, ["job_id"])
+        rivals = rivals.groupBy("job_id").agg(
+            F.max(F.struct(*postings.FETCH_ORDER)).alias("rival"), F.bool_or(F.col("action") != "inserted").alias("old")
+        )
+        winners = materialize(
+            incoming.join(rivals, "job_id", "left")
+            .where(F.isnull("rival") | (F.struct(*postings.FETCH_ORDER) > F.col("rival")))
+            .select(*JOBS.names, "fetched_at", F.when(F.col("old"), "updated").otherwise("inserted").alias("action"))
+        )
+        if not winners.isEmpty():
+            untouched = broadcast_or_lookup(stored, winners.select("job_id"), ["job_id"], "left_anti")
+            self._publish(winners.unionByName(untouched))
 
     def expire(self, retention_days: int = RETENTION_DAYS) -> None:
         """Archive the rows posted more than that many days before the newest one. Undated rows stay.
@@ -83,13 +101,11 @@ class JobsTable:
         self._publish(live.where(F.isnull("posted_date") | ~too_old))
 
     def _publish(self, rows: DataFrame) -> None:
+        if self._name:
+            self._name.check_visible()
         self._live.replace(rows)
         self._point_name_at_contents()
 
     def _point_name_at_contents(self) -> None:
-        if self.name is None or not self.exists():
-            return
-        arguments = {"name": self.name, "folder": self._live.current_folder()}
-        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(JOBS)}) USING parquet LOCATION :folder"
-        self.spark.sql(create, arguments)
-        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
+        if self._name and self.exists():
+            self._name.point_at(JOBS, self._live.current_folder())

@@ -27,6 +27,14 @@ class Folder:
         matches = self._files.globStatus(self._path_type(self._path, pattern))
         return [status.getPath().getName() for status in matches or ()]
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._path)
+
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._files.create(self._path_type(self._path, name), False).close()

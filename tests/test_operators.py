@@ -17,7 +17,7 @@ from postingmill.operators.overlap import overlapping_sets
 from postingmill.operators.phrases import join_contained
 from postingmill.operators.picking import SHORT_LIST, leading_rows
 from postingmill.operators.quantiles import exact_quantiles
-from postingmill.operators.skew import hot_keys, lookup, tiled_join
+from postingmill.operators.skew import hot_keys, key_spread, lookup, tiled_join
 from tests.helpers import AS_IF_LARGE, frame, groups_of, in_any_order, linked_groups, settings, tuples
 
 
@@ -36,6 +36,13 @@ def test_only_keys_above_a_partitions_share_are_hot(spark):
     assert hot_keys(rows.limit(1_000), ["key"]) is None
 
 
+def test_a_hot_key_is_split_in_proportion_to_its_share(spark):
+    rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 20 = 1 THEN -2 ELSE id END AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "44"}):
+        parts = rows.where("key < 3").select("key", key_spread(rows, ["key"])).distinct()
+        assert dict(tuples(parts)) == {-1: 32, -2: 4, 2: 1}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     rng = random.Random(1)
