@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingmill.operators.broadcasting import fits_broadcast
 from postingmill.operators.skew import lookup
 from postingmill.sources.tables import store
 from postingmill.workspace import fresh_folder, materialize
 
+# Jumps through a broadcast table need no shuffle, so a pass takes several.
+_BROADCAST_JUMPS = 7
+_WALK_OVERHEAD_BYTES = 100
+
 
 def follow_to_top(links: DataFrame) -> DataFrame:
     """For each ``node`` of the (node, parent) links, its ``top`` and the ``hops`` up to first reaching it.
@@ -15,19 +20,23 @@ def follow_to_top(links: DataFrame) -> DataFrame:
     the ring's least node. The number of passes is logarithmic in the longest walk.
     """
     links = materialize(links.toDF("node", "parent"))
-    ended, circling = _walk(links)
+    longest = F.max(F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in links.columns)))
+    # Every pass has one walk per link, and a walk names three nodes.
+    (walk_bytes,) = links.agg(F.count("*") * (3 * longest + _WALK_OVERHEAD_BYTES)).first()
+    is_small = fits_broadcast(links.sparkSession, walk_bytes or 0)
+    ended, circling = _walk(links, is_small)
     if circling.isEmpty():
         return ended
 
     # A node that is the least of all nodes ahead of it heads a ring. Without its link the ring is a chain.
     heads_ring = F.col("node") == F.col("least")
     heads = circling.where(heads_ring).select("node", F.col("node").alias("top"), F.lit(0).alias("hops"))
-    unrolled, _ = _walk(circling.where(~heads_ring).select("node", "parent"))
+    unrolled, _ = _walk(circling.where(~heads_ring).select("node", "parent"), is_small)
     return ended.unionByName(heads).unionByName(unrolled)
 
 
-def _walk(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Double every walk until a pass neither ends one nor shows one a lesser node.
+def _walk(links: DataFrame, is_small: bool) -> tuple[DataFrame, DataFrame]:
+    """At least double every walk until a jump neither ends one nor shows one a lesser node.
 
     Returns the walks that ended and those that never will, the latter with the ``least`` node ahead.
     """
@@ -40,19 +49,26 @@ def _walk(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         onward = going.unionByName(ended).select(
             F.col("node").alias("top"), F.struct("top", "hops", "least", "ended").alias("onward")
         )
-        ends = F.coalesce("onward.ended", F.lit(True))
-        doubled = lookup(going, onward, ["top"], "left").select(
-            "node",
-            "parent",
-            F.coalesce("onward.top", "top").alias("top"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.least("least", "onward.least").alias("least"),
-            ends.alias("ended"),
-            (ends | (F.col("onward.least") < F.col("least"))).alias("progressed"),
-        )
+        if is_small:
+            for _ in range(_BROADCAST_JUMPS):
+                going = _jump(going.join(F.broadcast(onward), "top", "left"))
+        else:
+            going = _jump(lookup(going, onward, ["top"], "left"))
         # A checkpoint would keep Spark's size estimate, which every self-join squares until it overflows.
-        doubled = store(doubled, fresh_folder(links.sparkSession, "walks"))
-        walks = doubled.drop("progressed")
+        longer = store(going, fresh_folder(links.sparkSession, "walks"))
+        walks = longer.drop("progressed")
         ended, going = ended.unionByName(walks.where("ended")), walks.where("NOT ended")
-        if doubled.where("progressed").isEmpty():
+        if longer.where("progressed").isEmpty():
             return ended.select("node", "top", "hops"), going
+
+
+def _jump(walks: DataFrame) -> DataFrame:
+    return walks.selectExpr(
+        "node",
+        "parent",
+        "coalesce(onward.top, top) AS top",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "least(least, onward.least) AS least",
+        "coalesce(onward.ended, true) AS ended",
+        "NOT ended AND (coalesce(onward.ended, true) OR onward.least < least) AS progressed",
+    )
