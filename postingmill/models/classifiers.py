@@ -11,16 +11,17 @@ from postingmill.functions.fields import is_internship
 from postingmill.functions.text import word_set
 from postingmill.functions.times import days, latest
 from postingmill.models import learning
+from postingmill.models.learning import MAX_ITERATIONS
 from postingmill.postings import first_records, identified
 from postingmill.workspace import materialize
 
 HELD_OUT_DAYS = 28
 
 
-def classify_internships(raw: DataFrame, reviews: DataFrame) -> DataFrame:
+def classify_internships(raw: DataFrame, reviews: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each posting's probability of being a real internship, next to the keyword rule's answer."""
     postings = _postings(raw, reviews)
-    scored = learning.predict_probability(_examples(postings, reviews, "real_internship"), postings)
+    scored = learning.predict_probability(_examples(postings, reviews, "real_internship"), postings, max_iterations)
     return scored.select(
         "job_id",
         "held_out",
@@ -30,10 +31,10 @@ def classify_internships(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def classify_role_families(raw: DataFrame, reviews: DataFrame) -> DataFrame:
+def classify_role_families(raw: DataFrame, reviews: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each posting's most likely role family."""
     postings = _postings(raw, reviews)
-    scored = learning.classify(_examples(postings, reviews, "role_family"), postings)
+    scored = learning.classify(_examples(postings, reviews, "role_family"), postings, max_iterations)
     return scored.select("job_id", "held_out", F.col("prediction").alias("predicted_family"))
 
 

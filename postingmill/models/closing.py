@@ -17,7 +17,7 @@ _TRAINING_CUT_OFFS = (14, 21)
 _AGE_STEPS = (4, 8, 12, 16, 20, 24, 28, 32, 36, 45, 60)
 
 
-def closing_risk(raw: DataFrame) -> DataFrame:
+def closing_risk(raw: DataFrame, max_iterations: int = learning.MAX_ITERATIONS) -> DataFrame:
     """Score the postings that were open 14 days before the last fetch, and tell which then ``closed``.
 
     The model asks the same question at earlier cut-offs and learns from the answers, so nothing that was
@@ -32,7 +32,7 @@ def closing_risk(raw: DataFrame) -> DataFrame:
     )
     described = sightings.select("job_id", "cut_off", "closed", tokens)
     examples = described.where("cut_off > 0").select("tokens", F.col("closed").alias("label"), F.lit(1).alias("weight"))
-    scored = learning.predict_probability(examples, described.where("cut_off = 0"))
+    scored = learning.predict_probability(examples, described.where("cut_off = 0"), max_iterations)
     return scored.select("job_id", "closed", F.col("prediction").alias("risk"))
 
 

@@ -3,27 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postingmill.models import classifiers, closing, forecast, regressions, segments
+from postingmill.models.learning import MAX_ITERATIONS
 from postingmill.sources.tables import read_table, read_tables
 
 
-def internship_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def internship_classifier(spark: SparkSession, data_dir: str, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Which postings are real internships, learned from hand labels."""
-    return classifiers.classify_internships(*read_tables(spark, data_dir, "raw_postings", "posting_reviews"))
+    raw, reviews = read_tables(spark, data_dir, "raw_postings", "posting_reviews")
+    return classifiers.classify_internships(raw, reviews, max_iterations)
 
 
-def role_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_family_classifier(spark: SparkSession, data_dir: str, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each posting's role family, learned from hand labels."""
-    return classifiers.classify_role_families(*read_tables(spark, data_dir, "raw_postings", "posting_reviews"))
+    raw, reviews = read_tables(spark, data_dir, "raw_postings", "posting_reviews")
+    return classifiers.classify_role_families(raw, reviews, max_iterations)
 
 
-def applicant_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def applicant_estimates(spark: SparkSession, data_dir: str, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The estimated number of applicants of every posting."""
-    return regressions.estimate_applicants(read_table(spark, data_dir, "stored_jobs"))
+    return regressions.estimate_applicants(read_table(spark, data_dir, "stored_jobs"), max_iterations)
 
 
-def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimates(spark: SparkSession, data_dir: str, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The estimated yearly pay in euros of every posting."""
-    return regressions.estimate_salaries(read_table(spark, data_dir, "stored_jobs"))
+    return regressions.estimate_salaries(read_table(spark, data_dir, "stored_jobs"), max_iterations)
 
 
 def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +34,13 @@ def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_volume(read_table(spark, data_dir, "stored_jobs"))
 
 
-def closing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_risk(spark: SparkSession, data_dir: str, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """How likely each posting that was open two weeks ago was to be gone since, and whether it is."""
-    return closing.closing_risk(read_table(spark, data_dir, "raw_postings"))
+    return closing.closing_risk(read_table(spark, data_dir, "raw_postings"), max_iterations)
 
 
-def title_segments(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
+def title_segments(
+    spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Groups of similar titles, each with its typical words and size."""
-    return segments.describe_segments(read_table(spark, data_dir, "stored_jobs"), count)
+    return segments.describe_segments(read_table(spark, data_dir, "stored_jobs"), count, max_iterations)

@@ -17,26 +17,27 @@ from postingmill.models import learning
 _RECENCY_QUANTILES = [0.15, 0.3, 0.45, 0.6, 0.7, 0.78, 0.85, 0.89, 0.92, 0.945, 0.965, 0.98, 0.99, 0.996]
 
 
-def estimate_applicants(jobs: DataFrame) -> DataFrame:
+def estimate_applicants(jobs: DataFrame, max_iterations: int = learning.MAX_ITERATIONS) -> DataFrame:
     """Applicants, from the title, the employer, remote work and how recent the posting is."""
     dated = jobs.withColumn("posted_day", epoch_micros(F.col("posted_date")) / (SECONDS_PER_DAY * 1e6))
     recency = learning.steps("posted_day", sorted(set(dated.approxQuantile("posted_day", _RECENCY_QUANTILES, 0.001))))
     tokens = learning.tokens(word_set("title"), learning.categories("company", "is_remote", "is_internship"), recency)
-    return _estimate(dated, "applicants", applicants(), tokens)
+    return _estimate(dated, "applicants", applicants(), tokens, max_iterations)
 
 
-def estimate_salaries(jobs: DataFrame) -> DataFrame:
+def estimate_salaries(jobs: DataFrame, max_iterations: int = learning.MAX_ITERATIONS) -> DataFrame:
     """Yearly pay in euros, from the title, the country and the employer."""
     text = F.col("employment_type")
     advertised = F.when(text.startswith("€") & pay.is_pay_range(text), pay.yearly_midpoint(text))
     tokens = learning.tokens(word_set("title"), learning.categories("country", "company", "is_remote", "is_internship"))
-    return _estimate(jobs, "advertised", advertised, tokens)
+    return _estimate(jobs, "advertised", advertised, tokens, max_iterations)
 
 
-def _estimate(jobs: DataFrame, name: str, known: Column, tokens: Column) -> DataFrame:
+def _estimate(jobs: DataFrame, name: str, known: Column, tokens: Column, max_iterations: int) -> DataFrame:
     held_out = F.coalesce(F.dayofmonth("posted_date") % 5 == 0, F.lit(False))
     rows = jobs.select("ingest_seq", held_out.alias("held_out"), known.alias(name), tokens)
     training = rows.where(F.isnotnull(name) & ~F.col("held_out"))
     examples = training.select("tokens", F.log1p(name).alias("label"), F.lit(1).alias("weight"))
     estimate = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return learning.predict_number(examples, rows).select("ingest_seq", "held_out", name, estimate.alias("estimate"))
+    scored = learning.predict_number(examples, rows, max_iterations)
+    return scored.select("ingest_seq", "held_out", name, estimate.alias("estimate"))

@@ -1,5 +1,6 @@
 """Models beat simple answers on held-out rows, never learn from those, and cope with useless data."""
 
+import re
 from datetime import timedelta
 from itertools import product
 
@@ -20,10 +21,27 @@ def as_pandas(rows) -> pd.DataFrame:
 
 
 def with_labels(predictions: pd.DataFrame, data_dir: str, label: str) -> pd.DataFrame:
+    """Check that there is one prediction per posting and that the right ones are held out, and add the labels."""
     reviews = pd.read_parquet(f"{data_dir}/posting_reviews.parquet").drop_duplicates()
+    ids = set(pd.read_parquet(f"{data_dir}/raw_postings.parquet").job_id.dropna()) - {""}
+    recent = reviews[reviews.reviewed_at >= reviews.reviewed_at.max() - timedelta(days=28)]
+    assert sorted(predictions.job_id) == sorted(ids)
+    assert set(predictions[predictions.held_out].job_id) == ids & set(recent.job_id)
     return predictions.merge(reviews.dropna(subset=label))
 
 
+def applicants_in(job) -> float:
+    digits = re.search("[0-9]+", str(job.applicant_count).replace(",", ""))
+    return int(digits[0]) if digits and int(digits[0]) < 2**31 else np.nan
+
+
+def yearly_euros_in(job) -> float:
+    amounts = re.findall(r"€([0-9,.]+)(K?)/(yr|month|hr)", str(job.employment_type))
+    per_year = {"yr": 1, "month": 12, "hr": 2_080}
+    yearly = [float(number.replace(",", "")) * (1_000 if k else 1) * per_year[unit] for number, k, unit in amounts]
+    return np.mean(yearly) if yearly else np.nan
+
+
 def assert_same_numbers(first, second, *columns: str) -> None:
     """The last column holds the numbers, and the others tell the rows apart."""
     first, second = ({row[:-1]: row[-1] for row in tuples(rows.select(*columns))} for rows in (first, second))
@@ -31,8 +49,8 @@ def assert_same_numbers(first, second, *columns: str) -> None:
 
 
 def test_internship_classifier_halves_the_errors_of_the_keyword_rule(spark, sample_dir):
-    predictions = as_pandas(queries.internship_classifier(spark, sample_dir))
-    held_out = with_labels(predictions[predictions.held_out], sample_dir, "real_internship")
+    labelled = with_labels(as_pandas(queries.internship_classifier(spark, sample_dir)), sample_dir, "real_internship")
+    held_out = labelled[labelled.held_out]
     assert len(held_out) >= 200
     errors = {answer: (held_out[answer] != held_out.real_internship).sum() for answer in ("predicted", "keyword_flag")}
     assert errors["predicted"] <= errors["keyword_flag"] / 2
@@ -46,11 +64,19 @@ def test_role_classifier_makes_a_quarter_of_the_errors_of_the_commonest_label(sp
 
 
 @pytest.mark.parametrize(
-    ("query", "known", "share"),
-    [(queries.applicant_estimates, "applicants", 0.85), (queries.salary_estimates, "advertised", 0.6)],
+    ("query", "known", "read", "share"),
+    [
+        (queries.applicant_estimates, "applicants", applicants_in, 0.85),
+        (queries.salary_estimates, "advertised", yearly_euros_in, 0.6),
+    ],
 )
-def test_estimates_beat_the_training_median(spark, sample_dir, query, known, share):
-    rows = as_pandas(query(spark, sample_dir)).dropna(subset=known)
+def test_estimates_beat_the_training_median(spark, sample_dir, query, known, read, share):
+    rows = as_pandas(query(spark, sample_dir)).sort_values("ingest_seq")
+    jobs = pd.read_parquet(f"{sample_dir}/stored_jobs.parquet").sort_values("ingest_seq")
+    assert list(rows.ingest_seq) == list(jobs.ingest_seq)
+    assert list(rows.held_out) == list(jobs.posted_date.dt.day % 5 == 0)
+    assert list(rows[known]) == pytest.approx([read(job) for job in jobs.itertuples()], nan_ok=True)
+    rows = rows.dropna(subset=known)
     held_out, median = rows[rows.held_out], rows[~rows.held_out][known].median()
 
     def error(estimate) -> float:
@@ -59,6 +85,18 @@ def test_estimates_beat_the_training_median(spark, sample_dir, query, known, sha
     assert error(held_out.estimate) <= share * error(median)
 
 
+def test_a_rare_employer_among_thousands_still_moves_its_estimate(spark):
+    postings = [(f"Common {number % 2_000}", "10") for number in range(8_000)] + [("Rare", "900")] * 3
+    rows = [{"ingest_seq": n, "company": name, "applicant_count": count} for n, (name, count) in enumerate(postings)]
+    estimates = as_pandas(regressions.estimate_applicants(frame(spark, JOBS, rows))).groupby("applicants").estimate
+    assert estimates.median()[900] > 3 * estimates.median()[10]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_dir, caplog):
+    queries.applicant_estimates(spark, messy_dir, max_iterations=1)
+    assert "limit of 1 iterations" in caplog.text
+
+
 def test_forecast_beats_the_mean_of_the_four_weeks_before(spark, sample_dir):
     rows = as_pandas(queries.posting_volume_forecast(spark, sample_dir))
     jobs, start = pd.read_parquet(f"{sample_dir}/stored_jobs.parquet"), pd.Timestamp(rows.date.min())
@@ -138,10 +176,18 @@ def test_segments_recover_fields_of_work(spark):
     fields = ["Data Analyst", "Sales Engineer", "Supply Planner"]
     variants = product(("Junior", "Intern"), fields, ("Bonn", "Graz"))
     titles = {f"{level} {field} {city}": field for level, field, city in variants}
-    jobs = frame(spark, JOBS, [{"title": title, "is_internship": False} for title in [*titles, None, "?", "Unheard"]])
+    titles["Data Analyst Unheard"] = "Data Analyst"
+    jobs = frame(spark, JOBS, [{"title": title, "is_internship": False} for title in [*titles, None, "?"]])
     assigned = segments.Segmenter.fit(jobs, count=3).assign(jobs).select("title", "segment")
-    assert groups_of(tuples(assigned)) == groups_of([*titles.items(), (None, None), ("?", None), ("Unheard", None)])
+    assert groups_of(tuples(assigned)) == groups_of([*titles.items(), (None, None), ("?", None)])
 
     leading_words = F.substring_index("typical_words", ", ", 2)
     described = segments.describe_segments(jobs, count=3).select(leading_words, "job_count")
-    assert in_any_order(described) == [("data, analyst", 4), ("sales, engineer", 4), ("supply, planner", 4), (None, 3)]
+    assert in_any_order(described) == [("data, analyst", 5), ("sales, engineer", 4), ("supply, planner", 4), (None, 2)]
+
+
+def test_every_worded_title_gets_a_segment_among_thousands_of_roles(spark):
+    titles = [f"{level} role{number}" for number in range(3_000) for level in ("Junior", "Senior")]
+    jobs = frame(spark, JOBS, [{"title": title} for title in [*titles, "Intern", "The", "C", "Unheard", "?"]])
+    assigned = segments.Segmenter.fit(jobs, count=4).assign(jobs)
+    assert tuples(assigned.where("segment IS NULL").select("title")) == [("?",)]
