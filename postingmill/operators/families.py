@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postingmill.operators.broadcasting import never_broadcast
 from postingmill.operators.components import connected_components, relabel
 from postingmill.operators.picking import first_per_key
+from postingmill.operators.signatures import partition_signatures
 from postingmill.operators.skew import lookup, with_group_totals
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, jaccard, subset_keys
 from postingmill.workspace import materialize
@@ -28,7 +29,8 @@ def link_families(rows: DataFrame, threshold: Fraction, max_words: int = 14) ->
     if index is None:
         components = connected_components(links)
     elif index.needs_pruning():
-        components = _connect_crowded_long_sets(links, index)
+        signed = index.with_signatures(partition_signatures(index.sets, threshold))
+        components = _connect_crowded_long_sets(links, signed)
     else:
         components = connected_components(links.union(index.compare(index.probes, index.entries).drop("similarity")))
     return relabel(copies, "family", components)

@@ -1,6 +1,7 @@
-"""Exact nearest neighbours among word sets."""
+"""Nearest neighbours among word sets."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,24 @@ from pyspark.sql import functions as F
 
 from postingmill.operators.broadcasting import never_broadcast
 from postingmill.operators.picking import top_rows
+from postingmill.operators.signatures import minhash_signatures
 from postingmill.operators.skew import lookup, shuffle_width
 from postingmill.operators.word_sets import BUCKET, SUBSET_KEY, LongSetIndex, affordable_words, jaccard, subset_keys
 from postingmill.workspace import materialize
 
 _SET = ["block", "words"]
 
+# A set gives up the exact search only to be spared more candidates than this.
+_WORTH_APPROXIMATING = 100
+
 
 def nearest_sets(rows: DataFrame, count: int, threshold: Fraction, max_words: int = 12) -> DataFrame:
     """Each row's ``count`` most similar rows of the same block and another owner.
 
     ``rows`` has a unique ``id``, a ``block``, an ``owner`` and sorted, distinct ``words``. The result has
     ``id``, ``other`` and their Jaccard ``similarity``, which is at least ``threshold``. No row that is left
-    out is more similar than one returned. ``max_words`` picks the method for a set.
+    out is more similar than one returned, except among very many long sets without rare words. Those are found
+    by MinHash, which misses at most 3% of them. ``max_words`` picks the method for a set.
 
     The search runs on a few rows per distinct set. A row with enough exact twins needs no search at all, and
     of one owner's equal rows only the first asks.
@@ -89,5 +95,8 @@ def _improve_with_long_sets(best: DataFrame, index: LongSetIndex, count: int) ->
         first_look = index.compare(promising, materialize(_shortlist(index.entries, BUCKET, count, ["id"])))
         best = materialize(_best(best.unionByName(first_look), count))
         bars = best.groupBy("id").agg(F.when(F.count("*") == count, F.min("similarity")).alias("bar"))
-        probes = materialize(probes.join(bars, "id", "left").where("bar IS NULL OR bound > bar"))
-    return _best(best.unionByName(index.compare(probes, index.entries)), count)
+        hopeful = probes.join(bars, "id", "left").where("bar IS NULL OR bound > bar").drop("bar")
+        index = replace(index, probes=materialize(hopeful))
+        if index.needs_pruning():
+            index = index.with_signatures(minhash_signatures(index.sets, index.threshold), _WORTH_APPROXIMATING)
+    return _best(best.unionByName(index.compare(index.probes, index.entries)), count)

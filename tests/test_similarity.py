@@ -10,9 +10,11 @@ import pytest
 
 from postingmill.operators.families import link_families
 from postingmill.operators.neighbours import nearest_sets
-from postingmill.operators.word_sets import LongSetIndex, affordable_words
+from postingmill.operators.signatures import partition_signatures
+from postingmill.operators.skew import MIN_HOT_ROWS_SETTING
+from postingmill.operators.word_sets import BUCKET, LongSetIndex, affordable_words
 from postingmill.search.queries import similar_internships
-from tests.helpers import duckdb_over, frame, groups_of, linked_groups, tuples
+from tests.helpers import duckdb_over, frame, groups_of, linked_groups, recording, settings, tuples
 
 SETS = "id bigint, block string, owner bigint, words array<string>"
 
@@ -66,6 +68,47 @@ def test_nearest_sets_are_the_most_similar_of_other_owners(spark, max_words):
     assert_nearest(tuples(nearest_sets(frame(spark, SETS, rows), 3, Fraction(1, 2), max_words)), rows, count=3)
 
 
+def long_sets_without_rare_words(count: int, changed_words: int) -> list[tuple]:
+    """Unrelated sets of 15 out of 300 words, of which the last hundred are altered copies of the first hundred."""
+    rng, vocabulary = random.Random(count), [f"w{number}" for number in range(300)]
+    drawn = [rng.sample(vocabulary, 15 + changed_words) for _ in range(count - 100)]
+    sets = [words[:15] for words in drawn] + [words[changed_words:] for words in drawn[:100]]
+    return [(number, "block", number, sorted(words)) for number, words in enumerate(sets)]
+
+
+def candidates_of_last_search(comparisons: list[tuple]) -> int:
+    _, probes, entries, _ = comparisons[-1]
+    others = entries.withColumnRenamed("id", "other")
+    return probes.join(others, BUCKET).where("id != other").select("id", "other").distinct().count()
+
+
+def test_similar_sets_of_any_size_share_a_partition_signature(spark):
+    rng, rows = random.Random(3), []
+    for pair in range(300):
+        union = [f"{pair} {word}" for word in range(5 * rng.randint(1, 25))]
+        dropped = rng.randint(0, len(union) // 5)
+        rows += [(0, "b", pair, union[dropped:]), (1, "b", pair, union[: len(union) * 4 // 5 + dropped])]
+    signatures = partition_signatures(frame(spark, SETS, rows), Fraction(4, 5))
+    assert signatures.groupBy("owner", "signature").count().where("count = 2").select("owner").distinct().count() == 300
+
+
+def test_families_of_long_sets_compare_fewer_pairs_than_there_are_sets(spark):
+    sets = frame(spark, SETS, long_sets_without_rare_words(2_000, changed_words=1)).drop("owner")
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "2000"}), recording(LongSetIndex, "compare") as comparisons:
+        families = groups_of(tuples(link_families(sets, Fraction(4, 5)).select("id", "family")))
+    assert {family for family in families if len(family) > 1} == {frozenset([n, 1_900 + n]) for n in range(100)}
+    assert candidates_of_last_search(comparisons) < 2_000
+
+
+def test_neighbours_of_long_sets_are_mostly_found_even_at_the_threshold(spark):
+    sets = frame(spark, SETS, long_sets_without_rare_words(1_500, changed_words=5))
+    with recording(LongSetIndex, "compare") as comparisons:
+        found = set(tuples(nearest_sets(sets, 5, Fraction(1, 2))))
+    planted = {pair for n in range(100) for pair in [(n, 1_400 + n, 0.5), (1_400 + n, n, 0.5)]}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+    assert candidates_of_last_search(comparisons) < 1_500
+
+
 def test_many_sets_with_many_subsets_count_as_long(spark):
     def affordable(sizes: list[int]) -> int:
         sets = frame(spark, "words array<string>", [(list(map(str, range(size))),) for size in sizes])
