@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.operators import ordered
+from postingmill.operators.broadcasting import broadcast_if_small
 from postingmill.sources import landing
 from postingmill.sources.backup import backup_json_records
 from postingmill.sources.tables import store
@@ -18,15 +19,13 @@ def ingest_files(files: DataFrame, backup_path: str, quarantine_path: str) -> Da
     """Overwrite the backup with all records of the readable files, and the quarantine with the other files.
 
     Returns ``file_id``, ``position`` and the raw fields of every record. In the backup, ``ingest_seq``
-    numbers the records in that order and ``fetched_at`` is the time their file landed.
+    rises in that order, with gaps, and ``fetched_at`` is the time their file landed.
     """
     parsed = materialize(landing.parse_files(files))
     if unreadable := store(landing.unreadable_files(parsed), quarantine_path).count():
         logger.warning("Set %d unreadable files aside in %s", unreadable, quarantine_path)
 
-    sizes = parsed.select("file_id", F.array_size("records").alias("size")).where("size > 0")
-    starts = ordered.scan(sizes, [], ["file_id"], start=ordered.sum_before(F.col("size"))).drop("size")
-    numbered = landing.file_records(parsed.join(starts, "file_id")).select(
+    numbered = landing.file_records(with_starts(parsed)).select(
         (F.col("start") + F.col("position")).alias("ingest_seq"),
         F.col("landed_at").alias("fetched_at"),
         "file_id",
@@ -35,3 +34,18 @@ def ingest_files(files: DataFrame, backup_path: str, quarantine_path: str) -> Da
     )
     backup_json_records(numbered, backup_path)
     return landing.with_raw_fields(landing.file_records(parsed.drop("landed_at")))
+
+
+def with_starts(parsed: DataFrame) -> DataFrame:
+    """Add ``start``, the number of each file's first record.
+
+    Every id gets as much room as the largest file needs, so no file has to move. Only ids that lie too far apart
+    for that to fit in 64 bits are joined to a running count instead.
+    """
+    sizes = parsed.select("file_id", F.array_size("records").alias("size")).where("size > 0")
+    first, last, room = sizes.agg(F.min("file_id"), F.max("file_id"), F.max("size")).fillna(0).first()
+    files = parsed.where(F.array_size("records") > 0)
+    if (last - first + 1) * room < 2**63:
+        return files.withColumn("start", (F.col("file_id") - first) * room)
+    starts = ordered.scan(sizes, [], ["file_id"], start=ordered.sum_before(F.col("size"))).drop("size")
+    return files.join(broadcast_if_small(starts), "file_id")

@@ -1,15 +1,14 @@
 """Checks on landed files, before anything is loaded."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postingmill.functions import json_text
 from postingmill.operators.skew import with_group_totals
 from postingmill.postings import REQUIRED_FIELDS
 from postingmill.sources.landing import file_records, parse_files
 from postingmill.workspace import materialize
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
 # The JSON type of a value by the first character of its text. Numbers start with anything else.
 _TYPE_BY_OPENING = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -38,7 +37,8 @@ def audit(files: DataFrame) -> DataFrame:
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: in how many records and files it came, and from when to when."""
-    records = file_records(parse_files(files)).withColumn("entries", _entries(F.col("record")))
+    flagged = json_text.flag_strings(F.col("record"))
+    records = file_records(parse_files(files)).withColumn("entries", json_text.entries(flagged))
     keys = F.map_keys("entries")
     entries = records.withColumn("keys", F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)).select(
         "file_id", "landed_at", "keys", F.posexplode_outer("entries").alias("index", "key", "value")
@@ -58,8 +58,3 @@ def field_census(files: DataFrame) -> DataFrame:
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-
-
-def _entries(record: Column) -> Column:
-    """An object's keys and values as text, every string with an "s" in front so that "1" differs from 1."""
-    return F.from_json(F.regexp_replace(record, _JSON_STRING, '"s$1"'), "map<string,string>")

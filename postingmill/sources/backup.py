@@ -12,7 +12,9 @@ from postingmill.sources.folders import Folder, overwriting
 
 _LINE = StructType([*ARRIVAL_FIELDS, StructField("record", RAW_FIELDS)])
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_COMPLETE = "_COMPLETE"
+
+# The marker of a finished backup. Its name ends in the number of records.
+_COMPLETE = "_COMPLETE-"
 
 
 def backup_postings(raw: DataFrame, path: str) -> None:
@@ -20,7 +22,7 @@ def backup_postings(raw: DataFrame, path: str) -> None:
     arrival = [name for name in raw.columns if name in ARRIVAL_FIELDS.names]
     record = F.struct(*(raw[f"`{name}`"] for name in raw.columns if name not in arrival))
     overwriting(raw.select(*arrival, record.alias("record")), path).save(format="json", **_JSON_OPTIONS)
-    Folder(raw.sparkSession, path).add_marker(_COMPLETE)
+    _mark_complete(raw.sparkSession, path)
 
 
 def backup_json_records(records: DataFrame, path: str) -> None:
@@ -28,12 +30,29 @@ def backup_json_records(records: DataFrame, path: str) -> None:
     arrival = F.to_json(F.struct(*(name for name in records.columns if name != "record")), _JSON_OPTIONS)
     line = F.concat(F.lit('{"record":'), "record", F.lit(","), F.substr(arrival, F.lit(2)))
     overwriting(records.select(line), path).save(format="text")
-    Folder(records.sparkSession, path).add_marker(_COMPLETE)
+    _mark_complete(records.sparkSession, path)
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
-    """The backup as a table of raw postings. One whose writing was cut short is refused."""
-    if not Folder(spark, path).names(_COMPLETE):
+    """The backup as a table of raw postings.
+
+    One whose writing was cut short, or that has since lost or gained lines, is refused at once. A damaged line
+    fails whatever job reads the table.
+    """
+    markers = Folder(spark, path).names(f"{_COMPLETE}*")
+    if not markers:
         raise FileNotFoundError(f"There is no complete backup in {path}.")
+    written, found = int(markers[0].removeprefix(_COMPLETE)), _count_lines(spark, path)
+    if found != written:
+        raise ValueError(f"The backup in {path} is damaged: it has {found} of {written} records.")
     lines = spark.read.schema(_LINE).options(**_JSON_OPTIONS).json(path)
-    return lines.select(*ARRIVAL_FIELDS.names, "record.*")
+    checked = F.assert_true(F.isnotnull("ingest_seq"), f"The backup in {path} is damaged: a line is unreadable.")
+    return lines.where(F.isnull(checked)).select(*ARRIVAL_FIELDS.names, "record.*")
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    Folder(spark, path).add_marker(f"{_COMPLETE}{_count_lines(spark, path)}")
+
+
+def _count_lines(spark: SparkSession, path: str) -> int:
+    return spark.read.text(path).where(F.col("value").startswith("{")).count()

@@ -7,26 +7,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.functions.json_text import quote_fractions, unquote_fractions
 from postingmill.operators import ordered
+from postingmill.operators.broadcasting import broadcast_if_small
 from postingmill.schemas import RAW_FIELDS, TABLES
+from postingmill.workspace import materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# A file's id is the millisecond of its landing, followed by this many bits that tell simultaneous files apart.
+_TIE_BITS = 21
+
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of UTF-8 JSON files as a ``landed_files`` table, numbered by time of landing, then name."""
+    """A folder of UTF-8 JSON files as a ``landed_files`` table. Ids rise with the time of landing, then the name."""
     files = spark.read.format("binaryFile").schema(_BINARY_FILE).load(path)
-    arrival = ["modificationTime", "path"]
-    ids = ordered.scan(files.select(*arrival), [], arrival, file_id=ordered.rows_before())
-    return _as_landed_files(files.join(ids.select("path", "file_id"), "path"))
+    names = files.select("modificationTime", "path")
+    ties = materialize(ordered.scan(names, ["modificationTime"], ["path"], tie=ordered.rows_before()).where("tie > 0"))
+    ranked = files.join(broadcast_if_small(ties.select("path", "tie")), "path", "left")
+    return _as_landed_files(ranked, F.coalesce("tie", F.lit(0)))
 
 
 def stream_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of UTF-8 JSON files as a stream of ``landed_files``. A file's id is the hash of its path."""
+    """The same as a stream. Files of one millisecond may come in different batches, so a hash orders those."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(path)
-    return _as_landed_files(files.withColumn("file_id", F.xxhash64("path")))
+    return _as_landed_files(files, F.pmod(F.xxhash64("path"), F.lit(2**_TIE_BITS)))
 
 
 def land_records(spark: SparkSession, records: Sequence[Mapping], landed_at: datetime) -> DataFrame:
@@ -34,25 +41,31 @@ def land_records(spark: SparkSession, records: Sequence[Mapping], landed_at: dat
     return spark.createDataFrame([(0, landed_at, json.dumps(records))], TABLES["landed_files"])
 
 
-def _as_landed_files(files: DataFrame) -> DataFrame:
+def _as_landed_files(files: DataFrame, tie: Column) -> DataFrame:
+    file_id = F.unix_millis("modificationTime") * 2**_TIE_BITS + tie
     landed_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select("file_id", landed_at.alias("landed_at"), F.col("content").cast("string"))
+    return files.select(file_id.alias("file_id"), landed_at.alias("landed_at"), F.col("content").cast("string"))
 
 
 def split_records(content: Column) -> Column:
-    """A file's objects as compact JSON texts, or null unless it is one complete JSON array of objects."""
+    """A file's objects as compact JSON texts, or null unless it is one complete JSON array of objects.
+
+    Numbers stay as they are written.
+    """
     # Spark's parser ignores what follows a complete value. With a marker behind it, which the content
     # cannot foresee, the content has to end exactly where its array does.
     marker = F.xxhash64(content).cast("string")
-    framed = F.concat(F.lit("["), content, F.lit(',["'), marker, F.lit('"]]'))
+    framed = F.concat(F.lit("["), quote_fractions(content, marker), F.lit(',["'), marker, F.lit('"]]'))
     only_objects = F.forall(F.from_json(content, "array<struct<>>", STRICT_JSON), F.isnotnull)
 
-    def if_sound(parts: Column) -> Column:
-        complete = (F.size(parts) == 2) & (F.get(parts, 1) == F.array(marker))
-        return F.when(complete & F.is_valid_utf8(content) & only_objects, F.get(parts, 0))
+    def if_sound(parsed: Column) -> Column:
+        complete = (F.size(parsed.parts) == 2) & (F.get(parsed.parts, 1) == F.array(parsed.marker))
+        records = F.transform(F.get(parsed.parts, 0), lambda record: unquote_fractions(record, parsed.marker))
+        return F.when(complete & F.is_valid_utf8(content) & only_objects, records)
 
-    # The one-element array makes Spark parse once for all uses of the parts.
-    return F.transform(F.array(F.from_json(framed, "array<array<string>>", STRICT_JSON)), if_sound)[0]
+    # The one-element array makes Spark parse and hash once for all uses.
+    parts = F.from_json(framed, "array<array<string>>", STRICT_JSON)
+    return F.transform(F.array(F.struct(parts.alias("parts"), marker.alias("marker"))), if_sound)[0]
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -77,4 +90,10 @@ def file_records(parsed: DataFrame) -> DataFrame:
 def with_raw_fields(records: DataFrame) -> DataFrame:
     """Replace ``record`` by the raw fields. A number becomes its text; insights that are no list, null."""
     kept = [name for name in records.columns if name != "record"]
-    return records.select(*kept, F.inline(F.array(F.from_json("record", RAW_FIELDS))))
+    tag = F.col("_tag")
+    tagged = records.withColumn("_tag", F.xxhash64("record").cast("string"))
+    parsed = F.from_json(quote_fractions(F.col("record"), tag), RAW_FIELDS)
+    fields = tagged.select(*kept, tag, F.inline(F.array(parsed)))
+    restored = {name: unquote_fractions(F.col(name), tag) for name in RAW_FIELDS.names if name != "job_insights"}
+    restored["job_insights"] = F.transform("job_insights", lambda insight: unquote_fractions(insight, tag))
+    return fields.withColumns(restored).drop("_tag")
