@@ -5,6 +5,7 @@ reader is using, and an empty marker file then commits it. Readers see committed
 a committed update does nothing. One job writes to a table at a time.
 """
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from postingmill.operators.picking import last_per_key
 from postingmill.sources.folders import Folder, overwriting
 from postingmill.sources.tables import no_rows
 
+_LOOKUP_RANGES = 32
+
 
 class CommittedTable:
     """What the tables below have in common.
@@ -33,6 +36,10 @@ class CommittedTable:
         numbers = sorted(map(int, self._markers.names("[0-9]*")))
         return [number for number in numbers if before is None or number < before]
 
+    def next_number(self) -> int:
+        """The number after the last committed one."""
+        return max(self.commits(), default=-1) + 1
+
     def is_committed(self, number: int) -> bool:
         """Whether that update is complete."""
         return bool(self._markers.names(str(number)))
@@ -40,11 +47,11 @@ class CommittedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/data-{number}"
 
-    def _commit(self, rows: DataFrame, number: int | None) -> None:
+    def _commit(self, rows: DataFrame, number: int | None, folder: str | None = None) -> None:
         if number is None:
-            number = max(self.commits(), default=-1) + 1
+            number = self.next_number()
         if not self.is_committed(number):
-            overwriting(rows, self._folder(number)).save(format="parquet")
+            overwriting(rows, folder or self._folder(number)).save(format="parquet")
             self._markers.add_marker(str(number))
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
@@ -88,12 +95,11 @@ class SnapshotTable(CommittedTable):
 class KeyedTable(CommittedTable):
     """A table with one row per key, of which each update changes some.
 
-    Updates are numbered without gaps. They store only their changes, except that every
-    ``rewrite_every``-th stores the whole table. That bounds both the work of a read and the folders in use.
+    Updates are numbered without gaps. Each stores its changes as a layer, sorted by key. A layer is rewritten
+    only once the newer ones together are as large, so small updates leave a large table alone and the number of
+    layers stays logarithmic.
     """
 
-    rewrite_every = 8
-
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, f"{schema}, _removed boolean")
         self.keys = list(keys)
@@ -104,33 +110,45 @@ class KeyedTable(CommittedTable):
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if number % self.rewrite_every == 0:
-            changes = self._overlay([*self._layers(number), changes])
-        self._commit(changes, number)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` may only have key columns."""
-        layers = self._layers(before)
-        return (self._overlay(layers, matching) if layers else self._read([])).drop("_removed")
+        layers = self._layers(number)
+        sizes = [Folder(self.spark, self._folder(layer)).size() for layer in layers]
+        kept = next((index for index, size in enumerate(sizes) if sum(sizes[index + 1 :]) >= size), len(layers))
+        if kept < len(layers):
+            merged = self._overlay([*(self._read([layer]) for layer in layers[kept:]), changes])
+            changes = (merged if kept else merged.where("NOT _removed")).repartitionByRange(*self.keys)
 
-    def _folder(self, number: int) -> str:
-        return super()._folder(number % (2 * self.rewrite_every))
+        in_use = {*layers, *self._layers(number - 1)}
+        free = min(set(range(len(in_use) + 1)) - in_use)
+        listing = "-".join(map(str, ["layers", number, *layers[:kept], free]))
+        if not self._markers.names(listing):
+            self._markers.add_marker(listing)
+        self._commit(changes.sortWithinPartitions(*self.keys), number, self._folder(free))
 
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        numbers = self.commits(before)
-        last_rewrite = max(numbers, default=0) // self.rewrite_every * self.rewrite_every
-        return [self._read([number]) for number in numbers if number >= last_rewrite]
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``matching`` may only have key columns, and prunes best if it starts with the first."""
+        layers = [self._read([layer]) for layer in self._layers(before)]
+        return (self._overlay(layers, matching) if layers else self._read([])).where("NOT _removed").drop("_removed")
+
+    def _layers(self, before: int | None) -> list[int]:
+        """The numbers of the folders that make up the table, oldest first."""
+        listings = [name for last in self.commits(before)[-1:] for name in self._markers.names(f"layers-{last}-*")]
+        return [int(layer) for listing in listings for layer in listing.split("-")[2:]]
 
     def _overlay(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
         rows = _only(reduce(DataFrame.unionByName, numbered), matching)
         if len(layers) > 1:
             rows = last_per_key(rows, self.keys, ["_layer"])
-        return rows.where("NOT _removed").select(*layers[0].columns)
+        return rows.select(*layers[0].columns)
 
 
 def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    """The keys of a small batch go to the stored rows, which are then scanned but not shuffled."""
+    """The keys of a small batch go to the stored rows. A few ranges around them let the scan skip most of those."""
     if matching is None:
         return rows
-    return rows.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
+    keys, first = matching.distinct(), F.col(matching.columns[0])
+    slices = keys.select(first).dropna().repartitionByRange(_LOOKUP_RANGES, first).groupBy(F.spark_partition_id())
+    ranges = (first.between(low, high) for _, low, high in slices.agg(F.min(first), F.max(first)).collect())
+    nearby = rows.where(reduce(operator.or_, ranges, F.lit(False)))
+    return nearby.join(broadcast_if_small(keys), matching.columns, "left_semi")

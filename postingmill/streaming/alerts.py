@@ -7,41 +7,47 @@ from postingmill.functions.fields import LOW_COMPETITION_LIMIT
 from postingmill.functions.text import is_filled
 from postingmill.lifecycle.competition import counted_records
 from postingmill.operators import ordered
-from postingmill.operators.picking import first_per_key
-from postingmill.operators.skew import lookup
+from postingmill.operators.broadcasting import fits_broadcast, never_broadcast, size_in_bytes
+from postingmill.operators.skew import lookup, salted_join
 from postingmill.postings import FETCH_ORDER, identified, newest_records
 from postingmill.sources.stores import AppendTable, KeyedTable
-from postingmill.streaming.job import StreamJob
+from postingmill.streaming.job import FirstArrivalJob, StreamJob
+from postingmill.workspace import materialize
 
+# A stream cannot be sampled for its large runs, so every run is split.
+_PARTS_PER_RUN = 32
 
-class SearchAlerts(StreamJob):
+
+class SearchAlerts(FirstArrivalJob):
     """Tells each search once about every posting that its runs fetch and one of its phrases really matches.
 
-    The outbox itself records what has been sent. ``log`` and ``searches`` are static tables.
+    ``log`` and ``searches`` are static tables.
     """
 
-    _KEY = ["search_id", "job_id"]
+    keys = ("search_id", "job_id")
 
     def __init__(self, spark: SparkSession, folder: str, log: DataFrame, searches: DataFrame):
         super().__init__(spark, folder)
         phrases = searches.select("search_id", F.filter("phrases", is_filled).alias("phrases"))
-        self._phrases_by_run = lookup(log.select("run_id", "search_id").distinct(), phrases, ["search_id"])
+        self._phrases_by_run = materialize(lookup(log.select("run_id", "search_id").distinct(), phrases, ["search_id"]))
         columns = (
             "search_id bigint, job_id string, ingest_seq bigint, fetched_at timestamp_ntz,"
             " phrase string, job_title string, job_url string"
         )
         self.output = AppendTable(spark, f"{folder}/outbox", columns)
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return identified(raw).select("run_id", "job_id", "ingest_seq", "fetched_at", "job_title", "job_url")
-
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def records(self, raw: DataFrame) -> DataFrame:
+        records = identified(raw).select("run_id", "job_id", "ingest_seq", "fetched_at", "job_title", "job_url")
+        phrases = self._phrases_by_run
+        if fits_broadcast(self.spark, phrases.agg(size_in_bytes(phrases)).first()[0]):
+            joined = records.join(F.broadcast(phrases), "run_id")
+        else:
+            joined = salted_join(records, never_broadcast(phrases), ["run_id"], F.lit(_PARTS_PER_RUN))
         matching = F.filter("phrases", lambda phrase: F.lower("job_title").contains(F.lower(phrase)))
-        first_matching = F.explode(F.slice(matching, 1, 1))
-        matches = lookup(batch, self._phrases_by_run, ["run_id"]).withColumn("phrase", first_matching)
-        alerts = self.stage(first_per_key(matches.drop("run_id", "phrases"), self._KEY), "alerts")
-        sent = self.output.read(before=number, matching=alerts.select(*self._KEY))
-        self.output.append(alerts.join(sent, self._KEY, "left_anti"), number)
+        return joined.withColumn("phrase", F.explode(F.slice(matching, 1, 1))).drop("run_id", "phrases")
+
+    def add(self, firsts: DataFrame, number: int) -> None:
+        self.output.append(firsts, number)
 
 
 class CompetitionAlerts(StreamJob):

@@ -75,24 +75,32 @@ class StreamJob(ABC):
             self.apply(batch, number)
 
 
-def first_arrivals(records: DataFrame) -> DataFrame:
-    """Each ``job_id``'s record with the lowest ``ingest_seq``, once, in the batch that first brings the id.
+class FirstArrivalJob(StreamJob):
+    """A job on the record with the lowest ``ingest_seq`` of each key. Files must arrive in that order.
 
-    ``dropDuplicates`` would keep an arbitrary one of a batch's records and send all of an id's records to
-    one task. This aggregates instead. Spark fixes ``current_timestamp`` per batch, also on a replay, so an
-    id is new exactly while it has seen only one such time. Files must arrive in ``ingest_seq`` order.
+    ``dropDuplicates`` would keep an arbitrary one of a batch's records and send all of a key's records to one
+    task. Here the state is one number per key, its least ``ingest_seq``, and the records travel beside it.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        records.withColumn("_batch_time", F.current_timestamp())
-        .groupBy("job_id")
-        .agg(
-            F.min_by(F.struct(*records.columns), "ingest_seq").alias("first"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-        )
-        .where("is_new")
-        .select("first.*")
-    )
+
+    keys = ("job_id",)
+
+    @abstractmethod
+    def records(self, raw: DataFrame) -> DataFrame:
+        """The stream's records that take part, with the columns that :meth:`add` needs."""
+
+    @abstractmethod
+    def add(self, firsts: DataFrame, number: int) -> None:
+        """Commit those records of a batch that are the first of their key."""
+
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        records = self.records(raw)
+        least = records.groupBy(*self.keys).agg(F.min("ingest_seq").alias("first_seq"))
+        return records.unionByName(least.select("first_seq"), allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        arrivals = self.stage(batch, "arrivals")
+        firsts = arrivals.select(F.col("first_seq").alias("ingest_seq")).dropna()
+        self.add(arrivals.drop("first_seq").dropna(subset="ingest_seq").join(firsts, "ingest_seq", "left_semi"), number)
 
 
 @contextmanager

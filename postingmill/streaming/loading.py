@@ -9,8 +9,8 @@ from postingmill.postings import FETCH_ORDER, derive_clean_fields, identified
 from postingmill.runs import SUCCEEDED
 from postingmill.schemas import ARRIVAL_FIELDS, JOBS, RAW_FIELDS, TABLES, ddl
 from postingmill.sources import landing
-from postingmill.sources.stores import AppendTable, KeyedTable, SnapshotTable
-from postingmill.streaming.job import StreamJob, first_arrivals
+from postingmill.sources.stores import AppendTable, KeyedTable
+from postingmill.streaming.job import FirstArrivalJob, StreamJob
 
 
 class FileLoader(StreamJob):
@@ -31,18 +31,18 @@ class FileLoader(StreamJob):
         self.output.append(landing.with_raw_fields(landing.file_records(parsed)), number)
 
 
-class Cleaner(StreamJob):
-    """Appends each posting to the jobs table once, cleaned. Files must arrive in ``ingest_seq`` order."""
+class Cleaner(FirstArrivalJob):
+    """Appends each posting to the jobs table once, cleaned."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = AppendTable(spark, f"{folder}/jobs", ddl(JOBS))
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return derive_clean_fields(first_arrivals(raw.select("ingest_seq", *RAW_FIELDS.names)), "ingest_seq")
+    def records(self, raw: DataFrame) -> DataFrame:
+        return raw.select("ingest_seq", *RAW_FIELDS.names)
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self.output.append(batch, number)
+    def add(self, firsts: DataFrame, number: int) -> None:
+        self.output.append(derive_clean_fields(firsts, "ingest_seq"), number)
 
 
 class LatestState(StreamJob):
@@ -78,7 +78,7 @@ class RunDeliveries(StreamJob):
     """Releases records once the run log shows that their run succeeded. Either side may arrive first.
 
     A stream-stream join without a watermark would hold every record forever, and a large run in one task.
-    Here a record waits only until its run is logged, with whatever status.
+    Here a record waits only until its run is logged, with whatever status, and is looked at again only then.
     """
 
     _RECORD = [*ARRIVAL_FIELDS.names, "job_id"]
@@ -88,7 +88,8 @@ class RunDeliveries(StreamJob):
         super().__init__(spark, folder)
         run = "run_id bigint, search_id bigint, started_at timestamp_ntz"
         self._runs = KeyedTable(spark, f"{folder}/runs", f"{run}, status string", ["run_id"])
-        self.waiting = SnapshotTable(spark, f"{folder}/waiting", f"{ddl(ARRIVAL_FIELDS)}, job_id string")
+        record = f"{ddl(ARRIVAL_FIELDS)}, job_id string"
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", record, ["run_id", "ingest_seq"])
         columns = f"ingest_seq bigint, {run}, fetched_at timestamp_ntz, job_id string"
         self.output = AppendTable(spark, f"{folder}/released", columns)
 
@@ -97,9 +98,12 @@ class RunDeliveries(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         is_record = F.isnotnull("ingest_seq")
-        self._runs.update(batch.where(~is_record).select(*self._LOG_ENTRY).distinct(), number)
-        records = self.waiting.read(before=number).unionByName(batch.where(is_record).select(*self._RECORD))
+        entries = self.stage(batch.where(~is_record).select(*self._LOG_ENTRY).distinct(), "entries")
+        self._runs.update(entries, number)
+        woken = self.waiting.read(before=number, matching=entries.select("run_id")).withColumn("waited", F.lit(True))
+        records = woken.unionByName(batch.where(is_record).select(*self._RECORD), allowMissingColumns=True)
         logged = self._runs.read(matching=records.select("run_id"))
         matched = self.stage(lookup(records, logged, ["run_id"], "left"), "matched")
-        self.waiting.replace(matched.where(F.isnull("search_id")).select(*self._RECORD), number)
-        self.output.append(matched.where(F.col("status") == SUCCEEDED).drop("status"), number)
+        unlogged = matched.where(F.isnull("search_id")).select(*self._RECORD)
+        self.waiting.update(unlogged, number, removed=matched.where("waited"))
+        self.output.append(matched.where(F.col("status") == SUCCEEDED).drop("status", "waited"), number)

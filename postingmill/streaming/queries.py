@@ -1,7 +1,8 @@
 """Stream jobs over a data folder. Each processes the files that have arrived and returns its table.
 
 Called again with the same ``output``, a job resumes with the files that are new since. Without ``output`` it
-starts from nothing in a fresh folder on shared storage.
+starts from nothing in a fresh folder on shared storage. A backlog is worked off ``files_per_batch`` files at a
+time, oldest first, and progress is saved after each batch.
 """
 
 from collections.abc import Callable
@@ -14,61 +15,83 @@ from postingmill.streaming import alerts, loading, summaries
 from postingmill.streaming.job import StreamJob
 from postingmill.workspace import fresh_folder
 
+FILES_PER_BATCH = 1_000
+
 
 def _catch_up(
-    job: Callable[[SparkSession, str], StreamJob], spark: SparkSession, data_dir: str, output: str, *tables: str
+    job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, output: str, files_per_batch: int, *tables: str
 ) -> DataFrame:
-    streams = [stream_table(spark, data_dir, table) for table in tables]
+    streams = [stream_table(spark, data_dir, table, files_per_batch) for table in tables]
     return job(spark, output or fresh_folder(spark, "stream")).catch_up(*streams)
 
 
-def stream_landed_files(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_landed_files(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append the records of JSON files as they land, setting unreadable files aside."""
-    return _catch_up(loading.FileLoader, spark, data_dir, output, "landed_files")
+    return _catch_up(loading.FileLoader, spark, data_dir, output, files_per_batch, "landed_files")
 
 
-def stream_clean_postings(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_clean_postings(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Clean records as they arrive and append each posting once."""
-    return _catch_up(loading.Cleaner, spark, data_dir, output, "raw_postings")
+    return _catch_up(loading.Cleaner, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_upsert_latest(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_upsert_latest(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep a table of each posting's newest state."""
-    return _catch_up(loading.LatestState, spark, data_dir, output, "raw_postings")
+    return _catch_up(loading.LatestState, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_run_deliveries(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_run_deliveries(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Release records once their run is logged as succeeded."""
-    return _catch_up(loading.RunDeliveries, spark, data_dir, output, "raw_postings", "scrape_runs")
+    return _catch_up(loading.RunDeliveries, spark, data_dir, output, files_per_batch, "raw_postings", "scrape_runs")
 
 
-def stream_posting_trends(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_posting_trends(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the daily posting count current, late postings included."""
-    return _catch_up(summaries.PostingTrends, spark, data_dir, output, "raw_postings")
+    return _catch_up(summaries.PostingTrends, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_country_breakdown(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_country_breakdown(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the country table current, moving postings whose place or flags change."""
-    return _catch_up(summaries.CountryBreakdown, spark, data_dir, output, "raw_postings")
+    return _catch_up(summaries.CountryBreakdown, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_closed_postings(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_closed_postings(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the postings that two weekly runs have passed without seeing."""
-    return _catch_up(summaries.ClosedPostings, spark, data_dir, output, "raw_postings")
+    return _catch_up(summaries.ClosedPostings, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_hiring_bursts(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_hiring_bursts(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the runs of three or more postings that one employer published in quick succession."""
-    return _catch_up(summaries.HiringBursts, spark, data_dir, output, "raw_postings")
+    return _catch_up(summaries.HiringBursts, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_competition_alerts(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_competition_alerts(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Announce when a posting passes 50 applicants."""
-    return _catch_up(alerts.CompetitionAlerts, spark, data_dir, output, "raw_postings")
+    return _catch_up(alerts.CompetitionAlerts, spark, data_dir, output, files_per_batch, "raw_postings")
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, *, output: str = "", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Alert each saved search once about every fetched posting that its phrases match."""
     log, searches = read_tables(spark, data_dir, "scrape_runs", "saved_searches")
     job = partial(alerts.SearchAlerts, log=log, searches=searches)
-    return _catch_up(job, spark, data_dir, output, "raw_postings")
+    return _catch_up(job, spark, data_dir, output, files_per_batch, "raw_postings")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postingmill.functions.times import days, epoch_micros, latest, parse_iso, seconds_between
+from postingmill.functions.times import days, epoch_micros, latest, parse_iso, seconds_between, week_of
 from postingmill.lifecycle.presence import first_and_last_seen
 from postingmill.market.counts import country_totals
 from postingmill.market.trends import daily_posts
 from postingmill.postings import FETCH_ORDER, derive_clean_fields, identified, newest_records
 from postingmill.sources.stores import KeyedTable, SnapshotTable
-from postingmill.streaming.job import StreamJob, first_arrivals
+from postingmill.streaming.job import FirstArrivalJob, StreamJob
 
 # Two weekly runs without a sighting close a posting.
 CLOSED_AFTER_DAYS = 14
@@ -18,19 +18,18 @@ BURST_GAP_SECONDS = 30 * 60
 MIN_BURST_POSTINGS = 3
 
 
-class PostingTrends(StreamJob):
+class PostingTrends(FirstArrivalJob):
     """Counts each posting once, on the posting day that its first record gives, however late that comes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = SnapshotTable(spark, f"{folder}/daily_posts", "date date, posts bigint")
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        postings = first_arrivals(raw.select("job_id", "ingest_seq", "posted_at"))
-        return postings.select(parse_iso("posted_at").alias("posted_date"))
+    def records(self, raw: DataFrame) -> DataFrame:
+        return raw.select("job_id", "ingest_seq", parse_iso("posted_at").alias("posted_date"))
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        counts = self.output.read(before=number).unionByName(daily_posts(batch))
+    def add(self, firsts: DataFrame, number: int) -> None:
+        counts = self.output.read(before=number).unionByName(daily_posts(firsts))
         self.output.replace(counts.groupBy("date").agg(F.sum("posts").alias("posts")), number)
 
 
@@ -97,44 +96,50 @@ class ClosedPostings(StreamJob):
         self.output.update(closed, number, removed=maybe_reopened)
 
 
-class HiringBursts(StreamJob):
+class HiringBursts(FirstArrivalJob):
     """Keeps each company's runs of postings that lie at most 30 minutes apart.
 
     Runs too short to count as bursts are stored as well, since a posting found late may extend or join them.
-    Postings are first reduced to one span per half hour, so the largest company's window is bounded by the
-    calendar.
+    They are stored week by week, so a batch meets only the weeks that it adds to, and the few runs that touch the
+    turn of a week are joined when the table is read. Postings are first reduced to one span per half hour, which
+    bounds the largest company's window.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = "company string, burst_start timestamp_ntz, burst_end timestamp_ntz, postings bigint"
-        self.output = KeyedTable(spark, f"{folder}/bursts", columns, ["company", "burst_start"])
+        columns = "week date, company string, burst_start timestamp_ntz, burst_end timestamp_ntz, postings bigint"
+        self.output = KeyedTable(spark, f"{folder}/bursts", columns, ["week", "company", "burst_start"])
 
     def read(self) -> DataFrame:
-        return self.output.read().where(F.col("postings") >= MIN_BURST_POSTINGS)
+        spans, gap = self.output.read().drop("week"), F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
+        at_turn = week_of(F.col("burst_start") - gap) != week_of(F.col("burst_end") + gap)
+        joined = _merged(_with_openings(spans.where(at_turn), "company"), "company")
+        return spans.where(~at_turn).unionByName(joined).where(F.col("postings") >= MIN_BURST_POSTINGS)
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        postings = first_arrivals(identified(raw).select("job_id", "ingest_seq", "company", "posted_at"))
-        return postings.select("company", parse_iso("posted_at").alias("posted")).dropna()
+    def records(self, raw: DataFrame) -> DataFrame:
+        return identified(raw).select("job_id", "ingest_seq", "company", parse_iso("posted_at").alias("posted"))
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        micros = epoch_micros(F.col("posted"))
+    def add(self, firsts: DataFrame, number: int) -> None:
+        micros, cell = epoch_micros(F.col("posted")), ["week", "company"]
         half_hour = (micros - F.pmod(micros, BURST_GAP_SECONDS * 1_000_000)).alias("half_hour")
-        found = batch.groupBy("company", half_hour).agg(
-            F.min("posted").alias("burst_start"), F.max("posted").alias("burst_end"), F.count("*").alias("postings")
-        )
+        span = F.min("posted").alias("burst_start"), F.max("posted").alias("burst_end"), F.count("*").alias("postings")
+        found = firsts.dropna().withColumn("week", week_of("posted")).groupBy(*cell, half_hour).agg(*span)
         found = self.stage(found.drop("half_hour"), "found")
-        stored = self.output.read(before=number, matching=found.select("company"))
-        spans = found.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        stored = self.output.read(before=number, matching=found.select(*cell))
+        spans = _with_openings(found.unionByName(stored), *cell)
+        absorbed = spans.where("burst_start != opening").select(*self.output.keys).distinct()
+        self.output.update(_merged(spans, *cell), number, removed=absorbed)
 
-        in_time = Window.partitionBy("company").orderBy("burst_start", "is_new")
-        reached = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(seconds_between(reached, F.col("burst_start")) > BURST_GAP_SECONDS, F.lit(True))
-        spans = spans.withColumn("opening", F.when(opens, F.col("burst_start")))
-        spans = spans.withColumn("opening", F.max("opening").over(in_time))
 
-        merged = spans.groupBy("company", F.col("opening").alias("burst_start")).agg(
-            F.max("burst_end").alias("burst_end"), F.sum("postings").alias("postings"), F.max("is_new").alias("changed")
-        )
-        absorbed = spans.where("NOT is_new AND burst_start != opening")
-        self.output.update(merged.where("changed").drop("changed"), number, removed=absorbed)
+def _with_openings(spans: DataFrame, *by: str) -> DataFrame:
+    """Add ``opening``, the start of the run of spans that each belongs to."""
+    in_time = Window.partitionBy(*by).orderBy("burst_start")
+    reached = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(seconds_between(reached, F.col("burst_start")) > BURST_GAP_SECONDS, F.lit(True))
+    spans = spans.withColumn("opening", F.when(opens, F.col("burst_start")))
+    return spans.withColumn("opening", F.max("opening").over(in_time))
+
+
+def _merged(spans: DataFrame, *by: str) -> DataFrame:
+    runs = spans.groupBy(*by, F.col("opening").alias("burst_start"))
+    return runs.agg(F.max("burst_end").alias("burst_end"), F.sum("postings").alias("postings"))

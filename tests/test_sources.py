@@ -2,13 +2,14 @@
 
 import csv
 import json
+import os
 import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from postingmill.plans.ingest import ingest_files
+from postingmill.plans.ingest import ingest_files, with_starts
 from postingmill.quality.files import field_census
 from postingmill.schemas import CLEAN_FIELDS, JOBS, RAW_POSTINGS, TABLES
 from postingmill.sources import documents, landing
@@ -17,7 +18,7 @@ from postingmill.sources.csv_export import read_jobs_csv, write_jobs_csv
 from postingmill.sources.lookup_table import LookupTable
 from postingmill.sources.stores import AppendTable, KeyedTable, SnapshotTable
 from postingmill.sources.tables import read_table
-from tests.helpers import frame, in_any_order, plan_of, text_of, tuples
+from tests.helpers import frame, in_any_order, plan_of, settings, shuffled_columns, text_of, tuples
 
 AWKWARD = [" ", ",", '"', "\\", "\r", "\n", "\r\n", "\t", "#", "'", "a", "ß", "🌍", " ", "\ufeff", "\0", "null"]
 
@@ -100,10 +101,42 @@ def test_ingest_keeps_unknown_fields_in_arrival_order_and_sets_bad_files_aside(s
     ingest_files(files, str(tmp_path / "backup"), str(tmp_path / "bad"))
 
     lines = sorted(map(json.loads, text_of(tmp_path / "backup").splitlines()), key=lambda line: line["ingest_seq"])
-    assert [(line["ingest_seq"], line["record"]) for line in lines] == list(enumerate(first + second))
+    assert [line["record"] for line in lines] == first + second and len({line["ingest_seq"] for line in lines}) == 3
     assert tuples(spark.read.parquet(str(tmp_path / "bad")).select("file_id", "content")) == [(1, "<html>")]
 
 
+def test_numbers_stay_as_written_in_the_rows_and_the_backup(spark, tmp_path):
+    record = (
+        '{"job_id":4200179442.0,"applicant_count":12345678.5,"job_url":1e400,"company":{"a":[-0,1.50]},'
+        '"job_insights":[2E+3,"2.0"],"job_title":"say \\"1.0\\": 1.0,","unknown":-0.10}'
+    )
+    files = landed(spark, f"[ {record} ]", '[{1.5: "a number is no key"}]', '[{"a": 1.}]')
+    rows = ingest_files(files, str(tmp_path / "backup"), str(tmp_path / "bad"))
+    columns = ["job_id", "applicant_count", "job_url", "company", "job_insights", "job_title"]
+    expected = [("4200179442.0", "12345678.5", "1e400", '{"a":[-0,1.50]}', ["2E+3", "2.0"], 'say "1.0": 1.0,')]
+    assert tuples(rows.select(columns)) == expected
+    assert record in text_of(tmp_path / "backup")
+    assert tuples(read_backup(spark, str(tmp_path / "backup")).select(columns)) == expected
+
+
+def test_file_ids_at_both_ends_of_their_range_keep_their_order(spark, tmp_path):
+    ids = [-(2**63), 0, 2**63 - 1]
+    files = [(n, datetime(2025, 1, 1), json.dumps([{"job_id": n}, {"job_id": f"{n}b"}])) for n in reversed(ids)]
+    ingest_files(frame(spark, TABLES["landed_files"], files), str(tmp_path / "backup"), str(tmp_path / "bad"))
+    in_order = read_backup(spark, str(tmp_path / "backup")).orderBy("ingest_seq").select("job_id")
+    assert tuples(in_order) == [(f"{n}{suffix}",) for n in ids for suffix in ("", "b")]
+
+
+def test_files_are_ordered_by_time_and_name_without_shuffling_their_contents(spark, tmp_path):
+    for name, second in {"c": 1, "b": 2, "a": 2, "d": 3}.items():
+        (tmp_path / name).write_text(f'[{{"job_id": "{name}"}}]')
+        os.utime(tmp_path / name, (1_700_000_000 + second,) * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = with_starts(landing.parse_files(landing.read_landing_folder(spark, str(tmp_path))))
+        assert not shuffled_columns(numbered) and "records" in shuffled_columns(numbered.orderBy("start"))
+    assert [json.loads(row.records[0])["job_id"] for row in numbered.orderBy("start").collect()] == list("cabd")
+
+
 def test_a_document_reads_in_order_across_tasks_and_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(documents, "_LINES_PER_FILE", 7)
     lines = spark.range(100, numPartitions=4).selectExpr("if(id % 7 = 6, '', string(id)) AS line")
@@ -158,7 +191,6 @@ def test_a_snapshot_can_be_replaced_from_itself_in_bounded_space(spark, tmp_path
 
 def test_a_keyed_table_follows_a_dict_through_rewrites(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
-    table.rewrite_every = 3
     rng, state = random.Random(2), {}
     for number in range(8):
         *changed, removed = rng.sample([None, *range(5)], 3)
@@ -168,4 +200,20 @@ def test_a_keyed_table_follows_a_dict_through_rewrites(spark, tmp_path):
         table.update(rows, number, removed=frame(spark, "key int", [(removed,)]))
         assert in_any_order(table.read()) == in_any_order(state.items())
     assert in_any_order(table.read(before=7)) == in_any_order(previous.items())
-    assert len(list(tmp_path.glob("data-*"))) == 6
+    assert len(list(tmp_path.glob("data-*"))) <= 6
+
+
+def test_small_updates_and_lookups_neither_rewrite_nor_scan_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.update(spark.range(400_000, numPartitions=1).selectExpr("id", "id AS value"), 0)
+    history = sorted((tmp_path / "data-0").iterdir())
+    for number in range(1, 5):
+        table.update(frame(spark, "id bigint, value bigint", [(7, -number)]), number, removed=spark.range(8, 9))
+    assert sorted((tmp_path / "data-0").iterdir()) == history
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=frame(spark, "id bigint", [(7,), (8,), (399_999,)]))
+        assert sorted(tuples(found)) == [(7, -4), (399_999, 399_999)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 50_000

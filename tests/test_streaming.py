@@ -11,6 +11,7 @@ from postingmill.sources.landing import stream_landing_folder
 from postingmill.sources.tables import stream_table
 from postingmill.streaming import loading, queries, summaries
 from tests import made_up
+from tests.by_hand import at, completed
 from tests.helpers import assert_matches_definition, in_any_order, settings, stopping_after_commits, tuples
 
 IN_ARRIVAL_ORDER = [
@@ -79,10 +80,20 @@ def test_a_backlog_can_be_worked_off_one_file_per_batch(spark, tmp_path):
     tables = made_up.messy_tables(seed=4)
     for part in range(5):
         deliver(tmp_path, tables, part, 5)
-    job = loading.Cleaner(spark, str(tmp_path / "output"))
-    result = job.catch_up(stream_table(spark, str(tmp_path), "raw_postings", files_per_batch=1))
-    assert job.output.commits() == [0, 1, 2, 3, 4]
+    result = queries.stream_clean_postings(spark, str(tmp_path), output=str(tmp_path / "output"), files_per_batch=1)
+    assert loading.Cleaner(spark, str(tmp_path / "output")).output.commits() == [0, 1, 2, 3, 4]
     assert_matches_definition(result, queries.stream_clean_postings, tmp_path)
+    state = spark.read.format("statestore").load(str(tmp_path / "output/checkpoint"))
+    assert [kind for _, kind in state.select("key.*", "value.*").dtypes] == ["string", "bigint"]
+
+
+def test_a_late_posting_joins_bursts_across_the_turn_of_a_week(spark, tmp_path):
+    times = ["2025-01-05 23:00", "2025-01-05 23:30", "2025-01-06 00:30", "2025-01-06 01:00:01", "2025-01-06 00:00"]
+    raw = completed("raw_postings", [{"job_id": time, "company": "X", "posted_at": time} for time in times])
+    for part in range(2):
+        deliver(tmp_path, {"raw_postings": raw}, part, 2)
+    bursts = queries.stream_hiring_bursts(spark, str(tmp_path), files_per_batch=1)
+    assert tuples(bursts) == [("X", at(5, hours=23), at(6, minutes=30), 4)]
 
 
 def test_a_running_stream_picks_up_json_files_as_they_land(spark, tmp_path):
@@ -100,6 +111,7 @@ def test_a_running_stream_picks_up_json_files_as_they_land(spark, tmp_path):
         running.stop()
     assert in_any_order(job.read().select("position", "job_id")) == [(0, "1"), (1, "2")]
     assert tuples(job.quarantine.read().select("content")) == [('[{"job_id": 3}, {',)]
+    assert job.read().first().file_id < job.quarantine.read().first().file_id
 
 
 def test_only_records_of_unlogged_runs_keep_waiting(spark, messy_dir, tmp_path):
