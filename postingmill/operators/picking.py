@@ -40,6 +40,19 @@ def top_rows(
     return rows.orderBy(*order).limit(limit).withColumn("position", position)
 
 
+def leading_rows_each(rows: DataFrame, order: Sequence[str], limits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`leading_rows` where each group's rows carry its own ``limit``, one of those in ``limits``.
+
+    Only the groups with a large limit are sorted in full. The others are still trimmed before their shuffle.
+    """
+    is_short = F.col("limit") <= SHORT_LIST
+    longest_short, longest = limits.agg(F.max(F.when(is_short, F.col("limit"))), F.max("limit")).fillna(1).first()
+    ranked = top_rows(rows.where(is_short), order, longest_short, by)
+    if longest > SHORT_LIST:
+        ranked = ranked.unionByName(leading_rows(rows.where(~is_short), order, longest, by))
+    return ranked.where("position <= limit")
+
+
 def leading_rows(rows: DataFrame, order: Sequence[str], limit: int, by: Sequence[str]) -> DataFrame:
     """:func:`top_rows` for any limit. ``order`` is ascending and unique within a group."""
     if limit <= SHORT_LIST:

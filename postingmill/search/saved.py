@@ -8,8 +8,8 @@ from postingmill.functions.text import is_filled, none_if_empty
 from postingmill.functions.times import SECONDS_PER_DAY, latest, parse_iso, seconds_between
 from postingmill.market.counts import internships, job_count
 from postingmill.operators.phrases import join_contained
-from postingmill.operators.picking import leading_rows
-from postingmill.operators.skew import tiled_join
+from postingmill.operators.picking import leading_rows_each
+from postingmill.operators.skew import broadcast_or_lookup, lookup, tiled_join
 from postingmill.postings import first_records, identified
 from postingmill.search.selection import MAX_AGE_DAYS, MAX_RESULTS, ROLE_PHRASES
 from postingmill.workspace import materialize
@@ -17,6 +17,8 @@ from postingmill.workspace import materialize
 # Put in front of every lower-cased location, where it can't occur, to match searches without a location.
 _ANYWHERE = "ANYWHERE"
 
+_NEWEST_FIRST = ["age", "ingest_seq"]
+
 _CHOICE = pa.schema(
     {"step": pa.int32(), "phrase": pa.string(), "newly_covered": pa.int64(), "total_covered": pa.int64()}
 )
@@ -33,7 +35,8 @@ def newest_matches(raw: DataFrame, searches: DataFrame) -> DataFrame:
 
     Many searches share a phrase and a place, so postings are ranked once per such criterion, and each
     search takes only the head of its criteria's rankings. The work follows the size of the result and not
-    the number of pairs of search and matching posting.
+    the number of pairs of search and matching posting. A ranking is only as long and as old as its own searches
+    need, and titles are fetched for the final rows alone.
     """
     criteria = _with_phrase(searches).select(
         "search_id",
@@ -43,34 +46,36 @@ def newest_matches(raw: DataFrame, searches: DataFrame) -> DataFrame:
         F.coalesce("max_results", F.lit(MAX_RESULTS)).alias("limit"),
     )
     criteria = materialize(criteria.where("limit >= 1"))
-    longest_age, longest_list = criteria.agg(F.max("max_age"), F.max("limit")).fillna(1).first()
+    criterion = ["phrase", "place"]
+    demands = criteria.groupBy(*criterion).agg(F.max("max_age").alias("max_age"), F.max("limit").alias("limit"))
 
-    postings = (
+    postings = materialize(
         first_records(identified(raw), "job_title", "location", "posted_at")
         .select("job_id", "job_title", "location", "ingest_seq", parse_iso("posted_at").alias("posted_date"))
         .withColumn("age", seconds_between(F.col("posted_date"), latest(raw, "fetched_at")))
-        .where(F.col("age").between(0, longest_age))
+        .where(F.col("age").between(0, latest(criteria, "max_age")))
     )
     location = F.concat_ws("", F.lit(_ANYWHERE), F.lower("location"))
     hits = join_contained(postings, F.lower("job_title"), criteria.select("phrase").distinct())
-    hits = join_contained(hits, location, criteria.select("place").distinct()).drop("location")
+    hits = join_contained(hits, location, criteria.select("place").distinct())
+    hits = broadcast_or_lookup(hits.select(*criterion, *_NEWEST_FIRST), demands, criterion).where("age <= max_age")
 
     # Ranks are grouped into doubling tiers, so that a short list never joins the tail of a long ranking.
     def tier(rank: str) -> Column:
         return F.length(F.bin(rank))
 
-    newest_first = ["age", "ingest_seq"]
-    rankings = materialize(leading_rows(hits, newest_first, longest_list, ["phrase", "place"]))
+    rankings = materialize(leading_rows_each(hits, _NEWEST_FIRST, criteria, criterion).drop("limit", "max_age"))
     offered = rankings.withColumn("tier", tier("position"))
     wanted = criteria.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("limit"))))
     matches = (
-        tiled_join(wanted, offered, ["phrase", "place", "tier"])
+        tiled_join(wanted, offered, [*criterion, "tier"])
         .where("position <= limit AND age <= max_age")
-        .select("search_id", "limit", *newest_first, "job_id", "job_title", "posted_date")
+        .select("search_id", "limit", *_NEWEST_FIRST)
         .distinct()
     )
-    ranked = leading_rows(matches, newest_first, longest_list, ["search_id"])
-    return ranked.where("position <= limit").select("search_id", "position", "job_id", "job_title", "posted_date")
+    ranked = materialize(leading_rows_each(matches, _NEWEST_FIRST, criteria, ["search_id"]).drop("limit", "age"))
+    titled = lookup(ranked, postings, ["ingest_seq"])
+    return titled.select("search_id", "position", "job_id", "job_title", "posted_date")
 
 
 def phrase_yield(jobs: DataFrame, searches: DataFrame) -> DataFrame:
