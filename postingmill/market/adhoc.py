@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 def ask(jobs: DataFrame, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run Spark SQL in which the given rows are the table ``jobs`` and ``:name`` is a parameter's value.
 
-    The name holds for this statement only, so it doesn't hide a catalog table ``jobs`` afterwards.
+    The name holds for this statement only. Afterwards it means the table or view that it meant before.
     """
     spark = jobs.sparkSession
+    is_taken = spark.catalog.tableExists("jobs") and spark.catalog.getTable("jobs").isTemporary
+    callers_view = spark.table("jobs") if is_taken else None
     jobs.createOrReplaceTempView("jobs")
     try:
         return spark.sql(sql, args=dict(parameters or {}))
     finally:
         spark.catalog.dropTempView("jobs")
+        if callers_view is not None:
+            callers_view.createTempView("jobs")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postingmill.functions import fields
 from postingmill.functions.times import week_of
 from postingmill.operators.picking import top_rows
+from postingmill.workspace import materialize
 
 TOP_COMPANIES = 10
 TOP_CITIES = 15
@@ -90,9 +91,17 @@ def summary_stats(jobs: DataFrame, by: Sequence[str] = (), also: Sequence[Column
 
 def country_totals(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Postings, internships and remote jobs per country, in no particular order."""
-    return jobs.groupBy(*by, "country").agg(
-        job_count(), internships(), F.count_if("is_remote").alias("remote_jobs")
-    )
+    return jobs.groupBy(*by, "country").agg(job_count(), internships(), _remote_jobs())
+
+
+def employer_places(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same totals per company and city, with ``first_seq``, the first posting's arrival."""
+    totals = job_count(), internships(), _remote_jobs(), F.min("ingest_seq").alias("first_seq")
+    return jobs.groupBy(*by, "company", "city").agg(*totals)
+
+
+def _remote_jobs() -> Column:
+    return F.count_if("is_remote").alias("remote_jobs")
 
 
 def country_breakdown(jobs: DataFrame) -> DataFrame:
@@ -103,17 +112,23 @@ def country_breakdown(jobs: DataFrame) -> DataFrame:
 def top_companies_with_locations(
     jobs: DataFrame, limit: int = TOP_COMPANIES, by: Sequence[str] = (), width: int | None = None
 ) -> DataFrame:
-    """The top companies, unsorted, with ``locations``: their cities in order of first appearance.
+    """The top companies, unsorted, with ``locations``: their cities in order of first appearance."""
+    single = jobs.withColumns({"job_count": F.lit(1), "first_seq": F.col("ingest_seq")})
+    return top_companies_among(single, limit, by, width)
+
+
+def top_companies_among(places: DataFrame, limit: int, by: Sequence[str] = (), width: int | None = None) -> DataFrame:
+    """:func:`top_companies_with_locations` from :func:`employer_places`, or from finer totals like those.
 
     Cities are gathered for the top companies only. ``width`` cuts the text to that many characters.
     """
     # Wrapped in a struct, the null company joins like any other.
     keys = [*by, "employer"]
-    jobs = jobs.withColumn("employer", F.struct("company"))
-    top = top_rows(jobs.groupBy(*by, "company").agg(job_count()), rank_order("company"), limit, by)
-    top = top.withColumn("employer", F.struct("company"))
+    places = places.withColumn("employer", F.struct("company"))
+    totals = places.groupBy(*by, "company").agg(F.sum("job_count").alias("job_count"))
+    top = materialize(top_rows(totals, rank_order("company"), limit, by).withColumn("employer", F.struct("company")))
 
-    cities = jobs.where(F.isnotnull("city")).groupBy(*keys, "city").agg(F.min("ingest_seq").alias("first_seq"))
+    cities = places.where(F.isnotnull("city")).groupBy(*keys, "city").agg(F.min("first_seq").alias("first_seq"))
     cities = cities.join(top, keys, "left_semi")
     locations = F.array_join(F.sort_array(F.collect_list(F.struct("first_seq", "city")))["city"], ",")
     if width is not None:

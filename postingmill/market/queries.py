@@ -36,9 +36,9 @@ def jobs_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.per_country(_jobs(spark, data_dir))
 
 
-def jobs_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten companies with most postings."""
-    return counts.per_company(_jobs(spark, data_dir))
+def jobs_per_company(spark: SparkSession, data_dir: str, *, limit: int = counts.TOP_COMPANIES) -> DataFrame:
+    """The companies with most postings."""
+    return counts.per_company(_jobs(spark, data_dir), limit)
 
 
 def remote_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,9 @@ def remote_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.remote_ratio(_jobs(spark, data_dir))
 
 
-def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 cities with most postings over all countries."""
-    return counts.per_city(_jobs(spark, data_dir))
+def top_cities(spark: SparkSession, data_dir: str, *, limit: int = counts.TOP_CITIES) -> DataFrame:
+    """The cities with most postings over all countries."""
+    return counts.per_city(_jobs(spark, data_dir), limit=limit)
 
 
 def top_cities_in_country(
@@ -68,9 +68,9 @@ def country_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.country_breakdown(_jobs(spark, data_dir))
 
 
-def top_companies_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten companies with most postings and all cities they hire in."""
-    return counts.top_companies_with_locations(_jobs(spark, data_dir)).orderBy(*counts.rank_order("company"))
+def top_companies_locations(spark: SparkSession, data_dir: str, *, limit: int = counts.TOP_COMPANIES) -> DataFrame:
+    """The companies with most postings and all cities they hire in."""
+    return counts.top_companies_with_locations(_jobs(spark, data_dir), limit).orderBy(*counts.rank_order("company"))
 
 
 def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,9 @@ def internship_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.internships(_jobs(spark, data_dir))
 
 
-def newest_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 newest postings."""
-    return listings.newest(_jobs(spark, data_dir))
+def newest_opportunities(spark: SparkSession, data_dir: str, *, limit: int = listings.NEWEST_SHOWN) -> DataFrame:
+    """The newest postings."""
+    return listings.newest(_jobs(spark, data_dir), limit)
 
 
 def low_competition_jobs(

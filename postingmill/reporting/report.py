@@ -18,6 +18,7 @@ from postingmill.market import counts, listings
 from postingmill.operators import ordered
 from postingmill.reporting import markdown
 from postingmill.sources.documents import read_document, write_document
+from postingmill.workspace import materialize
 
 # The report's sections in reading order, with their headings.
 HEADINGS = {
@@ -33,7 +34,7 @@ INTERNSHIP_COUNT_LINE = "Found **%s internship positions**:"
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """What a report says about itself and how it treats applicant counts.
+    """What a report says about itself, how long its rankings are and how it treats applicant counts.
 
     ``counts_as_text`` averages and ranks applicant counts the way a loosely typed database does, for
     comparison with old reports.
@@ -45,6 +46,8 @@ class ReportOptions:
     max_applicants: int = LOW_COMPETITION_LIMIT
     with_links: bool = True
     counts_as_text: bool = False
+    top_companies: int = counts.TOP_COMPANIES
+    newest_postings: int = listings.NEWEST_SHOWN
 
 
 def write_report(jobs: DataFrame, path: str, options: ReportOptions | None = None) -> str:
@@ -65,7 +68,8 @@ def report_figures(jobs: DataFrame, options: ReportOptions, by: Sequence[str] =
 
 def report_lines(jobs: DataFrame, figures: DataFrame, options: ReportOptions, by: Sequence[str] = ()) -> DataFrame:
     """The unsorted lines of one report per row of ``figures``. ``by`` tells the reports apart."""
-    return _union([_fixed_lines(figures, options, by), ranking_lines(jobs, by), listing_lines(jobs, options, by)])
+    rankings = ranking_lines(jobs, options.top_companies, by)
+    return _union([_fixed_lines(figures, options, by), rankings, listing_lines(jobs, options, by)])
 
 
 def in_reading_order(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,10 +83,12 @@ def statistic_lines(figures: DataFrame) -> DataFrame:
     return _table_rows(rows, "statistics", F.col("text"), (), step=F.col("index"))
 
 
-def ranking_lines(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The data rows of the country and company tables."""
-    countries = counts.country_totals(jobs, by)
-    companies = counts.top_companies_with_locations(jobs, by=by, width=markdown.LOCATIONS_WIDTH)
+def ranking_lines(jobs: DataFrame, top_companies: int = counts.TOP_COMPANIES, by: Sequence[str] = ()) -> DataFrame:
+    """The data rows of the country and company tables, both from one pass over the jobs."""
+    places = materialize(counts.employer_places(jobs, [*by, "country"]))
+    sums = (F.sum(name).alias(name) for name in ("job_count", "internships", "remote_jobs"))
+    countries = places.groupBy(*by, "country").agg(*sums)
+    companies = counts.top_companies_among(places, top_companies, by, markdown.LOCATIONS_WIDTH)
     size = F.col("job_count")
     return _union(
         [
@@ -97,7 +103,7 @@ def listing_lines(jobs: DataFrame, options: ReportOptions, by: Sequence[str] = (
     line, as_text = markdown.posting_row(options.with_links), options.counts_as_text
     recency = epoch_micros(F.col("posted_date"))
     little_contested = listings.low_competition(jobs, options.max_applicants, as_text=as_text, by=by)
-    newest = listings.newest(jobs, as_text=as_text, by=by)
+    newest = listings.newest(jobs, options.newest_postings, as_text=as_text, by=by)
     return _union(
         [
             _table_rows(jobs.where("is_internship"), "internships", line, by, weight=recency, step=F.col("ingest_seq")),

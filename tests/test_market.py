@@ -57,6 +57,15 @@ def test_a_parameter_never_becomes_sql_and_the_name_is_released(spark, jobs_with
     assert not any(table.isTemporary for table in spark.catalog.listTables(pattern="jobs"))
 
 
+def test_a_callers_own_view_survives_a_question(spark, jobs_with):
+    spark.range(3).createTempView("jobs")
+    try:
+        assert tuples(ask(jobs_with(country=["Germany"]), "SELECT count(*) FROM jobs")) == [(1,)]
+        assert spark.table("jobs").count() == 3
+    finally:
+        spark.catalog.dropTempView("jobs")
+
+
 def test_a_search_includes_both_ends_of_its_period(spark):
     times = ["2025-01-02 23:59:59", "2025-01-03", "2025-01-10T00:00:00+05:00", "2025-01-10 00:00:01", "yesterday"]
     records = [{"ingest_seq": seq, "job_title": "BUYER", "posted_at": time} for seq, time in enumerate(times)]

@@ -2,13 +2,16 @@
 
 import pytest
 
+from postingmill.employers.queries import company_group_rollup
 from postingmill.market import queries as market
 from postingmill.operators.broadcasting import MAX_BROADCAST_BYTES_SETTING
 from postingmill.postings import clean
-from postingmill.search.queries import search_phrase_yield
+from postingmill.reporting import report
+from postingmill.search import saved
+from postingmill.search.queries import saved_search_matches, search_phrase_yield
 from postingmill.sources.stores import AppendTable
 from postingmill.sources.tables import read_table
-from tests.helpers import AS_IF_LARGE, plan_of, settings
+from tests.helpers import AS_IF_LARGE, plan_of, recording, settings
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, messy_dir):
@@ -51,3 +54,27 @@ def test_a_batch_of_keys_is_broadcast_to_a_stored_table_only_while_it_is_small(s
     with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
         assert "BroadcastHashJoin" in plan_of(table.read(matching=spark.range(10)))
         assert "Broadcast" not in plan_of(table.read(matching=spark.range(100)))
+
+
+def test_one_huge_limit_leaves_the_other_searches_trimmed_before_their_shuffle(answer):
+    raw = [{"job_id": "1", "job_title": "ab", "posted_at": "2025-01-05"}]
+    searches = [{"phrases": ["a"], "max_results": 7}, {"phrases": ["b"], "max_results": 1_000_000}]
+    with recording(saved, "leading_rows_each") as calls:
+        assert len(answer(saved_search_matches, raw_postings=raw, saved_searches=searches)) == 2
+    assert [", 7, Partial" in plan_of(ranking) for *_, ranking in calls] == [True, True]
+    assert not any("job_title" in ranking.columns for *_, ranking in calls)
+
+
+def test_the_report_reads_the_jobs_five_times(spark, messy_dir):
+    jobs, options = read_table(spark, messy_dir, "stored_jobs"), report.ReportOptions()
+    with recording(report, "materialize") as ahead:
+        lines = report.report_lines(jobs, report.report_figures(jobs, options), options)
+    assert sum(plan_of(rows).count("ReadSchema") for rows in [lines, *(call[0] for call in ahead)]) == 5
+
+
+def test_a_small_table_of_owners_is_walked_in_few_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "owners")
+    company_group_rollup(spark, sample_dir).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("owners")) <= 32
