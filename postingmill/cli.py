@@ -4,13 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postingmill.catalog import all_queries
 from postingmill.market.adhoc import ask
+from postingmill.plans.history_table import HistoryTable
 from postingmill.plans.jobs_table import JobsTable
-from postingmill.plans.weekly import Outputs, analyze, rebuild_from_backup, run_weekly
+from postingmill.plans.weekly import TABLE_NAME, Outputs, analyze, rebuild_from_backup, run_weekly
 from postingmill.reporting.per_search import read_search_report
 from postingmill.reporting.report import ReportOptions, write_report
 from postingmill.session import build_session
@@ -31,6 +33,18 @@ def rebuild(spark: SparkSession, output: str) -> None:
     _show_analysis(rebuild_from_backup(spark, Outputs.under(output)))
 
 
+def define(spark: SparkSession, output: str) -> None:
+    """Create an empty catalog table "jobs" ahead of the first weekly run, unless there is one."""
+    JobsTable(spark, Outputs.under(output).table, TABLE_NAME).define()
+
+
+def backfill(spark: SparkSession, archive: str, output: str, *, weeks: Sequence[str] = ()) -> DataFrame:
+    """Load some or all of the CSV exports in an archive's folders week=YYYY-MM-DD into the history table."""
+    table = HistoryTable(spark, f"{output}/history")
+    table.load(archive, [date.fromisoformat(week) for week in weeks] or None)
+    return table.read()
+
+
 def report(
     spark: SparkSession,
     output: str,
@@ -38,10 +52,13 @@ def report(
     title: str = ReportOptions.title,
     introduction: str = ReportOptions.introduction,
     max_applicants: int = ReportOptions.max_applicants,
+    top_companies: int = ReportOptions.top_companies,
+    newest_postings: int = ReportOptions.newest_postings,
     links: bool = True,
 ) -> None:
     """Write the report of a weekly run again, from its jobs table."""
-    options = ReportOptions(title, introduction, max_applicants=max_applicants, with_links=links)
+    limits = {"max_applicants": max_applicants, "top_companies": top_companies, "newest_postings": newest_postings}
+    options = ReportOptions(title, introduction, with_links=links, **limits)
     print(write_report(_loaded_jobs(spark, output), Outputs.under(output).report, options))
 
 
@@ -83,7 +100,7 @@ def _show_analysis(jobs: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postingmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (weekly, rebuild, report, sql, search_report, *all_queries().values()):
+    for function in (weekly, rebuild, define, backfill, report, sql, search_report, *all_queries().values()):
         summary = inspect.getdoc(function)
         _add_arguments(commands.add_parser(function.__name__, help=summary, description=summary), function)
     return parser

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.functions.text import is_filled, squashed, word_set
@@ -14,13 +14,18 @@ from postingmill.workspace import materialize
 
 REWORDING_SIMILARITY = Fraction(4, 5)
 
+_VACANCY_FIELDS = ["company", "job_title", "location"]
+
+
+def vacancy() -> Column:
+    """Company, title and location up to case and white space. They name a ``vacancy`` only if all are filled."""
+    return F.array(*map(squashed, _VACANCY_FIELDS)).alias("vacancy")
+
 
 def exact_reposts(raw: DataFrame) -> DataFrame:
-    """Every posting that repeats an earlier one's company, title and location, up to case and white space."""
-    compared = ["company", "job_title", "location"]
-    vacancy = F.array(*map(squashed, compared)).alias("vacancy")
-    postings = first_records(identified(raw), "fetched_at", *compared)
-    postings = materialize(postings.select("job_id", *FETCH_ORDER, vacancy))
+    """Every posting that repeats an earlier one's :func:`vacancy`."""
+    postings = first_records(identified(raw), "fetched_at", *_VACANCY_FIELDS)
+    postings = materialize(postings.select("job_id", *FETCH_ORDER, vacancy()))
     in_sequence = ordered.scan(
         postings.where(F.forall("vacancy", is_filled)),
         ["vacancy"],

@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.lifecycle.vacancies import VACANCIES, open_vacancies
 from postingmill.market.counts import country_breakdown, rank_order
 from postingmill.plans import weekly
+from postingmill.plans.employer_table import EmployerTable
 from postingmill.plans.ingest import ingest_files
 from postingmill.plans.jobs_table import RETENTION_DAYS, JobsTable
 from postingmill.plans.search_snapshots import SearchSnapshots
 from postingmill.postings import clean
-from postingmill.reporting.report import read_outline, write_report
+from postingmill.reporting.report import ReportOptions, read_outline, write_report
 from postingmill.search import selection
 from postingmill.sources.backup import backup_postings
 from postingmill.sources.csv_export import read_jobs_csv, write_jobs_csv
+from postingmill.sources.stores import SnapshotTable
 from postingmill.sources.tables import read_table, read_tables
 from postingmill.workspace import fresh_folder, materialize
 
@@ -126,3 +129,27 @@ def rerun_from_backup(spark: SparkSession, data_dir: str, *, output: str = "") -
     outputs = _outputs(spark, output)
     backup_postings(read_table(spark, data_dir, "raw_postings"), outputs.backup)
     return country_breakdown(weekly.rebuild_from_backup(spark, outputs))
+
+
+def open_vacancies_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str = "",
+    top_companies: int = ReportOptions.top_companies,
+    newest_postings: int = ReportOptions.newest_postings,
+) -> DataFrame:
+    """Replace the table of vacancies that are still open, each shown once, and write their report."""
+    folder = output or fresh_folder(spark, "load")
+    table = SnapshotTable(spark, f"{folder}/vacancies", VACANCIES)
+    table.replace(open_vacancies(*read_tables(spark, data_dir, "raw_postings", "posting_reviews")))
+    options = ReportOptions(top_companies=top_companies, newest_postings=newest_postings)
+    write_report(table.read(), f"{folder}/vacancy_report", options)
+    return table.read()
+
+
+def load_employer_details(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+    """Merge the company details of newly landed files into the employer table."""
+    table = EmployerTable(spark, f"{output or fresh_folder(spark, 'load')}/employers")
+    table.merge(read_table(spark, data_dir, "landed_files"))
+    return table.read()

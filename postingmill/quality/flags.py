@@ -8,6 +8,13 @@ from postingmill.functions.text import words
 from postingmill.postings import first_records, identified
 
 
+def review_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per reviewed ``job_id`` the majority ``verdict``, null on a tie. Identical review rows count once."""
+    lead = F.sum(F.when(F.col("real_internship"), 1).otherwise(-1))
+    usable = reviews.where(F.isnotnull("real_internship")).distinct()
+    return usable.groupBy("job_id").agg(F.when(lead != 0, lead > 0).alias("verdict"))
+
+
 def internship_flag_audit(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per title word that set off the rule: its postings, those with a majority verdict, and true ones.
 
@@ -15,14 +22,12 @@ def internship_flag_audit(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     trigger_word = F.get(F.filter(words("job_title"), is_internship), 0)
     titles = first_records(identified(raw), "job_title").select("job_id", trigger_word.alias("trigger_word"))
-    vote = F.when(F.col("real_internship"), 1).otherwise(-1)
-    votes = reviews.where(F.isnotnull("real_internship")).distinct().groupBy("job_id").agg(F.sum(vote).alias("lead"))
     return (
-        titles.join(votes, "job_id", "left")
+        titles.join(review_verdicts(reviews), "job_id", "left")
         .groupBy("trigger_word")
         .agg(
             F.count("*").alias("postings"),
-            F.count_if(F.col("lead") != 0).alias("reviewed"),
-            F.count_if(F.col("lead") > 0).alias("confirmed"),
+            F.count("verdict").alias("reviewed"),
+            F.count_if("verdict").alias("confirmed"),
         )
     )

@@ -1,5 +1,7 @@
 """The clean CSV export: UTF-8, a header in each file, quotes where needed and doubled inside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,18 @@ _DIALECT = {
 }
 
 
-def write_jobs_csv(jobs: DataFrame, path: str) -> None:
-    """Overwrite the export. Flags read True or False, and null and empty text both give an empty field."""
+def write_jobs_csv(jobs: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Overwrite the export. Flags read True or False, and null and empty text both give an empty field.
+
+    With ``by``, each value of those columns gets an export of its own in a subfolder ``column=value``.
+    """
     as_text = {flag: F.when(F.col(flag), "True").otherwise("False") for flag in ("is_internship", "is_remote")}
     as_text["posted_date"] = to_the_second(F.col("posted_date"))
-    export = jobs.withColumns(as_text).select(*CLEAN_FIELDS.names)
-    overwriting(export, path).save(format="csv", emptyValue="", **_DIALECT)
+    export = jobs.withColumns(as_text).select(*by, *CLEAN_FIELDS.names)
+    overwriting(export, path).partitionBy(*by).save(format="csv", emptyValue="", **_DIALECT)
 
 
-def read_jobs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each field of an export, null where it is empty."""
+def read_jobs_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The text of each field of one export or several, null where it is empty."""
     schema = ", ".join(f"{name} string" for name in CLEAN_FIELDS.names)
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(path)

@@ -1,21 +1,37 @@
 """Cleaning and the load jobs: repeats, stops and any order of batches."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from postingmill.plans import queries, weekly
+from postingmill.plans.employer_table import EmployerTable
+from postingmill.plans.history_table import HistoryTable
 from postingmill.plans.jobs_table import JobsTable
 from postingmill.plans.search_snapshots import SearchSnapshots
 from postingmill.postings import clean
-from postingmill.reporting.report import ReportOptions
+from postingmill.reporting.queries import markdown_report
+from postingmill.reporting.report import ReportOptions, read_outline
 from postingmill.schemas import JOBS, RAW_POSTINGS, TABLES
-from postingmill.sources.backup import backup_postings
+from postingmill.sources.backup import backup_postings, read_backup
+from postingmill.sources.csv_export import read_jobs_csv, write_jobs_csv
 from postingmill.sources.tables import read_table, read_tables
-from tests.helpers import Stop, assert_matches_definition, frame, in_any_order, stopping_after_commits, text_of, tuples
+from tests.helpers import (
+    Stop,
+    assert_matches_definition,
+    frame,
+    in_any_order,
+    plan_of,
+    recording,
+    settings,
+    shuffled_columns,
+    stopping_after_commits,
+    text_of,
+    tuples,
+)
 
 
 def test_cleaning_names_the_required_columns_that_are_absent(spark):
@@ -135,3 +151,131 @@ def test_a_backup_that_was_cut_short_never_replaces_the_table(spark, messy_dir,
     with pytest.raises(FileNotFoundError, match="no complete backup"):
         weekly.rebuild_from_backup(spark, outputs)
     assert table.read().count() == stored.count()
+
+
+@pytest.mark.parametrize("damage", [lambda line: line[:-9] + "\n", lambda line: ""], ids=["cut_line", "lost_line"])
+def test_a_damaged_backup_never_replaces_the_table(spark, messy_dir, tmp_path, damage):
+    raw, stored = read_tables(spark, messy_dir, "raw_postings", "stored_jobs")
+    outputs = weekly.Outputs.under(str(tmp_path))
+    table = JobsTable(spark, outputs.table)
+    table.replace(stored)
+    backup_postings(raw.limit(5), str(tmp_path / "sound"))
+    # A copy of the backup, damaged on purpose.
+    first, others = text_of(tmp_path / "sound").split("\n", 1)
+    (tmp_path / "raw_backup").mkdir()
+    (tmp_path / "raw_backup/part-0.json").write_text(damage(first) + others)
+    (tmp_path / "raw_backup" / next((tmp_path / "sound").glob("_COMPLETE*")).name).touch()
+    with pytest.raises(Exception, match="is damaged"):
+        weekly.rebuild_from_backup(spark, outputs)
+    assert table.read().count() == stored.count()
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "TABLE {name} USING parquet PARTITIONED BY (is_remote) AS SELECT *",
+        "TABLE {name} USING parquet AS SELECT *",
+        "TABLE {name} USING parquet PARTITIONED BY (ingest_seq) LOCATION '{folder}' AS SELECT *",
+        "TABLE {name} USING parquet LOCATION '{folder}' AS SELECT job_id, 1 AS applicant_count",
+        "TABLE {name} USING json LOCATION '{folder}' AS SELECT *",
+        "VIEW {name} AS SELECT *",
+    ],
+)
+def test_a_load_replaces_rows_and_columns_of_any_earlier_table(spark, messy_dir, tmp_path, definition):
+    name, jobs = tmp_path.name, read_table(spark, messy_dir, "stored_jobs").where("ingest_seq > 100")
+    source = f"parquet.`{messy_dir}/stored_jobs.parquet` WHERE ingest_seq < -15"
+    spark.sql(f"CREATE {definition.format(name=name, folder=tmp_path / 'theirs')} FROM {source}")
+    JobsTable(spark, str(tmp_path / "table"), name).replace(jobs)
+    assert spark.table(name).dtypes == jobs.dtypes and in_any_order(spark.table(name)) == in_any_order(jobs)
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+    set_aside = [spark.table(table.name).count() for table in spark.catalog.listTables(pattern=f"{name}_replaced_*")]
+    assert set_aside == ([] if "LOCATION" in definition or "VIEW" in definition else [3])
+
+
+def test_a_load_that_a_temporary_view_would_hide_fails_before_it_writes(spark, tmp_path):
+    spark.range(1).createTempView("hidden_jobs")
+    table = JobsTable(spark, str(tmp_path), "hidden_jobs")
+    with pytest.raises(ValueError, match="temporary view"):
+        table.replace(frame(spark, JOBS, []))
+    assert not table.exists()
+
+
+def test_defining_creates_an_empty_table_only_if_there_is_none(spark, messy_dir, tmp_path):
+    jobs, table = read_table(spark, messy_dir, "stored_jobs"), JobsTable(spark, str(tmp_path), "defined_jobs")
+    table.define()
+    assert spark.table("defined_jobs").dtypes == jobs.dtypes and spark.table("defined_jobs").isEmpty()
+    table.replace(jobs)
+    table.define()
+    assert spark.table("defined_jobs").count() == jobs.count()
+
+
+def test_a_small_merge_joins_the_stored_rows_once_and_never_shuffles_them(spark, messy_dir, tmp_path):
+    raw, stored = read_tables(spark, messy_dir, "raw_postings", "stored_jobs")
+    table = JobsTable(spark, str(tmp_path))
+    table.replace(stored)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recording(table, "_publish") as published:
+        for _ in range(2):
+            table.merge(raw.where("ingest_seq < 0"))
+        ((rows, _),) = published
+        assert not shuffled_columns(rows) and plan_of(rows).count("ReadSchema") == 1
+
+
+def test_side_outputs_hold_what_the_queries_return(spark, messy_dir, tmp_path):
+    outputs, key = weekly.Outputs.under(str(tmp_path)), ["job_id", "title", "company", "url"]
+    cleaned = queries.clean_postings(spark, messy_dir, output=str(tmp_path))
+    exported = read_jobs_csv(spark, outputs.csv)
+    assert in_any_order(exported.select(key).fillna("")) == in_any_order(cleaned.select(key).fillna(""))
+
+    fetched = queries.fetch_search_postings(spark, messy_dir, output=str(tmp_path))
+    assert in_any_order(read_backup(spark, outputs.backup).select(fetched.columns)) == in_any_order(fetched) != []
+
+    queries.analyze_and_report(spark, messy_dir, output=str(tmp_path))
+    assert_matches_definition(read_outline(spark, outputs.report).drop("section"), markdown_report, messy_dir)
+
+
+def test_employer_details_do_not_depend_on_how_files_are_merged(spark, tmp_path):
+    contents = [
+        '[{"company": "A", "company_details": {"industry": "Old", "followers": 1}},'
+        ' {"company": "\\u0041", "company_details": {"industry": 1, "industry": "I\\"T", "followers": -2}}]',
+        '[{"company": "A", "company_details": {"industry": "", "followers": 3.0}},'
+        ' {"company": "A", "company_details": {"industry": "Lost", "industry": null, "followers": "4"}},'
+        ' {"company": "B", "company_details": {"followers": 9223372036854775808, "x": {"industry": "Nested"}}}]',
+        '[{"company": "A", "company_details": "{}"}, {"company": "A", "company_details": [{}]},'
+        ' {"company": 7, "company_details": {}}, {"company": "", "company_details": {}}]',
+        '[{"company": "A", "company_details": {',
+    ]
+    landed = [(number, datetime(2025, 1, 9 - number), text) for number, text in enumerate(contents)]
+    files = frame(spark, TABLES["landed_files"], landed)
+    table = EmployerTable(spark, str(tmp_path))
+    with stopping_after_commits(1), pytest.raises(Stop):
+        table.merge(files)
+    for batch in ("file_id > 0", "file_id < 2"):
+        table.merge(files.where(batch))
+    assert in_any_order(table.read()) == [
+        ("A", 'I"T', -2, 4, datetime(2025, 1, 9)),
+        ("B", None, None, 1, datetime(2025, 1, 8)),
+    ]
+    assert tuples(table.quarantine.read().select("file_id")) == [(3,)]
+
+
+def test_loading_a_week_again_replaces_only_that_week(spark, tmp_path):
+    weeks, archive = [date(2025, 1, day) for day in (6, 13, 20)], str(tmp_path / "archive")
+    table = HistoryTable(spark, str(tmp_path / "history"))
+
+    def export(week: date, *titles: str) -> None:
+        posted = datetime(2025, 3, 30, 2, 30, 0, 5)
+        jobs = [{"job_id": "007", "title": title, "posted_date": posted, "is_remote": True} for title in titles]
+        write_jobs_csv(frame(spark, JOBS, jobs), f"{archive}/week={week}")
+
+    for week in weeks:
+        export(week, "null", "")
+    table.load(archive)
+    export(weeks[0], "not loaded again")
+    export(weeks[1], ' a,"b"\n')
+    export(weeks[2])
+    table.load(archive, weeks[1:])
+    assert in_any_order(table.read().select("week", "title")) == in_any_order(
+        [(weeks[0], "null"), (weeks[0], None), (weeks[1], ' a,"b"\n')]
+    )
+    typed = table.read().select("job_id", "posted_date", "is_internship", "is_remote").distinct()
+    assert tuples(typed) == [("007", datetime(2025, 3, 30, 2, 30), False, True)]
