@@ -1,12 +1,11 @@
-"""The tables of a corpus, and the joins that bring results back to its documents."""
+"""The tables of a corpus, and the expressions and the join that its operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingmill.operators.broadcasting import broadcast_if_small, fits_broadcast, never_broadcast, size_in_bytes
-from postingmill.operators.skew import lookup
+from postingmill.operators.broadcasting import broadcast_if_small
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,11 +45,3 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``key`` is not in the one-column table ``unwanted``."""
     name = unused_name(docs, "unwanted")
     return docs.join(broadcast_if_small(unwanted.distinct().toDF(name)), key == F.col(name), "left_anti")
-
-
-def join_table(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join that broadcasts ``table`` if its measured size allows, and otherwise salts the facts' hot keys."""
-    (size,) = table.agg(size_in_bytes(table)).first()
-    if fits_broadcast(facts.sparkSession, size):
-        return facts.join(F.broadcast(table), list(keys), how)
-    return lookup(facts, never_broadcast(table), keys, how)

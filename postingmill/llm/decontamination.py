@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import document_key, join_table, let, text_or_empty, without
+from postingmill.llm.corpus import document_key, let, text_or_empty, without
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.workspace import materialize
 
 # Words are separated by ASCII white space, controls and punctuation, and only A to Z are lower-cased.
@@ -80,12 +81,13 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, passage_words: int, gram_wor
 
     texts = docs.select(document_key().alias("key"), "text")
     scanned = materialize(_scan(texts, passages, spans, gram_words))
-    found = join_table(_extend(texts, scanned), passages.select("passage", "item_id").distinct(), ["passage"])
+    owners = passages.select("passage", "item_id").distinct()
+    found = broadcast_or_lookup(_extend(texts, scanned), owners, ["passage"])
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
     totals = found.groupBy("key").agg(
         F.size(F.array_distinct(covered)).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items")
     )
-    return join_table(scanned.where(F.isnotnull("n_words")), materialize(totals), ["key"], "left").select(
+    return broadcast_or_lookup(scanned.where(F.isnotnull("n_words")), materialize(totals), ["key"], "left").select(
         "key",
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -121,7 +123,7 @@ def _scan(texts: DataFrame, passages: DataFrame, spans: list[int], gram_words: i
         return F.concat(F.array(count), *(winnow(words, span, gram_words) for span in spans))
 
     shapes = passages.groupBy("fingerprint").agg(F.collect_set(F.struct("offset", "length")).alias("shapes"))
-    grams = join_table(texts.select("key", F.inline(let(_words(), entries))), shapes, ["fingerprint"], "left")
+    grams = broadcast_or_lookup(texts.select("key", F.inline(let(_words(), entries))), shapes, ["fingerprint"], "left")
     is_count = F.isnull("fingerprint")
     return grams.where(is_count | F.isnotnull("shapes")).select(
         "key", F.when(is_count, F.col("position")).alias("n_words"), "position", "shapes"
@@ -138,7 +140,7 @@ def _extend(texts: DataFrame, scanned: DataFrame) -> DataFrame:
         inside = F.filter("candidates", lambda own: own.start + own.length <= F.size(words))
         return F.transform(inside, lambda own: own.withField("passage", _passage(words, own.start, own.length)))
 
-    return join_table(texts, candidates, ["key"]).select("key", F.inline(let(_words(), cut)))
+    return broadcast_or_lookup(texts, candidates, ["key"]).select("key", F.inline(let(_words(), cut)))
 
 
 def _words() -> Column:

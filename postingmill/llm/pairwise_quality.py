@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import join_table, utf8
+from postingmill.llm.corpus import utf8
 from postingmill.llm.tasks import map_rows
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.workspace import materialize
 
 _BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*<>|~^=+_\\{}[]", "\n"]
@@ -80,7 +81,7 @@ def rank_documents(docs: DataFrame, preferences: DataFrame, max_pairs: int = 160
     pairs = materialize(_bounded_sample(pairs, max_pairs))
     compared = materialize(pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct())
     examples = (
-        join_table(features, compared, ["doc_id"], "left_semi")
+        broadcast_or_lookup(features, compared, ["doc_id"], "left_semi")
         .groupBy("doc_id")
         .agg(*(F.avg(F.col("x")[i]).alias(f"x{i}") for i in range(size)))
         .toArrow()

@@ -7,8 +7,9 @@ transformed statistics, and is rejected if that lies far from the robust bulk of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import document_key, join_table, let, text_or_empty, without
+from postingmill.llm.corpus import document_key, let, text_or_empty, without
 from postingmill.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.workspace import materialize
 
 MIN_WORDS = 50
@@ -92,7 +93,8 @@ def _judged(docs: DataFrame, coverage: float, min_group: int) -> DataFrame:
     sizes = materialize(measured.groupBy("group").agg(F.count("x").alias("size")).where(F.col("size") < min_group))
     if not sizes.isEmpty():
         group = F.when(F.isnull("size"), F.col("group")).otherwise(F.col("pool"))
-        measured = materialize(join_table(measured, sizes, ["group"], "left").withColumn("group", group).drop("size"))
+        sized = broadcast_or_lookup(measured, sizes, ["group"], "left")
+        measured = materialize(sized.withColumn("group", group).drop("size"))
 
     placed = RobustCovariance(list(FEATURES.values())).with_distances(measured)
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(coverage, len(FEATURES)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.operators.broadcasting import fits_broadcast, never_broadcast
-from postingmill.operators.skew import hot_keys, salted_join
+from postingmill.operators.skew import key_spread, salted_join
 from postingmill.workspace import materialize
 
 _RINGS_PER_LOG_UNIT = 32
@@ -77,8 +77,8 @@ class RobustCovariance:
         estimate_bytes = 8 * (len(self.floors) + 2) ** 2
         if fits_broadcast(rows.sparkSession, groups * _STARTS * estimate_bytes):
             return lambda points, estimates: points.join(F.broadcast(estimates), "group", "left")
-        is_hot = hot_keys(rows, ["group"])
-        return lambda points, estimates: salted_join(points, never_broadcast(estimates), ["group"], is_hot, "left")
+        spread = key_spread(rows, ["group"])
+        return lambda points, estimates: salted_join(points, never_broadcast(estimates), ["group"], spread, "left")
 
     def _starts(self, points: DataFrame) -> DataFrame:
         # Rounding to a tenth of the floor leaves the exact median few distinct values to hold.

@@ -4,6 +4,7 @@ Exact copies collapse into one fingerprint first. The distinct ones meet in buck
 some of their bits, chosen so that any two within the radius share a bucket, and are compared there bit-sliced.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.llm.bit_slices import BITS, close_pairs
-from postingmill.llm.corpus import document_key, join_table, unused_name, utf8, without
+from postingmill.llm.corpus import document_key, unused_name, utf8, without
 from postingmill.llm.tasks import map_rows
 from postingmill.operators.broadcasting import broadcast_if_small
 from postingmill.operators.components import connected_components
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.workspace import materialize
 
 _SEED = 42
-_MAX_DISTANCE = 7
+_MAX_DISTANCE = 6
+_MIN_BUCKET = 2**_MAX_DISTANCE
 _SHINGLES_AT_ONCE = 50_000
 _ROWS_AT_ONCE = 4_096
 
@@ -83,19 +86,20 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, max_bucket: in
     A bucket of over ``max_bucket`` fingerprints is divided again on the bits it has not fixed, in the same lossless
     way, until all are small. Each task returns a spanning forest rather than its pairs.
     """
-    if not 0 <= max_distance <= _MAX_DISTANCE or max_bucket < 2 ** (max_distance + 1):
-        raise ValueError(f"Need 0 <= max_distance <= {_MAX_DISTANCE} and max_bucket >= 2 ** (max_distance + 1).")
+    if not 0 <= max_distance <= _MAX_DISTANCE or max_bucket < _MIN_BUCKET:
+        raise ValueError(f"Need 0 <= max_distance <= {_MAX_DISTANCE} and max_bucket >= {_MIN_BUCKET}.")
     bucket = ["mask", "bits"]
     pending, masks, small = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], None
     while masks:
-        finer = F.create_map(*(F.lit(part) for mask in masks for part in (mask, _finer_masks(mask, max_distance))))
-        dealt = pending.select("fingerprint", F.explode(finer.cast("map<long,array<long>>")[F.col("mask")]).alias("mask"))
+        divisions = json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks})
+        finer = F.from_json(F.lit(divisions), "map<string,array<long>>").cast("map<long,array<long>>")[F.col("mask")]
+        dealt = pending.select("fingerprint", F.explode(finer).alias("mask"))
         dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(dealt.groupBy(*bucket).count().where(F.col("count") > max_bucket).select(*bucket))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
-            pending = materialize(join_table(dealt, crowded, bucket, "left_semi"))
-            dealt = join_table(dealt, crowded, bucket, "left_anti")
+            pending = materialize(broadcast_or_lookup(dealt, crowded, bucket, "left_semi"))
+            dealt = broadcast_or_lookup(dealt, crowded, bucket, "left_anti")
         small = dealt if small is None else small.unionByName(dealt)
 
     def compare(batches):
@@ -126,9 +130,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
     members = linked.where(F.isnotnull("component"))
     leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")))
-    keepers = join_table(members, leaders, ["component"]).select("fingerprint", F.col("leader.key").alias("keeper"))
+    keepers = broadcast_or_lookup(members, leaders, ["component"]).selectExpr("fingerprint", "leader.key AS keeper")
     keepers = keepers.union(linked.where(F.isnull("component")).select("fingerprint", "first.key"))
-    return join_table(signed, keepers, ["fingerprint"])
+    return broadcast_or_lookup(signed, keepers, ["fingerprint"])
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:

@@ -11,7 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import join_table, utf8
+from postingmill.llm.corpus import utf8
 from postingmill.llm.tasks import map_rows
 from postingmill.llm.warc_format import (
     RESPONSE_HEAD,
@@ -24,6 +24,7 @@ from postingmill.llm.warc_format import (
     segments,
     whole_number,
 )
+from postingmill.operators.skew import broadcast_or_lookup
 from postingmill.sources.folders import Folder
 from postingmill.workspace import materialize
 
@@ -97,7 +98,7 @@ def write_archives(
             block = RESPONSE_HEAD if is_revisit else RESPONSE_HEAD + chunked(payload, chunk_bytes)
             yield from ((_gzip_line(segment),) for segment in segments(headers, block, segment_bytes))
 
-    rows = join_table(payloads, materialize(shared), ["content"], "left").select(*payloads.columns, "original")
+    rows = broadcast_or_lookup(payloads, materialize(shared), ["content"], "left").select(*payloads.columns, "original")
     # The text sink copies bytes unchanged, to any file system and with Spark's commit protocol.
     lines = map_rows(rows, members, "line binary").select(F.col("line").cast("string"))
     lines.write.option("maxRecordsPerFile", max(1, _FILE_BYTES // segment_bytes)).text(path, "none", lineSep="\0")
@@ -154,7 +155,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("response"))
         .withColumn("record_type", F.lit("revisit"))
     )
-    joined = join_table(index, materialize(responses), ["record_type", "refers_to_record"], "left")
+    joined = broadcast_or_lookup(index, materialize(responses), ["record_type", "refers_to_record"], "left")
     is_lost = (F.col("record_type") == "revisit") & F.isnull("response")
     resolved = {name: F.coalesce(name, f"response.{name}") for name in ("payload_bytes", "payload_digest")}
     resolved["problem"] = F.coalesce("problem", F.when(is_lost, "missing_response"))

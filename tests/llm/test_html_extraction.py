@@ -17,10 +17,12 @@ from tests.llm.texts import PAGES, prose, with_clashing_columns
 # Hand-written templates. {title} and {text} are the article; {line}, {other} and {link} are furniture.
 TEMPLATES = {
     "semantic": """<header><h1>{link}</h1><p>{line}</p></header><nav>{link} {link} {link}</nav><main><article>
-        <h1>{title}</h1><p>{text}<h2>{title}</h2><p>{text}<div class="advert">{line}</div><ul><li>{title}<li>{title}</ul>
-        <blockquote>{text}</blockquote></article><section id="comments"><h3>{line}</h3><article><p>{other}</article>
+        <h1>{title}</h1><p>{text}<h2>{title}</h2><p>{text}<div class="advert">{line}</div>
+        <ul><li>{title}<li>{title}</ul><blockquote>{text}</blockquote></article>
+        <section id="comments"><h3>{line}</h3><article><p>{other}</article>
         <article><p>{other}</article></section></main><aside><p>{other}</aside><footer><p>{line}</footer>""",
-    "named boxes": """<div id="cookieBar"><p>{other}</p><button>OK</button></div><div class="top-menu">{link} {link}</div>
+    "named boxes": """<div id="cookieBar"><p>{other}</p><button>OK</button></div>
+        <div class="top-menu">{link} {link}</div>
         <div class="l-wrap"><div class="blog-post"><h2>{title}</h2><p>{text}</p><p>{text}</p><p>{text}</p></div>
         <div class="user-comments"><div class="comment"><b>Kim</b><p>{other}</p></div></div>
         <form><p>{line}</p><input><button>Send</button></form><div class="right sidebar"><p>{other}</p></div></div>
@@ -57,7 +59,7 @@ def labeller(spark, sample_dir):
 @pytest.fixture
 def small_network():
     random = np.random.default_rng(0)
-    weights = {name: value + random.normal(0, 0.3, value.shape) for name, value in initial_weights(3, 4, random).items()}
+    weights = {name: random.normal(0, 0.5, value.shape) for name, value in initial_weights(3, 4, random).items()}
     pages = Sequences(np.array([5, 1, 3]), np.full(9, 2), random.integers(4, size=18), random.normal(size=(9, 3)))
     return weights, pages
 

@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from postingmill.llm import queries
+from postingmill.llm import queries, simhash
 from postingmill.llm.bit_slices import close_pairs
 from postingmill.llm.corpus import read_corpus_table
 from postingmill.llm.simhash import drop_near_copies, fingerprint_links, near_copy_groups
-from tests.helpers import frame, in_any_order, linked_groups, tuples
+from tests.helpers import frame, in_any_order, linked_groups, recording, tuples
 from tests.llm.texts import documents, odd_rows, prose
 
 
@@ -53,11 +53,13 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_bucket(radi
     assert sorted(found) == [(i, j) for i, j in pairs if j < ends[i] and distance(values[i], values[j]) <= radius]
 
 
-@pytest.mark.parametrize("max_bucket", [12, 4_096])
+@pytest.mark.parametrize("max_bucket", [64, 4_096])
 def test_dividing_crowded_buckets_loses_no_link(spark, max_bucket):
-    values = {value - 2**63 for value in cloud(Random(3), 400, 4)}
-    links = tuples(fingerprint_links(frame(spark, "fingerprint long", [(v,) for v in values]), 2, max_bucket))
-    assert linked_groups(links) == groups_by_all_pairs(values, 2)
+    values = {value - 2**63 for value in cloud(Random(3), 1_500, 5)}
+    with recording(simhash, "_finer_masks") as divisions:
+        links = fingerprint_links(frame(spark, "fingerprint long", [(v,) for v in values]), 2, max_bucket)
+    assert (len(divisions) > 1) == (max_bucket == 64)
+    assert linked_groups(tuples(links)) == groups_by_all_pairs(values, 2)
 
 
 def test_matches_brute_force(spark, any_size):

@@ -103,5 +103,6 @@ def test_queries_on_the_sample(spark, sample_dir, plain_encoding):
         ids = np.array(plain_encoding.encode_ordinary(text), "<u4")
         expected.append((doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
     assert sorted(tuples(queries.token_round_trip(spark, sample_dir))) == expected
-    sums = queries.paragraph_token_counts(spark, sample_dir).groupBy("doc_id").agg(F.sum("n_tokens"), F.sum("token_share"))
+    paragraphs = queries.paragraph_token_counts(spark, sample_dir)
+    sums = paragraphs.groupBy("doc_id").agg(F.sum("n_tokens"), F.sum("token_share"))
     assert sorted(tuples(sums)) == [(doc_id, count, pytest.approx(count)) for doc_id, count, _, _ in expected]

@@ -35,10 +35,10 @@ def response(name: str, body: bytes = chunked(b"0123456789" * 9, 7), size: int =
 def test_round_trip(spark, any_size, tmp_path, min_bytes):
     long, framing = prose(Random(1), 50_000), "0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0ä🙂"
     pages = [(1, "http://a.example/", long), (7, "http://a.example/ü x\r\nEvil: 1", long), (3, None, long)]
-    pages += [(4, "", None), (5, "u", ""), (None, "u", ""), (None, "u", "only null"), (8, "u", "tiny"), (9, "u", "tiny")]
-    pages += [(-6, "u", framing * 40), (-6, "u", framing * 40), (-6, "u", "same id")]
-    path = str(tmp_path / "archives")
-    write_archives(with_clashing_columns(frame(spark, PAGES, pages)), path, min_bytes, segment_bytes=500, chunk_bytes=77)
+    pages += [(4, "", None), (5, "u", ""), (None, "u", ""), (None, "u", "only null")]
+    pages += [(8, "u", "tiny"), (9, "u", "tiny"), (-6, "u", "same id")] + [(-6, "u", framing * 40)] * 2
+    table, path = with_clashing_columns(frame(spark, PAGES, pages)), str(tmp_path / "archives")
+    write_archives(table, path, min_bytes, segment_bytes=500, chunk_bytes=77)
 
     records = read_archives(spark, path)
     resolved = resolve_revisits(records)

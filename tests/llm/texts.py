@@ -12,7 +12,8 @@ PAGES = "page_id long, url string, html string"
 BENCHMARK = "item_id long, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = "key group x data words start end removed owner unwanted copy kept fingerprint variant n_words content".split()
+CLASHING = """key group x data words start end removed runs place owner unwanted copy kept fingerprint variant n_words
+    content""".split()
 
 _SYLLABLES = "ba ce di fo gu han jel kim lor mun nä pé qui ros tu vel wen yl zu st".split()
 
