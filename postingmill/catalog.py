@@ -6,7 +6,7 @@ it has one, is the file of the same name in that package's ``sql`` folder, writt
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ PACKAGES = ("plans", "reporting", "market", "quality", "lifecycle", "search", "e
 Query = Callable[..., DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query by its name."""
-    modules = [import_module(f"postingmill.{package}.queries") for package in PACKAGES]
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
+    """Every query of the packages by its name."""
+    modules = [import_module(f"postingmill.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules

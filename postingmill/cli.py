@@ -73,8 +73,15 @@ def search_report(spark: SparkSession, reports: str, search_id: int, output: str
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show or save the table that it returns."""
-    arguments = vars(_parser().parse_args(argv))
+    """Run one of the jobs or queries on job postings."""
+    jobs = weekly, rebuild, define, backfill, report, sql, search_report
+    run_command(argparse.ArgumentParser("postingmill", description=__doc__), [*jobs, *all_queries().values()], argv)
+
+
+def run_command(parser: argparse.ArgumentParser, functions: Sequence[Callable], argv: Sequence[str] | None) -> None:
+    """Call the function that the arguments name with a session, and show or save the table that it returns."""
+    _add_commands(parser, functions)
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postingmill").setLevel(logging.INFO)
     command, save_to = arguments.pop("command"), arguments.pop("save_to", None)
@@ -97,13 +104,11 @@ def _show_analysis(jobs: DataFrame) -> None:
         result.show(_ROWS_SHOWN, _CHARACTERS_SHOWN)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postingmill", description=__doc__)
+def _add_commands(parser: argparse.ArgumentParser, functions: Sequence[Callable]) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (weekly, rebuild, define, backfill, report, sql, search_report, *all_queries().values()):
+    for function in functions:
         summary = inspect.getdoc(function)
         _add_arguments(commands.add_parser(function.__name__, help=summary, description=summary), function)
-    return parser
 
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
