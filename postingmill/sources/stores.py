@@ -132,8 +132,13 @@ class KeyedTable(CommittedTable):
 
     def _layers(self, before: int | None) -> list[int]:
         """The numbers of the folders that make up the table, oldest first."""
-        listings = [name for last in self.commits(before)[-1:] for name in self._markers.names(f"layers-{last}-*")]
-        return [int(layer) for listing in listings for layer in listing.split("-")[2:]]
+        numbers = self.commits(before)
+        if not numbers:
+            return []
+        listings = self._markers.names(f"layers-{numbers[-1]}-*")
+        if not listings:
+            raise ValueError(f"{self.path} lists no layers. Start the job again in a new folder.")
+        return [int(layer) for layer in listings[0].split("-")[2:]]
 
     def _overlay(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
