@@ -27,7 +27,7 @@ _FILLER = ["A short line.", "Some words stand in for the running text of a page,
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 200, max_page_bytes: int = 200_000, layouts: int = 1_200
+    pages: DataFrame, sample_pages: int = 200, max_page_bytes: int = 200_000, layouts: int = 3_000
 ) -> Weights:
     """Train the labeller on at most ``sample_pages`` pages of at most ``max_page_bytes``, chosen by a hash.
 
@@ -51,7 +51,7 @@ def fit_block_labeller(
     ]
     random = Random(0)
     labelled += [random_page(prose or _FILLER, random) for _ in range(layouts)]
-    return train([_example(blocks, labels) for blocks, labels in labelled])
+    return train([_example(blocks, labels) for blocks, labels in labelled if set(labels) - {None}])
 
 
 def extract_main_text(pages: DataFrame, labeller: Weights | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ import html
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import compress
 from random import Random
 
-from postingmill.llm.html_blocks import Block, leaf_blocks
+from postingmill.llm.html_blocks import Block, Element, leaf_blocks
 
 # Per role the semantic element, if HTML has one, and customary class names.
 _ROLES = {
@@ -38,7 +39,7 @@ _PHRASES = {
     "footer": ["© 2024 All rights reserved.", "Copyright · Terms of use · Privacy policy"],
 }
 
-_MAIN_NAMES = frozenset(["article", "main"])
+_TEXT_TAGS = frozenset(["p", "h1", "h2", "h3"])
 _FURNITURE_NAMES = frozenset(
     "aside footer nav .ad .ads .advert .comment .comments .cookie .footer .menu .nav .related .share .sidebar".split()
 )
@@ -48,9 +49,24 @@ _MARK = "\ue000"
 
 
 def own_labels(blocks: Sequence[Block]) -> list[bool | None]:
-    """Whether the page's markup calls each block main text or furniture, or None where it does not say."""
-    paths = (block.element.path for block in blocks)
-    return [False if path & _FURNITURE_NAMES else True if path & _MAIN_NAMES else None for path in paths]
+    """Whether the page's markup calls each block main text or furniture, or None where it does not clearly say.
+
+    Main text is the paragraphs and headings directly in the first ``article`` element. Without any, a page's names
+    are not trusted either.
+    """
+    elements = [block.element for block in blocks]
+    plain = [element.tag in _TEXT_TAGS and not element.path & _FURNITURE_NAMES for element in elements]
+    article = next((element.parent for element in compress(elements, plain) if element.parent.tag == "article"), None)
+    if article is None:
+        return [None] * len(blocks)
+
+    def label(element: Element) -> bool | None:
+        if element.path & _FURNITURE_NAMES:
+            return False
+        is_unnamed = element.path <= article.path | _TEXT_TAGS
+        return True if element.parent is article and element.tag in _TEXT_TAGS and is_unnamed else None
+
+    return [label(element) for element in elements]
 
 
 def random_page(prose: Sequence[str], random: Random) -> tuple[list[Block], list[bool]]:
@@ -108,6 +124,7 @@ class _Layout:
             lambda: self._tag(self._either("ul", "ol"), self._items("li", lambda: text(18))): 6,
             lambda: self._tag("blockquote", self._either(self._paragraph(_MARK), text(40))): 4,
             lambda: self._tag("pre", text(30)): 1,
+            lambda: self._tag("p", self._either(_MARK, text(3) + " ") + self._link(2, 8)): 2,
             lambda: self._tag("figure", self._tag("figcaption", text(15))): 1,
             lambda: self._tag("table", self._items("tr", lambda: self._items("td", lambda: text(4)))): 1,
             lambda: self._some(advert=0.7, sidebar=0.2, form=0.1, notice=0.1): 6 * self._is_marked(),
