@@ -14,8 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import utf8
-from postingmill.llm.cuts import Cuts, reading_order
+from postingmill.llm.cuts import Cuts, placed_texts, reading_order
 from postingmill.llm.tasks import packs, ranges, record_batch, rows_of
 
 _HASH_BITS = 16
@@ -81,11 +80,8 @@ def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run: int
             yield record_batch(_mark_local_copies(_chunks(pack, chunker)))
 
     place = reading_order()
-    chunks = (
-        docs.where(F.col("text") != "")
-        .select(place.doc_id.alias("doc_id"), place.variant.alias("variant"), utf8().alias("data"))
-        .mapInArrow(chunk, "doc_id long, variant long, start int, end int, high long, low long, seen boolean")
-    )
+    texts = placed_texts(docs.where(F.col("text") != ""), place)
+    chunks = texts.mapInArrow(chunk, "doc_id long, variant long, start int, end int, high long, low long, seen boolean")
     position = ["doc_id", "variant", "start"]
     scattered = chunks.withColumn("high", F.when(F.col("seen"), F.xxhash64(*position)).otherwise(F.col("high")))
     ranked = scattered.withColumn("rank", F.rank().over(Window.partitionBy("high", "low").orderBy(*position)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.llm.corpus import let, text_or_empty, unused_name, utf8
+from postingmill.operators.broadcasting import never_broadcast
 
 _LAST_ID = 2**63 - 1
 
@@ -18,6 +19,15 @@ def reading_order(ids_are_unique: bool = False) -> Column:
     return F.struct(doc_id.alias("doc_id"), variant.alias("variant"))
 
 
+def placed_texts(docs: DataFrame, place: Column) -> DataFrame:
+    """The fields of each document's place and its bytes as ``data``.
+
+    Each partition is in order, so a retried task forms the same batches as the lost one, however its rows arrive.
+    """
+    placed = docs.select(place.alias("place"), utf8().alias("data")).select("place.*", "data")
+    return placed.sortWithinPartitions("doc_id", "variant")
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Spans of the UTF-8 bytes of ``docs``.
@@ -76,7 +86,7 @@ class Cuts:
         )
         runs = let(F.sort_array("spans.start"), lambda starts: let(F.sort_array("spans.end"), _runs_from(starts)))
         long_runs = gathered.select(owner, F.filter(runs, lambda run: run.end - run.start >= self.min_run).alias(name))
-        joined = docs.join(long_runs, self.place == F.col(owner), "left")
+        joined = docs.join(never_broadcast(long_runs), self.place == F.col(owner), "left")
         return joined.withColumn(name, F.coalesce(name, F.array())).drop(owner)
 
 

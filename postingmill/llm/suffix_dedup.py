@@ -22,8 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingmill.llm.corpus import utf8
-from postingmill.llm.cuts import Cuts, reading_order
+from postingmill.llm.cuts import Cuts, placed_texts, reading_order
 from postingmill.llm.suffix_runs import as_strings, common_prefixes, front_code, merge_runs
 from postingmill.llm.suffix_sampling import HEAD, POSITION, Sampler, Suffixes, below
 from postingmill.llm.tasks import changes, map_rows, record_batch, rows_of
@@ -57,7 +56,7 @@ def repeated_passages(docs: DataFrame, min_length: int = 100) -> Cuts:
         F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*") == F.count_distinct("doc_id")
     ).first()
     place = reading_order(ids_are_unique)
-    texts = docs.select(place.alias("place"), "text").select("place.*", F.lit(0).alias("start"), utf8().alias("data"))
+    texts = placed_texts(docs, place).select("doc_id", "variant", F.lit(0).alias("start"), "data")
 
     sampler = Sampler(min_length, np.empty(0, np.int64))
     expected = 2 * total_bytes / (sampler.max_lead + 2)
