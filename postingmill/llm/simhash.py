@@ -94,6 +94,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, max_bucket: in
         divisions = json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks})
         finer = F.from_json(F.lit(divisions), "map<string,array<long>>").cast("map<long,array<long>>")[F.col("mask")]
         dealt = pending.select("fingerprint", F.explode(finer).alias("mask"))
+        if small is not None:
+            # Different buckets can lead to the same finer one.
+            dealt = dealt.distinct()
         dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(dealt.groupBy(*bucket).count().where(F.col("count") > max_bucket).select(*bucket))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
