@@ -1,8 +1,8 @@
 """Parquet tables that a job can update, be stopped in the middle of, and update again.
 
-Every update has a number: a stream's batch id, or else the next free one. Its rows go to a folder that no
-reader is using, and an empty marker file then commits it. Readers see committed updates only, and repeating
-a committed update does nothing. One job writes to a table at a time.
+Updates are numbered from 0 without gaps, by a stream's batch id or else by the next free number. An update's rows
+go to a folder that no reader is using, and an empty marker file then commits it. Readers see committed updates
+only, and repeating a committed update does nothing. One job writes to a table at a time.
 """
 
 import operator
@@ -31,14 +31,19 @@ class CommittedTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self._markers = Folder(spark, f"{self.path}/_commits")
 
-    def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed updates, ascending."""
-        numbers = sorted(map(int, self._markers.names("[0-9]*")))
-        return [number for number in numbers if before is None or number < before]
+    def commits(self, before: int | None = None) -> range:
+        """The numbers of the committed updates. A binary search finds their end, however many there are."""
+        count, step = 0, 1
+        while step:
+            if (before is None or count + step <= before) and self.is_committed(count + step - 1):
+                count, step = count + step, 2 * step
+            else:
+                step //= 2
+        return range(count)
 
     def next_number(self) -> int:
         """The number after the last committed one."""
-        return max(self.commits(), default=-1) + 1
+        return len(self.commits())
 
     def is_committed(self, number: int) -> bool:
         """Whether that update is complete."""
@@ -74,7 +79,7 @@ class AppendTable(CommittedTable):
 
 
 class SnapshotTable(CommittedTable):
-    """A table that each update replaces. Updates are numbered without gaps and take turns in two folders."""
+    """A table that each update replaces. Updates take turns in two folders."""
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the contents. The rows may be computed from the current ones."""
@@ -95,9 +100,8 @@ class SnapshotTable(CommittedTable):
 class KeyedTable(CommittedTable):
     """A table with one row per key, of which each update changes some.
 
-    Updates are numbered without gaps. Each stores its changes as a layer, sorted by key. A layer is rewritten
-    only once the newer ones together are as large, so small updates leave a large table alone and the number of
-    layers stays logarithmic.
+    Each update stores its changes as a layer, sorted by key. A layer is rewritten only once the newer ones
+    together are as large, so small updates leave a large table alone and the number of layers stays logarithmic.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):

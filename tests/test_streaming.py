@@ -81,7 +81,7 @@ def test_a_backlog_can_be_worked_off_one_file_per_batch(spark, tmp_path):
     for part in range(5):
         deliver(tmp_path, tables, part, 5)
     result = queries.stream_clean_postings(spark, str(tmp_path), output=str(tmp_path / "output"), files_per_batch=1)
-    assert loading.Cleaner(spark, str(tmp_path / "output")).output.commits() == [0, 1, 2, 3, 4]
+    assert loading.Cleaner(spark, str(tmp_path / "output")).output.commits() == range(5)
     assert_matches_definition(result, queries.stream_clean_postings, tmp_path)
     state = spark.read.format("statestore").load(str(tmp_path / "output/checkpoint"))
     assert [kind for _, kind in state.select("key.*", "value.*").dtypes] == ["string", "bigint"]
