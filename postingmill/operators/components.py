@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from postingmill.operators.skew import lookup
 from postingmill.workspace import materialize
 
+# Bounds the edges that a task holds, to a million at the default size of Arrow batches.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with a ``component``, which is one of its members.
@@ -17,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every partition merges the edges it holds into groups. Groups that share a node become the edges of the
     next, smaller graph, until none are left. Groups are named after their member with the least hash, with
     a new hash per level, so even one long chain shrinks by about a third per level. A node reports at most
-    one group per partition, whatever its degree.
+    one group per million edges of a partition, whatever its degree.
     """
     edges = edges.toDF("a", "b")
     levels = []
@@ -44,12 +47,13 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _merge_within_partitions(edges: DataFrame, level: int) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need no copy of this package.
-    def merge(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    # Nested, so that they are shipped by value and executors need no copy of this package.
+    def merge_in_parts(batches):
+        filled = (batch for batch in batches if batch.num_rows)
+        while part := list(islice(filled, _BATCHES_AT_ONCE)):
+            yield from merge(pa.Table.from_batches(part))
+
+    def merge(table):
         ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         hashes = np.empty(len(ends.dictionary), dtype=np.int64)
@@ -70,4 +74,4 @@ def _merge_within_partitions(edges: DataFrame, level: int) -> DataFrame:
     hashes = {f"{end}_hash": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
     # Rebalancing keeps a node's edges together, but splits oversized partitions and joins small ones.
     balanced = edges.hint("rebalance", "a").withColumns(hashes)
-    return balanced.mapInArrow(merge, f"node {node_type}, group {node_type}")
+    return balanced.mapInArrow(merge_in_parts, f"node {node_type}, group {node_type}")
