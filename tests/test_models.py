@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postingmill.models import classifiers, closing, forecast, queries, regressions, segments
+from postingmill.postings import clean
 from postingmill.schemas import JOBS
 from postingmill.sources.tables import read_table, read_tables
 from tests.helpers import frame, groups_of, in_any_order, tuples
@@ -186,6 +187,14 @@ def test_segments_recover_fields_of_work(spark):
     assert in_any_order(described) == [("data, analyst", 5), ("sales, engineer", 4), ("supply, planner", 4), (None, 2)]
 
 
+def test_segments_agree_with_reviewed_role_families(spark, sample_dir):
+    raw, reviews = read_tables(spark, sample_dir, "raw_postings", "posting_reviews")
+    postings = clean(raw).select("job_id", "title")
+    labelled = as_pandas(segments.Segmenter.fit(postings).assign(postings).join(reviews, "job_id"))
+    families = pd.crosstab(labelled.segment, labelled.role_family)
+    assert families.max(axis=1).sum() >= 0.8 * families.sum().sum() > 500
+
+
 def test_every_worded_title_gets_a_segment_among_thousands_of_roles(spark):
     titles = [f"{level} role{number}" for number in range(3_000) for level in ("Junior", "Senior")]
     jobs = frame(spark, JOBS, [{"title": title} for title in [*titles, "Intern", "The", "C", "Unheard", "?"]])
