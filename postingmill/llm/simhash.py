@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from postingmill.llm.bit_slices import BITS, close_pairs
 from postingmill.llm.corpus import document_key, unused_name, utf8, without
 from postingmill.llm.tasks import map_rows
-from postingmill.operators.broadcasting import broadcast_if_small
+from postingmill.operators.broadcasting import broadcast_if_small, never_broadcast
 from postingmill.operators.components import connected_components
-from postingmill.operators.skew import broadcast_or_lookup
+from postingmill.operators.skew import broadcast_or_lookup, lookup
 from postingmill.workspace import materialize
 
 _SEED = 42
@@ -129,13 +129,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     precedence = F.struct(F.isnull("key.doc_id").alias("last"), "key")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    components = never_broadcast(connected_components(fingerprint_links(distinct, max_distance)))
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
     members = linked.where(F.isnotnull("component"))
-    leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")))
-    keepers = broadcast_or_lookup(members, leaders, ["component"]).selectExpr("fingerprint", "leader.key AS keeper")
+    leaders = never_broadcast(members.groupBy("component").agg(F.min("first").alias("leader")))
+    keepers = lookup(members, leaders, ["component"]).selectExpr("fingerprint", "leader.key AS keeper")
     keepers = keepers.union(linked.where(F.isnull("component")).select("fingerprint", "first.key"))
-    return broadcast_or_lookup(signed, keepers, ["fingerprint"])
+    return lookup(signed, never_broadcast(keepers), ["fingerprint"])
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
