@@ -132,7 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     components = never_broadcast(connected_components(fingerprint_links(distinct, max_distance)))
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
     members = linked.where(F.isnotnull("component"))
-    leaders = never_broadcast(members.groupBy("component").agg(F.min("first").alias("leader")))
+    leaders = never_broadcast(materialize(members.groupBy("component").agg(F.min("first").alias("leader"))))
     keepers = lookup(members, leaders, ["component"]).selectExpr("fingerprint", "leader.key AS keeper")
     keepers = keepers.union(linked.where(F.isnull("component")).select("fingerprint", "first.key"))
     return lookup(signed, never_broadcast(keepers), ["fingerprint"])
