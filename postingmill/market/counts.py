@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from postingmill.functions import fields
 from postingmill.functions.times import week_of
 from postingmill.operators.picking import top_rows
-from postingmill.workspace import materialize
 
 TOP_COMPANIES = 10
 TOP_CITIES = 15
@@ -126,7 +125,7 @@ def top_companies_among(places: DataFrame, limit: int, by: Sequence[str] = (), w
     keys = [*by, "employer"]
     places = places.withColumn("employer", F.struct("company"))
     totals = places.groupBy(*by, "company").agg(F.sum("job_count").alias("job_count"))
-    top = materialize(top_rows(totals, rank_order("company"), limit, by).withColumn("employer", F.struct("company")))
+    top = top_rows(totals, rank_order("company"), limit, by).withColumn("employer", F.struct("company"))
 
     cities = places.where(F.isnotnull("city")).groupBy(*keys, "city").agg(F.min("first_seq").alias("first_seq"))
     cities = cities.join(top, keys, "left_semi")
