@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postingmill.llm.corpus import utf8
 from postingmill.llm.tasks import map_rows
 from postingmill.llm.warc_format import (
+    RECORD_START,
     RESPONSE_HEAD,
     Damaged,
     chunked,
@@ -107,8 +108,11 @@ def write_archives(
         folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files in a folder. A file must fit in a task.
+def read_archives(spark: SparkSession, path: str, max_whole_bytes: int = _FILE_BYTES) -> DataFrame:
+    """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files in a folder.
+
+    A gzipped file of over ``max_whole_bytes`` streams through its task, so it may have any size, but broken
+    compression in it fails the job. Other files are loaded whole and must fit in a task.
 
     Segments are grouped by their origin across all files, put in order and checked against the stated total
     length; copies of a segment count once. Only they are shuffled, at the price of reading the files twice.
@@ -117,17 +121,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     has none; see :func:`resolve_revisits`. A damaged record has none either and names its ``problem``. Where the
     rest of a file is unreadable, one row has that problem and the file as its ``url``.
     """
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc{,.gz}").select("path", "content")
+    files = _file_pieces(spark, path, max_whole_bytes)
 
     def whole_records(rows):
-        for name, archive in rows:
+        for name, archive in _by_file(rows):
             try:
                 yield from (_finish(own, 1, own.block) for own in _stored(archive, segmented=False))
             except Damaged as damage:
                 yield None, None, None, name, None, 0, None, None, None, str(damage)
 
     def all_segments(rows):
-        for _, archive in rows:
+        for _, archive in _by_file(rows):
             try:
                 yield from _stored(archive, segmented=True)
             except Damaged:
@@ -170,7 +174,22 @@ def _gzip_line(data: bytes) -> bytes:
     return member[:-1] if member[-1] == 0 else member + _gzip_line(b"")
 
 
-def _stored(archive: bytes, segmented: bool) -> Iterator[_Segment]:
+def _file_pieces(spark: SparkSession, path: str, max_whole_bytes: int) -> DataFrame:
+    """Rows of a file's name and a piece for :func:`read_records`. A file's pieces lie in order in one partition."""
+    name = F.col("_metadata.file_path")
+    # Spark never divides a gzipped file among tasks, and applies this test to the listing before it opens any.
+    streams = name.endswith(".gz") & (F.col("_metadata.file_size") > max_whole_bytes)
+    whole = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc{,.gz}").where(~streams)
+    split = spark.read.text(path, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz").where(streams)
+    return whole.select(name, "content").union(split.select(name, F.col("value").cast("binary")))
+
+
+def _by_file(rows: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    for name, own in groupby(rows, key=lambda row: row[0]):
+        yield name, (piece for _, piece in own)
+
+
+def _stored(archive: Iterable[bytes], segmented: bool) -> Iterator[_Segment]:
     for headers, block in read_records(archive):
         if ("warc-segment-number" in headers) == segmented:
             yield _Segment(

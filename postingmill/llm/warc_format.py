@@ -7,9 +7,10 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 CRLF = b"\r\n"
+RECORD_START = b"WARC/"
 
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -23,6 +24,22 @@ class Damaged(ValueError):
     """Bytes that break the format. The message names the problem in a word or two."""
 
 
+class _Rejoined(io.RawIOBase):
+    """Pieces read as one stream with ``RECORD_START`` between them. Only the current piece is held."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO(next(self._pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(RECORD_START + piece)
+        return count
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in base 32, as archives customarily state it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -84,10 +101,14 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + CRLF * 2
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, by lower-case name, and the block of each record of a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+def read_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, by lower-case name, and the block of each record of a plain or gzipped archive.
+
+    The archive is one piece, or is split at ``RECORD_START``. A split inside a block does no harm, because the
+    stated lengths alone decide where records end.
+    """
+    stream = io.BufferedReader(_Rejoined(pieces))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
@@ -95,7 +116,7 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                 continue
             headers = _read_headers(stream)
             length = whole_number(headers.get("content-length"))
-            if not line.startswith(b"WARC/") or length is None or not 0 <= length < 2**31:
+            if not line.startswith(RECORD_START) or length is None or not 0 <= length < 2**31:
                 raise Damaged("bad_header")
             block = stream.read(length)
             if len(block) < length:

@@ -10,7 +10,7 @@ from postingmill.llm import queries
 from postingmill.llm.corpus import read_corpus_table
 from postingmill.llm.warc import read_archives, resolve_revisits, write_archives
 from postingmill.llm.warc_format import RESPONSE_HEAD, Damaged, chunked, http_payload, record, segments
-from tests.helpers import frame, in_any_order, tuples
+from tests.helpers import frame, in_any_order, settings, tuples
 from tests.llm.texts import PAGES, prose, with_clashing_columns
 
 SUMMARY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -90,6 +90,31 @@ def test_segments_meet_across_files_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_large_gzipped_files_stream_and_give_the_same_records(spark, tmp_path):
+    random = Random(2)
+    bodies = {f"r{i}": random.randbytes(3_000) + b"\r\n\r\nWARC/1.1\r\nWARWARC/WARC/" * (i % 3) for i in range(200)}
+    stored = [part for name, body in bodies.items() for part in response(name, chunked(body, 700), 3_130)]
+    for number, own in enumerate([stored[:2], stored[2:150], stored[150:]]):
+        (tmp_path / f"{number}.warc.gz").write_bytes(b"".join(map(gzip.compress, own)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(response("plain", chunked(b"x" * 20_000, 700), 9_000)))
+
+    limits = {"spark.sql.sources.binaryFile.maxLength": "50000", "spark.sql.files.maxPartitionBytes": "4096"}
+    with settings(spark, limits):
+        streamed = read_archives(spark, str(tmp_path), max_whole_bytes=10_000).orderBy("record_id").collect()
+    assert {row.record_id: row.payload for row in streamed} == {**bodies, "plain": b"x" * 20_000}
+    assert {row.n_segments for row in streamed} == {1, 2, 3}
+    assert streamed == read_archives(spark, str(tmp_path)).orderBy("record_id").collect()
+
+
+def test_a_cut_gzip_file_is_never_passed_over(spark, tmp_path):
+    # This archive is cut short on purpose.
+    archive = gzip.compress(b"".join(response("cut", chunked(Random(3).randbytes(500), 70), 999)))
+    (tmp_path / "cut.warc.gz").write_bytes(archive[:-100])
+    assert tuples(read_archives(spark, str(tmp_path)).select("problem")) == [("truncated",)]
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_archives(spark, str(tmp_path), max_whole_bytes=0).collect()
+
+
 def test_chunk_extensions_trailers_and_unchunked_bodies():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
     assert http_payload(head + b"A;name=1\r\n0123456789\r\n2\r\n\r\n\r\n0\r\nExpires: 0\r\n\r\n") == b"0123456789\r\n"
