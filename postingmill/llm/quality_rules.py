@@ -4,6 +4,8 @@ Two fixed rules reject texts that are too short or mostly repetition. Every othe
 transformed statistics, and is rejected if that lies far from the robust bulk of its language and source.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,14 @@ FEATURES = {
 _WORD_CHARACTER = r"\S"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts for a text that is not null. Words are separated by ASCII white space.
 
     ``n_lines`` counts lines with a word and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words``
-    counts the words in windows of three that occur more than once, compared by a 64-bit hash.
+    counts the words in windows of three that occur more than once.
     """
 
     def counts(words: Column, lines: Column) -> Column:
@@ -102,15 +105,31 @@ def _judged(docs: DataFrame, coverage: float, min_group: int) -> DataFrame:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        own_words = (words[start + offset] for offset in range(_WINDOW_WORDS))
-        return F.struct(F.xxhash64(*own_words).alias("hash"), start.alias("start"))
+    """Windows are sorted as numbers, a short hash above their start. Only those that tie are compared as words."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(_WINDOW_WORDS)]
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), packed)
+    candidates = _sharing_a_key(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _sharing_a_key(F.transform(candidates, spelled), lambda own: own.phrase)
+    positions = F.transform(repeated, lambda own: F.array(*(own.start + k for k in range(_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(positions)))
+
+
+def _sharing_a_key(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key another has too. Elements must sort by their key first."""
 
-    def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows, lambda own, i: (own.hash == F.get(windows, i - 1).hash) | (own.hash == F.get(windows, i + 1).hash)
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda own, i: (key(own) == key(F.get(ordered, i - 1))) | (key(own) == key(F.get(ordered, i + 1)))
         )
-        positions = F.transform(repeated, lambda own: F.array(*(own.start + k for k in range(_WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(positions)))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window)), covered)
+    return let(F.sort_array(values), beside_equal)

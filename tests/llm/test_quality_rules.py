@@ -4,10 +4,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postingmill.llm import queries
 from postingmill.llm.corpus import read_corpus_table
-from postingmill.llm.quality_rules import drop_low_quality, judge_quality
+from postingmill.llm.quality_rules import drop_low_quality, judge_quality, text_statistics
 from postingmill.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from tests.helpers import frame, in_any_order, tuples
 from tests.llm.texts import documents, odd_rows, prose
@@ -43,6 +44,14 @@ def plain_distances(points: np.ndarray) -> np.ndarray:
     return under(points[under(best, 1.609) <= 9.348], 1.0785)
 
 
+def test_windows_whose_short_hashes_collide_are_no_repeats(spark):
+    words = spark.range(400_000).select(F.col("id").cast("string").alias("word"))
+    by_hash = words.groupBy(F.shiftleft(F.xxhash64("word", F.lit("b"), F.lit("c")), 31))
+    one, other = by_hash.agg(F.collect_list("word").alias("words")).where("size(words) = 2").first().words
+    texts = frame(spark, "text string", [(f"{one} b c {other} b c",), (f"{one} b c x {other} b c y {one} b c",)])
+    assert sorted(tuples(texts.select(text_statistics(F.col("text")).n_repeat_words))) == [(0,), (6,)]
+
+
 def test_chi_square_quantiles():
     quantiles = [chi_square_quantile(*case) for case in [(0.95, 1), (0.975, 3), (0.999, 6)]]
     assert quantiles == pytest.approx([3.841, 9.348, 22.458], abs=1e-3)
