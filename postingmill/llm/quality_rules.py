@@ -42,22 +42,25 @@ def text_statistics(text: Column) -> Column:
     counts the words in windows of three that occur more than once.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, marks = parts.words, parts.lines, parts.marks
         columns = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(marks, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_digits": F.regexp_count(marks, F.lit("[0-9]")),
         }
         return F.struct(*(column.cast("long").alias(name) for name, column in columns.items()))
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD_CHARACTER + "+"), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    # Small letters and spaces make up most of a text and belong to none of the classes that are counted.
+    all_marks = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.struct(all_words.alias("words"), all_lines.alias("lines"), all_marks.alias("marks")), counts)
 
 
 def judge_quality(docs: DataFrame, coverage: float = 0.9999, min_group: int = 30) -> DataFrame:
