@@ -16,6 +16,9 @@ _PAGES_PER_STEP = 32
 _LEARNING_RATE = 0.02
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
+# BLAS spreads a larger product over all cores. At these widths its threads only wait, the longer the busier Spark is.
+_TILE_ROWS = 96
+
 Weights = dict[str, np.ndarray]
 
 
@@ -60,14 +63,14 @@ class Reading:
         self._weights, self._pages = weights, pages
         lengths, size = pages.lengths, len(weights["block_bias"])
         paths = np.add.reduceat(weights["paths"][pages.paths], np.cumsum(pages.path_sizes) - pages.path_sizes)
-        blocks = np.tanh(paths + pages.vectors @ weights["vectors"] + weights["block_bias"])
+        blocks = np.tanh(paths + _times(pages.vectors, weights["vectors"]) + weights["block_bias"])
 
         # Both directions start at step 0 and are padded at the end, where padding can affect no block.
         page = np.repeat(np.arange(len(lengths)), lengths)
         from_end = np.cumsum(lengths)[page] - 1 - np.arange(len(page))
         self._slots = np.stack([lengths[page] - 1 - from_end, from_end]), _DIRECTIONS, page
         gates = np.zeros((lengths.max(), 2, len(lengths), 4 * size), blocks.dtype)
-        gates[self._slots] = blocks @ weights["inputs"] + weights["gate_bias"]
+        gates[self._slots] = _times(blocks, weights["inputs"]) + weights["gate_bias"]
         cells, states = np.zeros((2, len(gates) + 1, 2, len(lengths), size), blocks.dtype)
         admit, keep, emit, candidate = np.split(gates, 4, axis=-1)
         for step, now in enumerate(gates):
@@ -78,7 +81,7 @@ class Reading:
 
         self._gates, self._cells, self._states = gates, cells, states
         self._views = np.concatenate([states[1:][self._slots], blocks[None]])
-        self.probabilities = _sigmoid((self._views @ weights["output"]).sum(axis=0)[:, 0] + weights["output_bias"])
+        self.probabilities = _sigmoid(_times(self._views, weights["output"]).sum(axis=0)[:, 0] + weights["output_bias"])
 
     def gradients(self, labels: np.ndarray, importance: np.ndarray) -> Weights:
         """The gradient of the blocks' cross-entropies, weighted by ``importance``, by backpropagation in time."""
@@ -101,16 +104,16 @@ class Reading:
             d_cell = d_cell * keep[t]
 
         d_own = d_gates[self._slots]
-        d_blocks = (d_views[2] + (d_own @ _transposed(weights["inputs"])).sum(axis=0)) * (1 - blocks**2)
-        d_buckets = np.repeat(d_blocks, pages.path_sizes, axis=0)
+        d_blocks = (d_views[2] + _times(d_own, _transposed(weights["inputs"])).sum(axis=0)) * (1 - blocks**2)
+        d_buckets = np.repeat(d_blocks.T, pages.path_sizes, axis=1)
         return {
-            "paths": np.stack([np.bincount(pages.paths, column, PATH_BUCKETS) for column in d_buckets.T], axis=1),
-            "vectors": pages.vectors.T @ d_blocks,
+            "paths": np.array([np.bincount(pages.paths, column, PATH_BUCKETS) for column in d_buckets]).T,
+            "vectors": _outer_sum(pages.vectors, d_blocks),
             "block_bias": d_blocks.sum(axis=0),
-            "inputs": blocks.T @ d_own,
-            "recurrent": _transposed(self._states[self._slots]) @ d_own,
+            "inputs": _outer_sum(blocks, d_own),
+            "recurrent": _outer_sum(self._states[self._slots], d_own),
             "gate_bias": d_own.sum(axis=1, keepdims=True),
-            "output": _transposed(self._views) @ d_logits,
+            "output": _outer_sum(self._views, d_logits),
             "output_bias": d_logits.sum(axis=0),
         }
 
@@ -134,7 +137,7 @@ def train(examples: Sequence[tuple[Sequences, np.ndarray, np.ndarray]], size: in
         rate = _LEARNING_RATE * (1 - done / len(schedule))
         for name, gradient in Reading(weights, pages).gradients(labels, importance).items():
             mean, square = moments[name]
-            gradient = gradient.astype(np.float32)
+            gradient = np.ascontiguousarray(gradient, np.float32)
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SCALE_MEMORY) * (gradient**2 - square)
             weights[name] -= rate * mean / (np.sqrt(square) + 1e-5)
@@ -145,5 +148,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.concatenate([tile @ matrix for tile in _tiles(rows)], axis=-2)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return sum(_transposed(one) @ other for one, other in zip(_tiles(left), _tiles(right)))
+
+
+def _tiles(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[..., start : start + _TILE_ROWS, :] for start in range(0, rows.shape[-2], _TILE_ROWS)]
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return matrices.swapaxes(-1, -2)
