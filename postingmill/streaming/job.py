@@ -90,17 +90,17 @@ class FirstArrivalJob(StreamJob):
 
     @abstractmethod
     def add(self, firsts: DataFrame, number: int) -> None:
-        """Commit those records of a batch that are the first of their key."""
+        """Commit those records of a batch that are the first of their key. Stage them to use them more than once."""
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         records = self.records(raw)
         least = records.groupBy(*self.keys).agg(F.min("ingest_seq").alias("first_seq"))
-        return records.unionByName(least.select("first_seq"), allowMissingColumns=True)
+        return records.unionByName(least, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrivals = self.stage(batch, "arrivals")
-        firsts = arrivals.select(F.col("first_seq").alias("ingest_seq")).dropna()
-        self.add(arrivals.drop("first_seq").dropna(subset="ingest_seq").join(firsts, "ingest_seq", "left_semi"), number)
+        record = F.min_by(F.struct(*batch.drop(*self.keys, "first_seq").columns), "ingest_seq")
+        earliest = batch.groupBy(*self.keys).agg(record.alias("record"), F.min("first_seq").alias("first_seq"))
+        self.add(earliest.where("record.ingest_seq = first_seq").select(*self.keys, "record.*"), number)
 
 
 @contextmanager
