@@ -17,6 +17,9 @@ from postingmill.workspace import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# An estimate rests on the most alike half of the distinct texts, so a large minority of near copies stays outside it.
+SUPPORT = 0.5
+
 # Each transformed statistic with the least spread that any group is granted in it. All are ratios, so that length
 # alone makes no outlier, and the square root evens out the variance of small shares.
 FEATURES = {
@@ -67,13 +70,14 @@ def judge_quality(docs: DataFrame, coverage: float = 0.9999, min_group: int = 30
     """Each row's ``doc_id``, its :func:`text_statistics`, ``base_failed``, ``kept`` and ``distance``.
 
     ``base_failed`` means under 50 words, or over half of them repeated. The other texts of each ``lang`` and
-    ``source`` give a minimum-covariance-determinant estimate. A text is kept if its squared Mahalanobis
-    ``distance`` is within the range that holds the share ``coverage`` of a normal distribution. Sources with fewer
-    than ``min_group`` such texts are too small for an estimate and share one per language.
+    ``source`` give a minimum-covariance-determinant estimate, in which each distinct text counts once. A text is
+    kept if its squared Mahalanobis ``distance`` is within the range that holds the share ``coverage`` of a normal
+    distribution. Sources with fewer than ``min_group`` distinct such texts are too small for an estimate and share
+    one per language.
 
     Null texts are empty and fail the base rules, with a null distance; long texts count whole. A null language or
-    source is a value like any other. Every input row counts and gets a row, whether its id is null or repeated, and
-    equal texts of one group get one verdict. Other columns play no part, and no rows give no rows.
+    source is a value like any other. Every input row is judged and gets a row, whether its id is null or repeated,
+    and equal texts of one group get one verdict. Other columns play no part, and no rows give no rows.
     """
     judged = _judged(docs, coverage, min_group)
     return judged.select("key.doc_id", *judged.drop("key").columns)
@@ -90,21 +94,23 @@ def _judged(docs: DataFrame, coverage: float, min_group: int) -> DataFrame:
         document_key("lang", "source").alias("key"),
         F.xxhash64(F.to_json(F.struct("lang", "source"))).alias("group"),
         F.xxhash64("lang").alias("pool"),
+        F.xxhash64("text").alias("content"),
         F.inline(F.array(text_statistics(text_or_empty()))),
     )
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     vector = F.when(~base_failed, F.array(*map(F.expr, FEATURES)))
     measured = materialize(measured.withColumns({"base_failed": base_failed, "x": vector}))
 
-    sizes = materialize(measured.groupBy("group").agg(F.count("x").alias("size")).where(F.col("size") < min_group))
+    size = F.count_distinct(F.when(~F.col("base_failed"), F.col("content")))
+    sizes = materialize(measured.groupBy("group").agg(size.alias("size")).where(F.col("size") < min_group))
     if not sizes.isEmpty():
         group = F.when(F.isnull("size"), F.col("group")).otherwise(F.col("pool"))
         sized = broadcast_or_lookup(measured, sizes, ["group"], "left")
         measured = materialize(sized.withColumn("group", group).drop("size"))
 
-    placed = RobustCovariance(list(FEATURES.values())).with_distances(measured)
+    placed = RobustCovariance(list(FEATURES.values()), SUPPORT).with_distances(measured, identity="content")
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(coverage, len(FEATURES)))
-    return placed.select(*measured.drop("group", "pool", "x").columns, kept.alias("kept"), "distance")
+    return placed.select(*measured.drop("group", "pool", "content", "x").columns, kept.alias("kept"), "distance")
 
 
 def _repeat_words(words: Column) -> Column:

@@ -45,14 +45,20 @@ class RobustCovariance:
         if not 0.5 <= self.support < 1 or min(self.floors) <= 0 or self.max_steps < 1:
             raise ValueError("Need 0.5 <= support < 1, positive floors and at least one step.")
 
-    def with_distances(self, rows: DataFrame) -> DataFrame:
+    def with_distances(self, rows: DataFrame, identity: str | None = None) -> DataFrame:
         """Add the squared Mahalanobis ``distance`` of each array ``x`` under the estimate of its ``group``.
 
         Rows with a null ``x`` take no part and get null. ``rows`` is read once per step; materialize it first.
         Steps run from two starts, the plain moments and the medians. The lesser determinant wins, and is refined
         once from all points that are plausible under it.
+
+        Equal points of a group that also agree in the column ``identity`` are copies. They count once in the
+        estimate, and each gets its distance.
         """
-        points = rows.where(F.isnotnull("x")).select("group", "x")
+        points = rows.where(F.isnotnull("x"))
+        if identity:
+            points = materialize(points.select("group", identity, "x").distinct().drop(identity))
+        points = points.select("group", "x")
         count, groups = points.agg(F.count("*"), F.count_distinct("group")).first()
         tasks = count // _POINTS_PER_TASK + 1
         points = points.coalesce(tasks)

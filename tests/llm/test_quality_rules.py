@@ -102,6 +102,19 @@ def test_what_is_junk_depends_on_the_source(spark):
     assert in_any_order(drop_low_quality(documents(spark, good + junk))) == in_any_order(documents(spark, good))
 
 
+def test_copies_of_junk_do_not_make_it_typical(spark):
+    random, good, junk = Random(3), [], []
+    for source, copies, near_copies in [("a third", 33, 0), ("four fifths", 264, 0), ("a third, varied", 0, 33)]:
+        good += [(i, prose(random, 150), "en", source) for i in range(60)]
+        # Junk that is made up for the test.
+        texts = [prose(random, 120).replace(" ", " | ") for _ in range(6)]
+        texts += [texts[0]] * copies + [f"{texts[0]} {prose(random, 3)}" for _ in range(near_copies)]
+        junk += [(100 + i, text, "en", source) for i, text in enumerate(texts)]
+    good += [(i, prose(random, 150), "en", f"tiny {i}") for i in range(30)]
+    junk += [(i, junk[0][1], "en", "only copies") for i in range(40)]
+    assert in_any_order(drop_low_quality(documents(spark, good + junk))) == in_any_order(documents(spark, good))
+
+
 def test_no_rows(spark):
     assert tuples(judge_quality(documents(spark, []))) == []
 
