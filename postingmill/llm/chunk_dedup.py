@@ -2,28 +2,39 @@
 
 A gear hash rolls over each text, and a chunk ends where the hash's top bits are zero. The cuts depend only on the
 bytes just before them, so a passage falls into the same chunks wherever it stands, and an insertion disturbs only
-the chunks around it. This is cheaper than the suffix array, and leaves a few dozen bytes at each end of a repeat.
+the chunks around it. The ends of a repeat lie in such disturbed chunks, so each match is then extended byte by byte
+against its first copy. A repeat is found if it holds a whole chunk; the suffix array needs none.
 """
 
-from collections.abc import Iterable
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postingmill.llm.corpus import utf8
 from postingmill.llm.cuts import Cuts, placed_texts, reading_order
-from postingmill.llm.tasks import packs, ranges, record_batch, rows_of
+from postingmill.llm.tasks import map_rows, packs, ranges, record_batch, rows_of
+from postingmill.operators.broadcasting import never_broadcast
+from postingmill.operators.skew import lookup
+from postingmill.workspace import materialize
 
 _HASH_BITS = 16
 _GEAR = np.array([xxhash.xxh64_intdigest(bytes([byte])) % 2**_HASH_BITS for byte in range(256)], dtype=np.uint16)
 
 _PACK_BYTES = 4 << 20
+_POSITION = ["doc_id", "variant", "start"]
+_ORIGIN = ["origin_id", "origin_variant", "origin_start"]
 _CHUNK = np.dtype(
     [("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("end", "i4"), ("high", "i8"), ("low", "i8"), ("seen", "?")]
+    + [("origin_id", "i8"), ("origin_variant", "i8"), ("origin_start", "i4")]
 )
+_SPAN_COLUMNS = "doc_id long, variant long, start int, end int"
+_ORIGIN_COLUMNS = "origin_id long, origin_variant long, origin_start int"
 
 
 @dataclass(frozen=True)
@@ -44,14 +55,28 @@ class Chunker:
         A mark is skipped if it follows another mark, rather than the last cut, by less than ``min_size``. That
         keeps the choice local. Stretches without a cut are divided every ``max_size`` bytes.
         """
-        marks = np.flatnonzero(gear_hashes(data)[:-1] >> (_HASH_BITS - self.mask_bits) == 0) + 1
-        cuts = marks[np.diff(marks, prepend=0) >= self.min_size]
-        bounds = np.concatenate([[0], cuts, [len(data)]])
+        bounds = self._content_bounds(data)
         parts = -(-np.diff(bounds) // self.max_size)
         if (parts == 1).all():
             return bounds
         return np.append(np.repeat(bounds[:-1], parts) + ranges(0 * parts, parts) * self.max_size, len(data))
 
+    def surroundings(self, data: bytes, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[bytes, bytes]]:
+        """The bytes before and after each span: a whole chunk each way, and the bytes that decide its cuts.
+
+        A text that repeats all of one side has that chunk too, so a further match takes over from there.
+        """
+        bounds, memory = self._content_bounds(data).tolist(), _HASH_BITS + self.min_size
+        for start, end in spans:
+            low = bounds[max(bisect_left(bounds, start) - 1, 0)] - memory
+            high = bounds[min(bisect_right(bounds, end + memory), len(bounds) - 1)] + 1
+            yield data[max(low, 0) : start], data[end:high]
+
+    def _content_bounds(self, data: bytes) -> np.ndarray:
+        marks = np.flatnonzero(gear_hashes(data)[:-1] >> (_HASH_BITS - self.mask_bits) == 0) + 1
+        cuts = marks[np.diff(marks, prepend=0) >= self.min_size]
+        return np.concatenate([[0], cuts, [len(data)]])
+
 
 def gear_hashes(data: bytes) -> np.ndarray:
     """The value of ``hash = (hash << 1) + gear[byte]`` after each byte. Older bytes are shifted out of it."""
@@ -66,7 +91,8 @@ def gear_hashes(data: bytes) -> np.ndarray:
 def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = 100) -> Cuts:
     """Find the chunks of ``text`` whose 128-bit digest occurs earlier, by ``doc_id`` and then offset.
 
-    Only runs of such chunks with at least ``min_run`` bytes are cut, so everyday phrases stay. Null texts are
+    Each is extended into the chunks beside it for as long as the bytes agree with those around its first copy.
+    Only runs of such matches with at least ``min_run`` bytes are cut, so everyday phrases stay. Null texts are
     empty, and long ones are chunked whole. Null ids come last. Repeated rows are one document, and each gets its
     result; different texts under one id are ordered by their hashes. Other columns play no part, and no rows give
     no rows.
@@ -81,11 +107,74 @@ def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run: int
 
     place = reading_order()
     texts = placed_texts(docs.where(F.col("text") != ""), place)
-    chunks = texts.mapInArrow(chunk, "doc_id long, variant long, start int, end int, high long, low long, seen boolean")
-    position = ["doc_id", "variant", "start"]
-    scattered = chunks.withColumn("high", F.when(F.col("seen"), F.xxhash64(*position)).otherwise(F.col("high")))
-    ranked = scattered.withColumn("rank", F.rank().over(Window.partitionBy("high", "low").orderBy(*position)))
-    return Cuts(docs, place, ranked.where("seen OR rank > 1").select(*position, "end"), min_run)
+    chunks = texts.mapInArrow(chunk, f"{_SPAN_COLUMNS}, high long, low long, seen boolean, {_ORIGIN_COLUMNS}")
+    matches = materialize(_joined(_later_copies(chunks)))
+    return Cuts(docs, place, _extended(matches, docs, place, chunker), min_run)
+
+
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """The chunks that occur earlier, each with the position of its first copy in the corpus as its origin."""
+    seen, position, origin = F.col("seen"), F.struct(*_POSITION), F.col("origin")
+    scattered = chunks.withColumn("high", F.when(seen, F.xxhash64(*_POSITION)).otherwise(F.col("high")))
+    nearby = F.struct(*(F.col(column).alias(name) for column, name in zip(_ORIGIN, _POSITION)))
+    first = F.min(position).over(Window.partitionBy("high", "low"))
+    copies = scattered.select(*_POSITION, "end", "seen", F.when(seen, nearby).otherwise(first).alias("origin"))
+    copies = materialize(copies.where(origin != position))
+
+    # A chunk that was settled in its pack points to the pack's first copy, which may have an origin of its own.
+    links = copies.where(~seen).select(position.alias("origin"), origin.alias("first")).dropDuplicates(["origin"])
+    settled = copies.where(seen).join(never_broadcast(links), "origin", "left")
+    settled = settled.withColumn("origin", F.coalesce("first", "origin")).drop("first")
+    origins = (origin[name].alias(column) for column, name in zip(_ORIGIN, _POSITION))
+    return copies.where(~seen).unionByName(settled).select(*_POSITION, "end", *origins)
+
+
+def _joined(copies: DataFrame) -> DataFrame:
+    """One match, with its ``length``, for each row of chunks whose origins follow each other as they do."""
+    alignment = ["doc_id", "variant", "origin_id", "origin_variant", "shift"]
+    in_text, start = Window.partitionBy(*alignment).orderBy("start"), F.col("start")
+    return (
+        copies.withColumn("shift", F.col("origin_start") - start)
+        .withColumn("opening", F.when(~start.eqNullSafe(F.lag("end").over(in_text)), start))
+        .withColumn("opening", F.max("opening").over(in_text))
+        .groupBy(*alignment, F.col("opening").alias("start"))
+        .agg(F.max("end").alias("end"))
+        .withColumns({"origin_start": start + F.col("shift"), "length": F.col("end") - start})
+        .select(*_POSITION, *_ORIGIN, "length")
+    )
+
+
+def _extended(matches: DataFrame, docs: DataFrame, place: Column, chunker: Chunker) -> DataFrame:
+    """The span of each match with the equal bytes on both sides. Only an origin's surroundings travel to it."""
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        items = F.collect_list(F.struct(*rows.drop("doc_id", "variant").columns)).alias("items")
+        gathered = rows.groupBy(F.struct("doc_id", "variant").alias("owner")).agg(items)
+        joined = docs.select("doc_id", "text").join(never_broadcast(gathered), place == F.col("owner"))
+        return joined.select("owner.*", utf8().alias("data"), "items")
+
+    def surround(rows):
+        for doc_id, variant, data, items in rows:
+            spans = [(item["start"], item["start"] + item["length"]) for item in items]
+            for (start, end), sides in zip(spans, chunker.surroundings(data, spans)):
+                yield doc_id, variant, start, end - start, *sides
+
+    def extend(rows):
+        for doc_id, variant, data, items in rows:
+            for item in items:
+                start, end, before, after = item["start"], item["start"] + item["length"], item["before"], item["after"]
+                start -= _common_prefix(data[max(start - len(before), 0) : start][::-1], before[::-1])
+                yield doc_id, variant, start, end + _common_prefix(data[end : end + len(after)], after)
+
+    keys = [*_ORIGIN, "length"]
+    origins = with_texts(matches.select(keys).distinct().toDF(*_POSITION, "length"))
+    sides = map_rows(origins, surround, f"{_ORIGIN_COLUMNS}, length int, before binary, after binary")
+    flanked = lookup(matches, never_broadcast(sides), keys).select(*_POSITION, "length", "before", "after")
+    return map_rows(with_texts(flanked), extend, _SPAN_COLUMNS)
+
+
+def _common_prefix(one: bytes, other: bytes) -> int:
+    return next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
 def _chunks(texts: Iterable[tuple], chunker: Chunker) -> np.ndarray:
@@ -103,9 +192,13 @@ def _chunks(texts: Iterable[tuple], chunker: Chunker) -> np.ndarray:
 
 
 def _mark_local_copies(chunks: np.ndarray) -> np.ndarray:
-    digest, position = ["high", "low"], ["doc_id", "variant", "start"]
-    order = np.lexsort([chunks[name] for name in reversed(digest + position)])
+    digest = ["high", "low"]
+    order = np.lexsort([chunks[name] for name in reversed(digest + _POSITION)])
     ordered = chunks[order]
     same_digest = ordered[digest][1:] == ordered[digest][:-1]
-    chunks["seen"][order[1:][same_digest]] = True
-    return np.delete(chunks, order[1:][same_digest & (ordered[position][1:] == ordered[position][:-1])])
+    later = order[1:][same_digest]
+    firsts = np.maximum.accumulate(np.where(same_digest, 0, np.arange(1, len(order))))[same_digest]
+    chunks["seen"][later] = True
+    for column, name in zip(_ORIGIN, _POSITION):
+        chunks[column][later] = ordered[name][firsts]
+    return np.delete(chunks, order[1:][same_digest & (ordered[_POSITION][1:] == ordered[_POSITION][:-1])])

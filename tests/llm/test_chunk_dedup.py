@@ -27,12 +27,20 @@ def chunks_byte_by_byte(data: bytes) -> list[bytes]:
 
 def brute_force(docs) -> list[tuple]:
     rows = tuples(docs.select(reading_order(), "doc_id", "text"))
-    seen, results = set(), {}
+    firsts, results = {}, {}
     for place, doc_id, text in sorted(set(rows), key=lambda row: row[0]):
-        data, marks = (text or "").encode(), []
+        data, at = (text or "").encode(), 0
+        marks, reached = ["."] * len(data), {}
         for chunk in chunks_byte_by_byte(data):
-            marks.append("x" * len(chunk) if chunk in seen else "." * len(chunk))
-            seen.add(chunk)
+            origin, earlier, offset = firsts.setdefault(chunk, (place, data, at))
+            start, end, shift = at, at, offset - at
+            if (origin, offset) != (place, at) and reached.get((origin, shift), 0) <= at:
+                while min(start, start + shift) > 0 and data[start - 1] == earlier[start + shift - 1]:
+                    start -= 1
+                while end < min(len(data), len(earlier) - shift) and data[end] == earlier[end + shift]:
+                    end += 1
+                marks[start:end], reached[origin, shift] = "x" * (end - start), end
+            at += len(chunk)
         edges = [0, *(edge for run in re.finditer("x{100,}", "".join(marks)) for edge in run.span()), len(data)]
         kept = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
         remainder = "".join(piece.decode(errors="ignore") for piece in kept)
@@ -69,6 +77,19 @@ def test_matches_brute_force_and_catches_shifted_passages(spark, any_size):
     assert {doc_id for doc_id, _, n_removed, _, _ in result if n_removed} == {*range(10, 40), 100}
 
 
+def test_a_short_repeat_with_one_whole_chunk_is_cut_to_its_edges(spark):
+    random, rows, expected = Random(3), [], {}
+    for i in range(100):
+        passage = prose(random, 25)
+        first, start, end = f"{prose(random, 20)}[{passage}]{prose(random, 20)}", prose(random, 20), prose(random, 20)
+        second = f"{start}({passage}){end}"
+        rows += [(i, first), (100 + i, second)]
+        if set(chunks_byte_by_byte(first.encode())) & set(chunks_byte_by_byte(second.encode())):
+            expected[100 + i] = f"{start}(){end}"
+    assert len(expected) > 80
+    assert {doc_id: text for doc_id, _, n_removed, _, text in reported(documents(spark, rows)) if n_removed} == expected
+
+
 def test_no_rows(spark):
     assert reported(documents(spark, [])) == []
 
