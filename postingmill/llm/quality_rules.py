@@ -31,6 +31,12 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
+# One phone number or repeated line is a large share of a short text, which these floors allow for. Beyond the given
+# size they shrink as chance variation does, with its square root, down to half. Repeated words are not among them,
+# since their share grows with length.
+_RELATIVE_SIZES = {"sqrt(n_digits / word_chars)": "word_chars / 1000", "sqrt(n_dup_lines / n_lines)": "n_lines / 10"}
+_LEAST_LEEWAY = 0.5
+
 # In Java's patterns, only ASCII white space counts as such.
 _WORD_CHARACTER = r"\S"
 _SYMBOL = r"[#*$%&|<>]"
@@ -73,7 +79,7 @@ def judge_quality(docs: DataFrame, coverage: float = 0.9999, min_group: int = 30
     ``source`` give a minimum-covariance-determinant estimate, in which each distinct text counts once. A text is
     kept if its squared Mahalanobis ``distance`` is within the range that holds the share ``coverage`` of a normal
     distribution. Sources with fewer than ``min_group`` distinct such texts are too small for an estimate and share
-    one per language.
+    one per language. A long text is granted less of a departure in digits and duplicate lines than a short one.
 
     Null texts are empty and fail the base rules, with a null distance; long texts count whole. A null language or
     source is a value like any other. Every input row is judged and gets a row, whether its id is null or repeated,
@@ -108,11 +114,18 @@ def _judged(docs: DataFrame, coverage: float, min_group: int) -> DataFrame:
         sized = broadcast_or_lookup(measured, sizes, ["group"], "left")
         measured = materialize(sized.withColumn("group", group).drop("size"))
 
-    placed = RobustCovariance(list(FEATURES.values()), SUPPORT).with_distances(measured, identity="content")
+    estimator = RobustCovariance(list(FEATURES.values()), SUPPORT)
+    placed = estimator.with_distances(measured.withColumn("leeway", _leeway()), identity="content", leeway="leeway")
     kept = ~F.col("base_failed") & (F.col("distance") <= chi_square_quantile(coverage, len(FEATURES)))
     return placed.select(*measured.drop("group", "pool", "content", "x").columns, kept.alias("kept"), "distance")
 
 
+def _leeway() -> Column:
+    """The share of each feature's floor that a text of this size is granted."""
+    sizes = (F.greatest(F.expr(_RELATIVE_SIZES.get(feature, "1")), F.lit(1.0)) for feature in FEATURES)
+    return F.array(*(F.greatest(1 / F.sqrt(size), F.lit(_LEAST_LEEWAY)) for size in sizes))
+
+
 def _repeat_words(words: Column) -> Column:
     """Windows are sorted as numbers, a short hash above their start. Only those that tie are compared as words."""
 

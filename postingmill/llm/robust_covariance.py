@@ -45,7 +45,7 @@ class RobustCovariance:
         if not 0.5 <= self.support < 1 or min(self.floors) <= 0 or self.max_steps < 1:
             raise ValueError("Need 0.5 <= support < 1, positive floors and at least one step.")
 
-    def with_distances(self, rows: DataFrame, identity: str | None = None) -> DataFrame:
+    def with_distances(self, rows: DataFrame, identity: str | None = None, leeway: str | None = None) -> DataFrame:
         """Add the squared Mahalanobis ``distance`` of each array ``x`` under the estimate of its ``group``.
 
         Rows with a null ``x`` take no part and get null. ``rows`` is read once per step; materialize it first.
@@ -53,7 +53,8 @@ class RobustCovariance:
         once from all points that are plausible under it.
 
         Equal points of a group that also agree in the column ``identity`` are copies. They count once in the
-        estimate, and each gets its distance.
+        estimate, and each gets its distance. The column ``leeway`` is an array with the share of each floor that
+        applies to the row's own distance. It leaves the fitted center and spread as they are.
         """
         points = rows.where(F.isnotnull("x"))
         if identity:
@@ -76,8 +77,9 @@ class RobustCovariance:
         best = estimates.groupBy("group").agg(least.alias("best")).select("group", "best.*").coalesce(tasks)
         limit = chi_square_quantile(_REWEIGHTING_SHARE, len(self.floors))
         sums = attach(points, best).where(self._distance() <= limit).groupBy("group").agg(*self._sums())
-        final = materialize(self._estimate(sums, self._consistency(_REWEIGHTING_SHARE), "group").coalesce(tasks))
-        return attach(rows, final).select(*rows.columns, self._distance().alias("distance"))
+        summed = attach(rows, materialize(sums.coalesce(tasks)))
+        final = self._estimate(summed, self._consistency(_REWEIGHTING_SHARE), *rows.columns, leeway=leeway)
+        return final.select(*rows.columns, self._distance().alias("distance"))
 
     def _joiner(self, rows: DataFrame, groups: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
         estimate_bytes = 8 * (len(self.floors) + 2) ** 2
@@ -118,12 +120,13 @@ class RobustCovariance:
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments().items()]
 
-    def _estimate(self, sums: DataFrame, scale: float, *keep: str) -> DataFrame:
+    def _estimate(self, sums: DataFrame, scale: float, *keep: str, leeway: str | None = None) -> DataFrame:
         """Turn summed moments into a ``center``, the flat inverse covariance ``precision`` and its ``log_det``."""
         size = len(self.floors)
         center = ", ".join(f"s{i} / n" for i in range(size))
+        floors = [f"{floor}D * {leeway}[{i}]" if leeway else f"{floor}D" for i, floor in enumerate(self.floors)]
         covariance = ", ".join(
-            f"{scale}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n + {(i == j) * self.floors[i] ** 2}D"
+            f"{scale}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n + pow({floors[i] if i == j else 0}, 2)"
             for i in range(size)
             for j in range(size)
         )

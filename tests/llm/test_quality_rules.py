@@ -115,6 +115,20 @@ def test_copies_of_junk_do_not_make_it_typical(spark):
     assert in_any_order(drop_low_quality(documents(spark, good + junk))) == in_any_order(documents(spark, good))
 
 
+def test_duplicate_lines_or_digits_alone_reject_a_text(spark):
+    random = Random(4)
+
+    def with_numbers(words: int, numbers: int) -> str:
+        return " ".join([prose(random, words), *(str(random.randint(1_000, 99_999)) for _ in range(numbers))])
+
+    good = [(i, prose(random, random.randint(100, 900))) for i in range(60)]
+    good += [(100, with_numbers(60, 6)), (101, prose(random, 60) + "\nmore" * 2), (102, with_numbers(3_000, 30))]
+    good += [(200 + i, with_numbers(800, 60 + 4 * i), "en", "results") for i in range(40)]
+    # Junk that is made up for the test.
+    junk = [(300, with_numbers(800, 100)), (301, prose(random, 800).replace("\n", "\nmore\n"))]
+    assert in_any_order(drop_low_quality(documents(spark, good + junk))) == in_any_order(documents(spark, good))
+
+
 def test_no_rows(spark):
     assert tuples(judge_quality(documents(spark, []))) == []
 
