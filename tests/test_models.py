@@ -7,13 +7,15 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from postingmill.models import classifiers, closing, forecast, queries, regressions, segments
+from postingmill.models import classifiers, closing, forecast, learning, queries, regressions, segments
 from postingmill.postings import clean
 from postingmill.schemas import JOBS
 from postingmill.sources.tables import read_table, read_tables
-from tests.helpers import frame, groups_of, in_any_order, tuples
+from tests.helpers import AS_IF_LARGE, frame, groups_of, in_any_order, recording, settings, tuples
 from tests.made_up import END
 
 
@@ -93,6 +95,45 @@ def test_a_rare_employer_among_thousands_still_moves_its_estimate(spark):
     assert estimates.median()[900] > 3 * estimates.median()[10]
 
 
+def rows_of_forty_tokens(spark, partitions: int = 2):
+    """Labelled rows. Those from id 200 on are not for learning: they have an unheard token, or no token at all."""
+    return spark.range(0, 210, 1, partitions).selectExpr(
+        "id",
+        "if(id = 209, array(), array('word' || id % 3, 'employer' || if(id < 200, id % 37, id))) AS tokens",
+        "double(id % 3) AS label",
+        "1 AS weight",
+    )
+
+
+def test_a_regression_fits_only_features_that_occur_and_predicts_as_if_it_fitted_all(spark):
+    rows = rows_of_forty_tokens(spark)
+    with recording(LinearRegression, "fit") as fits, recording(learning, "hasher") as hashers:
+        scored = learning.predict_number(rows.where("id < 200"), rows)
+    [(estimator, _, model)], hashed = fits, hashers[0][-1].transform(rows)
+    assert model.numFeatures <= 40
+    assert_same_numbers(scored, estimator.fit(hashed.where("id < 200")).transform(hashed), "id", "prediction")
+
+
+def test_examples_without_any_token_give_their_mean(spark, any_size):
+    examples = frame(spark, "tokens array<string>, label double, weight int", [([], 1.0, 1), ([], 3.0, 1)])
+    scored = learning.predict_number(examples, frame(spark, "tokens array<string>", [([],), (["unheard"],)]))
+    assert [row.prediction for row in scored.collect()] == pytest.approx([2.0, 2.0])
+
+
+def test_a_large_regression_collects_no_gradients_and_solves_the_normal_equations(spark):
+    rows = rows_of_forty_tokens(spark).withColumns({"label": F.expr("label + sin(id)"), "weight": F.expr("1 + id % 4")})
+    with settings(spark, AS_IF_LARGE), recording(LinearRegression, "fit") as fits:
+        with recording(learning, "hasher") as hashers:
+            scored = learning.predict_number(rows.where("id < 200"), rows)
+    assert not fits
+    hashed = hashers[0][-1].transform(rows).orderBy("id").collect()
+    inputs = np.array([[1, *row.features.toArray()] for row in hashed])
+    labels, weights = np.array([(row.label, row.weight * (row.id < 200)) for row in hashed]).T
+    penalties = np.diag([0] + [3] * (inputs.shape[1] - 1))
+    exact = np.linalg.solve(inputs.T * weights @ inputs + penalties, inputs.T * weights @ labels)
+    assert [row.prediction for row in scored.orderBy("id").collect()] == pytest.approx(inputs @ exact, abs=1e-4)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_dir, caplog):
     queries.applicant_estimates(spark, messy_dir, max_iterations=1)
     assert "limit of 1 iterations" in caplog.text
