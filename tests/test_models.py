@@ -134,6 +134,15 @@ def test_a_large_regression_collects_no_gradients_and_solves_the_normal_equation
     assert [row.prediction for row in scored.orderBy("id").collect()] == pytest.approx(inputs @ exact, abs=1e-4)
 
 
+def test_applicant_estimates_do_not_depend_on_where_the_model_is_fitted(spark, messy_dir):
+    small = as_pandas(queries.applicant_estimates(spark, messy_dir)).sort_values("ingest_seq")
+    with settings(spark, AS_IF_LARGE), recording(LinearRegression, "fit") as fits:
+        large = as_pandas(queries.applicant_estimates(spark, messy_dir)).sort_values("ingest_seq")
+    assert not fits
+    assert list(large.ingest_seq) == list(small.ingest_seq)
+    assert list(large.estimate) == pytest.approx(list(small.estimate), rel=1e-3)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_dir, caplog):
     queries.applicant_estimates(spark, messy_dir, max_iterations=1)
     assert "limit of 1 iterations" in caplog.text
