@@ -143,6 +143,18 @@ def test_applicant_estimates_do_not_depend_on_where_the_model_is_fitted(spark, m
     assert list(large.estimate) == pytest.approx(list(small.estimate), rel=1e-3)
 
 
+def test_a_classifier_fits_only_features_that_occur_and_predicts_as_if_it_fitted_all(spark):
+    rows = rows_of_forty_tokens(spark)
+    with recording(LogisticRegression, "fit") as fits, recording(learning, "hasher") as hashers:
+        scored = learning.classify(rows.where("id < 200"), rows)
+    [(estimator, _, model)], hashed = fits, hashers[0][-1].transform(rows)
+    assert model.numFeatures <= 40
+    examples = hashed.where("id < 200").groupBy("tokens", "features", "label").agg(F.sum("weight").alias("weight"))
+    expected = estimator.fit(examples).transform(hashed).orderBy("id").collect()
+    chances = [[row.probabilities[label] for label in range(3)] for row in scored.orderBy("id").collect()]
+    assert np.array(chances) == pytest.approx(np.array([row.probability.toArray() for row in expected]), abs=1e-6)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_dir, caplog):
     queries.applicant_estimates(spark, messy_dir, max_iterations=1)
     assert "limit of 1 iterations" in caplog.text
