@@ -8,28 +8,33 @@ from postingmill.functions.text import is_filled
 from postingmill.lifecycle.competition import counted_records
 from postingmill.operators import ordered
 from postingmill.operators.broadcasting import fits_broadcast, never_broadcast, size_in_bytes
-from postingmill.operators.skew import lookup, salted_join
+from postingmill.operators.skew import key_spread, lookup, salted_join
 from postingmill.postings import FETCH_ORDER, identified, newest_records
 from postingmill.sources.stores import AppendTable, KeyedTable
 from postingmill.streaming.job import FirstArrivalJob, StreamJob
 from postingmill.workspace import materialize
 
-# A stream cannot be sampled for its large runs, so every run is split.
-_PARTS_PER_RUN = 32
+# A broadcast row costs several times as much as a run's two ids, so about this many runs share one.
+_RUNS_PER_BUNDLE = 16
 
 
 class SearchAlerts(FirstArrivalJob):
     """Tells each search once about every posting that its runs fetch and one of its phrases really matches.
 
-    ``log`` and ``searches`` are static tables.
+    ``log`` and ``searches`` are static tables. If they are too large to broadcast, records are shuffled by run.
+    A stream cannot be sampled, so the large runs that need splitting are looked for in ``arrived``, a static view
+    of the records so far. It never changes a result, and without it no run is split.
     """
 
     keys = ("search_id", "job_id")
 
-    def __init__(self, spark: SparkSession, folder: str, log: DataFrame, searches: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, log: DataFrame, searches: DataFrame, arrived: DataFrame | None = None
+    ):
         super().__init__(spark, folder)
-        phrases = searches.select("search_id", F.filter("phrases", is_filled).alias("phrases"))
-        self._phrases_by_run = materialize(lookup(log.select("run_id", "search_id").distinct(), phrases, ["search_id"]))
+        self._runs = log.select("run_id", "search_id")
+        self._phrases = searches.select("search_id", F.filter("phrases", is_filled).alias("phrases"))
+        self._arrived = arrived
         columns = (
             "search_id bigint, job_id string, ingest_seq bigint, fetched_at timestamp_ntz,"
             " phrase string, job_title string, job_url string"
@@ -38,17 +43,26 @@ class SearchAlerts(FirstArrivalJob):
 
     def records(self, raw: DataFrame) -> DataFrame:
         records = identified(raw).select("run_id", "job_id", "ingest_seq", "fetched_at", "job_title", "job_url")
-        phrases = self._phrases_by_run
-        if fits_broadcast(self.spark, phrases.agg(size_in_bytes(phrases)).first()[0]):
-            joined = records.join(F.broadcast(phrases), "run_id")
-        else:
-            joined = salted_join(records, never_broadcast(phrases), ["run_id"], F.lit(_PARTS_PER_RUN))
-        matching = F.filter("phrases", lambda phrase: F.lower("job_title").contains(F.lower(phrase)))
-        return joined.withColumn("phrase", F.explode(F.slice(matching, 1, 1))).drop("run_id", "phrases")
+        joined = self._with_phrases(records).withColumn("lowered", F.lower("job_title"))
+        matching = F.filter("phrases", lambda phrase: F.col("lowered").contains(F.lower(phrase)))
+        return joined.withColumn("phrase", F.explode(F.slice(matching, 1, 1))).drop("run_id", "phrases", "lowered")
 
     def add(self, firsts: DataFrame, number: int) -> None:
         self.output.append(firsts, number)
 
+    def _with_phrases(self, records: DataFrame) -> DataFrame:
+        """The records of known runs and searches, with their ``search_id`` and its ``phrases``."""
+        runs, phrases = self._runs, self._phrases
+        bundle = F.pmod(F.xxhash64("run_id"), F.lit(runs.count() // _RUNS_PER_BUNDLE + 1)).alias("bundle")
+        bundles = materialize(runs.groupBy(bundle).agg(F.collect_set(F.struct(*runs.columns)).alias("runs")))
+        if all(fits_broadcast(self.spark, rows.agg(size_in_bytes(rows)).first()[0]) for rows in (phrases, bundles)):
+            bundled = records.select("*", bundle).join(F.broadcast(bundles), "bundle")
+            logged = bundled.withColumn("run", F.explode("runs")).where("run.run_id = run_id")
+            return logged.select(*records.columns, "run.search_id").join(F.broadcast(phrases), "search_id")
+        phrases_by_run = materialize(lookup(runs.distinct(), never_broadcast(phrases), ["search_id"]))
+        spread = None if self._arrived is None else key_spread(self._arrived, ["run_id"])
+        return salted_join(records, never_broadcast(phrases_by_run), ["run_id"], spread)
+
 
 class CompetitionAlerts(StreamJob):
     """Announces each time a posting's applicants rise past the limit of a hidden gem.

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postingmill.sources.tables import read_tables, stream_table
+from postingmill.sources.tables import has_table, read_table, read_tables, stream_table
 from postingmill.streaming import alerts, loading, summaries
 from postingmill.streaming.job import StreamJob
 from postingmill.workspace import fresh_folder
@@ -93,5 +93,6 @@ def stream_search_alerts(
 ) -> DataFrame:
     """Alert each saved search once about every fetched posting that its phrases match."""
     log, searches = read_tables(spark, data_dir, "scrape_runs", "saved_searches")
-    job = partial(alerts.SearchAlerts, log=log, searches=searches)
+    arrived = read_table(spark, data_dir, "raw_postings") if has_table(spark, data_dir, "raw_postings") else None
+    job = partial(alerts.SearchAlerts, log=log, searches=searches, arrived=arrived)
     return _catch_up(job, spark, data_dir, output, files_per_batch, "raw_postings")

@@ -7,12 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postingmill.operators.broadcasting import MAX_BROADCAST_BYTES_SETTING
 from postingmill.sources.landing import stream_landing_folder
 from postingmill.sources.tables import stream_table
-from postingmill.streaming import loading, queries, summaries
+from postingmill.streaming import alerts, loading, queries, summaries
 from tests import made_up
 from tests.by_hand import at, completed
-from tests.helpers import assert_matches_definition, in_any_order, settings, stopping_after_commits, tuples
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_matches_definition,
+    in_any_order,
+    recording,
+    settings,
+    stopping_after_commits,
+    tuples,
+)
 
 IN_ARRIVAL_ORDER = [
     queries.stream_clean_postings,
@@ -62,6 +71,34 @@ def test_table_is_current_after_every_delivery_despite_stops(spark, tmp_path, qu
         assert_matches_definition(query(spark, str(data_dir), output=output), query, data_dir)
 
 
+def searches_with_one_large_run() -> dict[str, list[dict]]:
+    """200 runs, each logged twice. Search 2 is unknown, and so are the runs from 200 on."""
+    run_ids = [0] * 400 + [*range(210)]
+    records = [{"run_id": run, "job_id": str(n % 250), "job_title": "Data Intern"} for n, run in enumerate(run_ids)]
+    return {
+        "raw_postings": completed("raw_postings", records),
+        "scrape_runs": completed("scrape_runs", [{"run_id": run, "search_id": run % 3} for run in range(200)] * 2),
+        "saved_searches": completed("saved_searches", [{"phrases": ["sales", "INTERN", "data"]}] * 2),
+    }
+
+
+def test_search_alerts_copy_phrases_only_for_a_large_run(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, searches_with_one_large_run())
+    with settings(spark, AS_IF_LARGE), recording(alerts, "salted_join") as joins:
+        result = queries.stream_search_alerts(spark, data_dir)
+    [(_, phrases_by_run, _, copies, _)] = joins
+    assert tuples(phrases_by_run.where(copies > 1).select("run_id")) == [(0,)]
+    assert_matches_definition(result, queries.stream_search_alerts, data_dir)
+
+
+def test_search_alerts_do_not_shuffle_records_for_many_runs_of_few_searches(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, searches_with_one_large_run())
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "5000"}), recording(alerts, "salted_join") as joins:
+        result = queries.stream_search_alerts(spark, data_dir)
+    assert not joins
+    assert_matches_definition(result, queries.stream_search_alerts, data_dir)
+
+
 def test_postings_close_and_reopen_as_the_clock_moves(spark, tmp_path):
     tables = made_up.messy_tables(seed=3)
     by_fetch_time = {"raw_postings": sorted(tables.pop("raw_postings"), key=lambda row: row["fetched_at"])}
