@@ -129,7 +129,7 @@ def test_a_large_regression_collects_no_gradients_and_solves_the_normal_equation
     hashed = hashers[0][-1].transform(rows).orderBy("id").collect()
     inputs = np.array([[1, *row.features.toArray()] for row in hashed])
     labels, weights = np.array([(row.label, row.weight * (row.id < 200)) for row in hashed]).T
-    penalties = np.diag([0] + [3] * (inputs.shape[1] - 1))
+    penalties = np.diag([0] + [3] * (inputs.shape[1] - 1)) * np.sqrt(1 - weights @ weights / weights.sum() ** 2)
     exact = np.linalg.solve(inputs.T * weights @ inputs + penalties, inputs.T * weights @ labels)
     assert [row.prediction for row in scored.orderBy("id").collect()] == pytest.approx(inputs @ exact, abs=1e-4)
 
