@@ -12,6 +12,7 @@ from postingmill.functions.text import word_set
 from postingmill.functions.times import days, latest
 from postingmill.models import learning
 from postingmill.models.learning import MAX_ITERATIONS
+from postingmill.operators.broadcasting import never_broadcast
 from postingmill.postings import first_records, identified
 from postingmill.workspace import materialize
 
@@ -44,11 +45,12 @@ def _postings(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     titles = first_records(identified(raw), "job_title").select(
         "job_id", learning.tokens(word_set("job_title")), is_internship("job_title").alias("keyword_flag")
     )
-    return materialize(titles.join(held_out, "job_id", "left").fillna(False, ["held_out"]))
+    return materialize(titles.join(never_broadcast(held_out), "job_id", "left").fillna(False, ["held_out"]))
 
 
 def _examples(postings: DataFrame, reviews: DataFrame, label: str) -> DataFrame:
     """Identical review rows count once; conflicting ones all count."""
     usable = reviews.where(F.isnotnull(label)).distinct()
     votes = usable.groupBy("job_id", F.col(label).alias("label")).agg(F.count("*").alias("weight"))
-    return postings.where("NOT held_out").join(votes, "job_id").select("tokens", "label", "weight")
+    # Spark takes every array for one element long, so it would find all postings small enough to broadcast.
+    return never_broadcast(postings.where("NOT held_out")).join(votes, "job_id").select("tokens", "label", "weight")

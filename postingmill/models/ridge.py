@@ -12,18 +12,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postingmill.models.blocks import INTERCEPT, STEPS_PER_CHECKPOINT, block_count, into_blocks
 from postingmill.workspace import shared_folder
 
-_MIN_BLOCK_ROWS = 100
-_MAX_BLOCK_ROWS = 250_000
-_STEPS_PER_CHECKPOINT = 10
-
 # A fit ends once this many steps together gain less than the tolerated share of the first loss.
 _STALLED_STEPS = 20
 
-# The intercept is one more feature, which every row has and which is not pulled towards zero.
-_INTERCEPT = -1
-
 
 def fit(examples: DataFrame, penalty: float, tolerance: float, max_iterations: int) -> tuple[Column, int]:
     """The prediction for the sparse vector ``features``, and the number of steps that the fit took.
@@ -36,16 +30,16 @@ def fit(examples: DataFrame, penalty: float, tolerance: float, max_iterations: i
     sums = (F.sum(F.col("weight") * F.col("label") ** power) for power in range(3))
     count, weight, total, squares = examples.agg(F.count("*"), *sums).first()
     mean = total / weight
-    parts = max(min(context.defaultParallelism, count // _MIN_BLOCK_ROWS), count // _MAX_BLOCK_ROWS + 1)
+    parts = block_count(context, count)
     indices = F.unwrap_udt("features")["indices"]
-    centred = examples.select(F.array_append(indices, _INTERCEPT), F.col("label") - mean, "weight")
-    blocks = _blocks(centred, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    centred = examples.select(F.array_append(indices, INTERCEPT), F.col("label") - mean, "weight")
+    blocks = into_blocks(centred, parts).persist(StorageLevel.MEMORY_AND_DISK)
     held = slices = _slices(blocks, parts, penalty).persist(StorageLevel.MEMORY_AND_DISK)
 
     gains, negligible = [], tolerance * (squares - total * mean)
     for number in range(1, max_iterations + 1):
         earlier, held = held, _with_products(slices, blocks, parts).persist(StorageLevel.MEMORY_AND_DISK)
-        if number % _STEPS_PER_CHECKPOINT == 0:
+        if number % STEPS_PER_CHECKPOINT == 0:
             held.checkpoint()
         slices, gain = _step(held)
         earlier.unpersist()
@@ -70,27 +64,6 @@ def fit(examples: DataFrame, penalty: float, tolerance: float, max_iterations: i
     return predict(indices), len(gains)
 
 
-def _blocks(examples: DataFrame, parts: int) -> RDD:
-    """Numbered sparse matrices of examples. A block's ``features`` are ordered by slice, with ``cuts`` between."""
-
-    def pack(number, partition):
-        if columns := list(zip(*partition)):
-            indices, labels, weights = columns
-            features, places = np.unique(np.concatenate(indices, dtype=np.int32), return_inverse=True)
-            order = np.argsort(features % parts, kind="stable")
-            block = SimpleNamespace(
-                features=features[order],
-                cuts=np.searchsorted(features[order] % parts, np.arange(1, parts)),
-                columns=np.argsort(order).astype(np.int32)[places],
-                lengths=np.fromiter(map(len, indices), np.int32),
-                labels=np.array(labels, float),
-                weights=np.array(weights, float),
-            )
-            yield number, block
-
-    return examples.repartition(parts).rdd.mapPartitionsWithIndex(pack).partitionBy(parts)
-
-
 def _slices(blocks: RDD, parts: int, penalty: float) -> RDD:
     """Numbered slices of coefficients, all zero. ``places`` tells where in a slice each block's features are."""
 
@@ -104,7 +77,7 @@ def _slices(blocks: RDD, parts: int, penalty: float) -> RDD:
     def start(pieces):
         numbers, wanted, uses, targets = zip(*sorted(pieces, key=lambda piece: piece[0]))
         features, places = np.unique(np.concatenate(wanted), return_inverse=True)
-        penalties = penalty * (features != _INTERCEPT)
+        penalties = penalty * (features != INTERCEPT)
         diagonal = np.bincount(places, np.concatenate(uses)) + penalties
         residual = np.bincount(places, np.concatenate(targets))
         return SimpleNamespace(

@@ -15,7 +15,7 @@ from postingmill.models import classifiers, closing, forecast, learning, queries
 from postingmill.postings import clean
 from postingmill.schemas import JOBS
 from postingmill.sources.tables import read_table, read_tables
-from tests.helpers import AS_IF_LARGE, frame, groups_of, in_any_order, recording, settings, tuples
+from tests.helpers import AS_IF_LARGE, frame, groups_of, in_any_order, plan_of, recording, settings, tuples
 from tests.made_up import END
 
 
@@ -155,6 +155,41 @@ def test_a_classifier_fits_only_features_that_occur_and_predicts_as_if_it_fitted
     assert np.array(chances) == pytest.approx(np.array([row.probability.toArray() for row in expected]), abs=1e-6)
 
 
+@pytest.mark.parametrize("label_count", [2, 3])
+def test_a_large_classifier_collects_no_gradients_and_fits_the_same_model(spark, label_count):
+    rows = rows_of_forty_tokens(spark).selectExpr(
+        "id",
+        "if(id < 205, array_append(tokens, 'everywhere'), tokens) AS tokens",
+        f"if(id % 7 = 0, id div 7, id % 3) % {label_count} AS label",
+        "1 + id % 4 AS weight",
+    )
+    small = learning.classify(rows.where("id < 200"), rows)
+    with settings(spark, AS_IF_LARGE), recording(LogisticRegression, "fit") as fits:
+        large = learning.classify(rows.where("id < 200"), rows)
+    assert not fits
+    per_label = (scored.select("id", "prediction", F.explode("probabilities")) for scored in (small, large))
+    assert_same_numbers(*per_label, "id", "prediction", "key", "value")
+
+
+def test_examples_without_any_token_give_their_share_of_true_labels(spark, any_size):
+    examples = frame(spark, "tokens array<string>, label boolean, weight int", [([], False, 1), ([], True, 3)])
+    scored = learning.predict_probability(examples, frame(spark, "tokens array<string>", [([],), (["unheard"],)]))
+    assert [row.prediction for row in scored.collect()] == pytest.approx([0.75, 0.75])
+
+
+def test_postings_meet_their_reviews_without_a_broadcast(spark, messy_dir):
+    with recording(classifiers, "materialize") as postings, recording(learning, "materialize") as examples:
+        queries.role_family_classifier(spark, messy_dir, max_iterations=1)
+    assert ["Broadcast" in plan_of(rows) for rows, _ in postings + examples] == [False, False]
+
+
+def test_a_large_classifier_that_runs_out_of_iterations_says_so(spark, caplog):
+    rows = rows_of_forty_tokens(spark)
+    with settings(spark, AS_IF_LARGE):
+        learning.classify(rows, rows, max_iterations=1)
+    assert "Logistic regression stopped at its limit of 1 iterations" in caplog.text
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, messy_dir, caplog):
     queries.applicant_estimates(spark, messy_dir, max_iterations=1)
     assert "limit of 1 iterations" in caplog.text
